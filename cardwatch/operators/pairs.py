@@ -36,6 +36,11 @@ def pair_row(df: DataFrame) -> Column:
 
 
 def _hot_cards(rows: DataFrame, key: str, block_rows: int) -> DataFrame | None:
+    """Cards with more than ``block_rows`` rows and their block counts, or None when there are none.
+
+    ``rows`` may be any DataFrame with one row per transaction (the raw table is cheapest: only the
+    key column is read); the per-card counts are combined map-side before the shuffle.
+    """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > block_rows).select(
         key, F.ceil(F.col("_n") / F.lit(block_rows)).cast("int").alias("_nblk")
@@ -51,6 +56,7 @@ def card_pairs(
     key: str = "card_id",
     block_rows: int = BLOCK_ROWS,
     extra: tuple[str, ...] = (),
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Unordered pairs of distinct rows sharing ``key``, as columns ``a`` and ``b`` (a before b).
 
@@ -58,14 +64,15 @@ def card_pairs(
     (``pair_row``, ``row_id``), a total order, and the join keeps ``left < right``: every unordered
     pair appears exactly once and already oriented, so no per-pair CASE is needed and any filter
     Catalyst pushes into the join condition stays cheap. ``extra`` names further columns carried
-    along as ``a_<name>`` and ``b_<name>``.
+    along as ``a_<name>`` and ``b_<name>``. ``sizing`` is a cheaper DataFrame with the same key
+    distribution (for example the raw transactions before enrichment) used to find hot keys.
     """
     side = rows.select(
         F.col(key).alias("_k"),
         F.struct(pair_row(rows).alias("r"), F.col("row_id").alias("i")).alias("_o"),
         *[F.col(c).alias(f"_x_{c}") for c in extra],
     )
-    hot = _hot_cards(rows, key, block_rows)
+    hot = _hot_cards(sizing if sizing is not None else rows, key, block_rows)
     if hot is None:
         left, right = side.alias("l"), side.alias("r")
         cond = (F.col("l._k") == F.col("r._k")) & (F.col("l._o") < F.col("r._o"))

@@ -30,7 +30,7 @@ def scored_pairs(
     rows = identified_rows(trx, atms)
     if only_located:
         rows = located(rows)
-    pairs = card_pairs(rows, block_rows=block_rows, extra=extra)
+    pairs = card_pairs(rows, block_rows=block_rows, extra=extra, sizing=trx.select("card_id"))
     keep = tuple(f"{s}_{c}" for c in extra for s in ("a", "b"))
     return score_pairs(pairs, keep=keep)
 
