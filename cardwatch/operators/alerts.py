@@ -17,22 +17,14 @@ LIMIT_GRID_KMH = (-1.0, 0.0, 10.0, 100.0, 400.0, 900.0)
 def card_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per card with an alert: alert count, fastest speed, first alert time (t2) and machines involved.
 
-    The distinct-machine count comes from a second aggregation over both sides' machines; both
-    aggregates are hash-partitioned on the card, so joining them adds no shuffle.
+    One aggregation pass: the machine sets per card are bounded by the registry size.
     """
-    card = F.col("t1.card_id").alias("card_id")
-    base = alerts.groupBy(card).agg(
+    machines = F.array_union(F.collect_set("t1.atm_id"), F.collect_set("t2.atm_id"))
+    return alerts.groupBy(F.col("t1.card_id").alias("card_id")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.max("speed_kmh").alias("max_speed_kmh"),
         F.min("t2.trx_time").alias("first_alert_time"),
-    )
-    machines = (
-        alerts.select(card, F.explode(F.array("t1.atm_id", "t2.atm_id")).alias("atm_id"))
-        .groupBy("card_id")
-        .agg(F.count_distinct("atm_id").alias("atms"))
-    )
-    return base.join(machines, "card_id", "left").select(
-        "card_id", "alerts", "max_speed_kmh", "first_alert_time", F.coalesce("atms", F.lit(0)).cast("long").alias("atms")
+        F.size(machines).cast("long").alias("atms"),
     )
 
 
@@ -98,31 +90,26 @@ def alert_counts_by_limit(scored: DataFrame, limits: Sequence[float] = LIMIT_GRI
 def alert_budget_limit(scored: DataFrame, budget: int = 1000) -> DataFrame:
     """Smallest limit ``L >= 0`` with at most ``budget`` alerts (``speed_kmh > L``), and that count.
 
-    With ``I`` pairs at +Infinity and ``Z`` finite speeds above 0: the answer is 0 when ``I + Z``
-    fits, NULL when the infinite pairs alone exceed the budget, and otherwise the
-    ``(budget - I + 1)``-th largest finite speed. Only the ``budget + 1`` largest finite speeds are
-    ever ordered, as a bounded top-n; the totals are one aggregate pass.
+    The ``budget + 1`` fastest positive speeds (+Infinity first) are taken with a bounded top-n;
+    they decide the answer: 0 when all positive speeds fit, NULL when even the last of them is
+    infinite (then the infinite pairs are counted in a second pass), otherwise the last of them,
+    which is the ``(budget - I + 1)``-th largest finite speed for ``I`` infinite pairs.
     """
     speed = F.col("speed_kmh")
     inf = F.lit(float("inf"))
-    b = F.lit(int(budget))
-    totals = scored.agg(
-        F.count_if(speed == inf).alias("inf_pairs"),
-        F.count_if(speed.isNotNull() & (speed != inf) & (speed > 0)).alias("finite_pairs"),
+    b = int(budget)
+    top = scored.where(speed > 0).select("speed_kmh").orderBy(speed.desc()).limit(b + 1)
+    # The top-n holds at most budget + 1 rows, so one unpartitioned window over it is cheap.
+    cut = F.min("speed_kmh").over(Window.partitionBy())
+    summary = top.withColumn("_c", cut).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("speed_kmh").alias("_cut"),
+        F.count_if(speed > F.col("_c")).alias("_above"),
     )
-    inf_pairs = totals.select("inf_pairs").scalar()
-    desc = F.col("speed_kmh").desc()
-    top = scored.where(speed.isNotNull() & (speed != inf) & (speed > 0)).select("speed_kmh").orderBy(desc).limit(budget + 1)
-    ranked = top.select("speed_kmh", F.row_number().over(Window.orderBy(desc)).alias("rn"))
-    cut = ranked.where(F.col("rn") == b + 1 - inf_pairs).select("speed_kmh").scalar()
-    above_cut = top.where(F.col("speed_kmh") > cut).agg(F.count(F.lit(1))).scalar()
-    over = F.col("inf_pairs") > b
-    fits_at_zero = F.col("inf_pairs") + F.col("finite_pairs") <= b
-    return totals.select(
-        F.when(over, F.lit(None).cast("double")).when(fits_at_zero, F.lit(0.0)).otherwise(cut).alias("limit_kmh"),
-        F.when(over, F.col("inf_pairs"))
-        .when(fits_at_zero, F.col("inf_pairs") + F.col("finite_pairs"))
-        .otherwise(F.col("inf_pairs") + above_cut)
-        .cast("long")
-        .alias("alerts"),
+    all_inf = scored.where(speed == inf).agg(F.count(F.lit(1))).scalar()
+    fits = F.col("_n") <= b
+    over = F.col("_cut") == inf
+    return summary.select(
+        F.when(fits, F.lit(0.0)).when(over, F.lit(None).cast("double")).otherwise(F.col("_cut")).alias("limit_kmh"),
+        F.when(fits, F.col("_n")).when(over, all_inf).otherwise(F.col("_above")).cast("long").alias("alerts"),
     )

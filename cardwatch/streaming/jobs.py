@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -159,53 +159,108 @@ def alerts_of(limit_kmh: float) -> Callable[[DataFrame], DataFrame]:
     return lambda groups: W.window_alerts(groups, limit_kmh)
 
 
-def card_groups_of(groups: DataFrame) -> DataFrame:
-    """Builder: per (window, card) with at least two rows, the row and pair counts."""
-    n = F.col("n")
-    return groups.where(n >= 2).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "card_id",
-        n,
-        (n * (n - 1) / 2).cast("long").alias("pairs"),
-    )
+def _assigned_windows(size_s: int, slide_s: int) -> tuple[Column, Column]:
+    """First and last sliding-window index ``k`` computed from a group window ``[jS, jS + 2S)``.
+
+    With ``S = size``, the sliding window ``[k * slide, k * slide + size)`` lies inside the group
+    window whose first half holds ``k * slide``; each sliding window is therefore computed exactly
+    once, from one closed group, and its rows are all in that group.
+    """
+    start_s = F.unix_seconds(F.col("window.start"))
+    return F.ceil(start_s / F.lit(slide_s)), F.ceil((start_s + size_s) / F.lit(slide_s)) - 1
 
 
-def count_cards(enriched: DataFrame, time_col: str, size_s: int, slide_s: int, lateness: str | None) -> DataFrame:
-    """Grouping for ``card_groups_of``: joined-row counts per (window, card), no row lists."""
-    df = enriched.withWatermark(time_col, lateness) if lateness else enriched
-    return df.groupBy(W.window_col(time_col, size_s, slide_s).alias("window"), "card_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def _index_range(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _rows_in(k: Column, size_s: int, slide_s: int, only_first: bool = False) -> Column:
+    """Number of the group's rows whose arrival lies in sliding window ``k``."""
+    lo = k * (slide_s * 1_000_000)
+
+    def inside(r):
+        t = F.unix_micros(r["arrival_time"])
+        cond = (t >= lo) & (t < lo + size_s * 1_000_000)
+        return cond & r["_first"] if only_first else cond
+
+    return F.size(F.filter(F.col("rows"), inside))
+
+
+def _per_window(groups: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    first, last = _assigned_windows(size_s, slide_s)
+    return groups.select("card_id", "rows", F.explode(_index_range(first, last)).alias("_k"))
+
+
+def _bounds(size_s: int, slide_s: int) -> list[Column]:
+    start = F.col("_k") * slide_s
+    return [F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end")]
+
+
+def card_groups_of(size_s: int, slide_s: int) -> Callable[[DataFrame], DataFrame]:
+    """Builder: per sliding window and card with at least two enriched rows, rows and pairs."""
+
+    def build(groups: DataFrame) -> DataFrame:
+        counted = _per_window(groups, size_s, slide_s).select(
+            "card_id", "_k", _rows_in(F.col("_k"), size_s, slide_s).cast("long").alias("n")
+        )
+        n = F.col("n")
+        return counted.where(n >= 2).select(
+            *_bounds(size_s, slide_s), "card_id", n, (n * (n - 1) / 2).cast("long").alias("pairs")
+        )
+
+    return build
 
 
-def window_counts_of(limit_kmh: float) -> Callable[[DataFrame], DataFrame]:
-    """Builder: per window, transaction rows, cards, pairs and alerts (run per batch)."""
+def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Callable[[DataFrame], DataFrame]:
+    """Builder (run per batch): per sliding window, transaction rows, cards, pairs and alerts."""
 
     def build(groups: DataFrame) -> DataFrame:
-        n = F.size("rows")
-        per_window = groups.groupBy("window").agg(
-            F.sum("trx_rows").alias("rows"),
+        counted = _per_window(groups, size_s, slide_s).select(
+            "_k",
+            _rows_in(F.col("_k"), size_s, slide_s).cast("long").alias("n"),
+            _rows_in(F.col("_k"), size_s, slide_s, only_first=True).cast("long").alias("trx"),
+        )
+        n = F.col("n")
+        per_window = counted.where(n > 0).groupBy("_k").agg(
+            F.sum("trx").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("cards"),
-            F.sum((n * (n - 1) / 2).cast("long")).alias("pairs"),
+            F.sum(n * (n - 1) / 2).cast("long").alias("pairs"),
         )
-        alerts = (
-            above_limit(score_pairs(W.group_pairs(groups), keep=("window",)), limit_kmh)
-            .groupBy("window")
+        # Every pair of a group, counted in those of the group's sliding windows that hold both rows.
+        first, last = _assigned_windows(size_s, slide_s)
+        pairs = W.group_pairs(groups, keep=("window",)).select(
+            "a", "b", first.alias("_k0"), last.alias("_k1")
+        )
+        lo_s = F.unix_micros(F.least("a.arrival_time", "b.arrival_time")) / 1_000_000
+        hi_s = F.unix_micros(F.greatest("a.arrival_time", "b.arrival_time")) / 1_000_000
+        spans = pairs.select(
+            "a",
+            "b",
+            F.greatest(F.floor((hi_s - size_s) / slide_s) + 1, F.col("_k0")).alias("_ka"),
+            F.least(F.floor(lo_s / slide_s), F.col("_k1")).alias("_kb"),
+        ).where(F.col("_ka") <= F.col("_kb"))
+        alerts = above_limit(score_pairs(spans, keep=("_ka", "_kb")), limit_kmh)
+        alert_counts = (
+            alerts.select(F.explode(F.sequence("_ka", "_kb")).alias("_k"))
+            .groupBy("_k")
             .agg(F.count(F.lit(1)).alias("alerts"))
         )
-        return per_window.join(alerts, "window", "left").select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.col("rows").cast("long").alias("rows"),
+        return per_window.join(alert_counts, "_k", "left").select(
+            *_bounds(size_s, slide_s),
+            "rows",
             "cards",
-            F.col("pairs").cast("long").alias("pairs"),
+            "pairs",
             F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
         )
 
     return build
 
 
+def count_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int, lateness: str | None) -> DataFrame:
+    """Grouping for the per-window counts: row lists carrying arrival time and the first-record flag."""
+    return W.window_cards(enriched, time_col, size_s, slide_s, lateness, carry=("arrival_time", "_first"))
+
+
 INTERVAL_SECONDS = 300
 
 
@@ -367,16 +422,29 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late")
 
 
-def run_window_card_groups(spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str) -> DataFrame:
-    """Per sliding arrival window, the cards with at least two enriched rows."""
-    return run_windowed(spark, source_path, atms, out_dir, card_groups_of, group=count_cards)
+def run_window_card_groups(
+    spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str,
+    size_s: int = W.WINDOW_SECONDS, slide_s: int = W.SLIDE_SECONDS,
+) -> DataFrame:
+    """Per sliding arrival window, the cards with at least two enriched rows.
+
+    Rows are held in two group windows of ``2 * size`` rather than in every sliding window; each
+    sliding window's counts are taken from the one closed group window that contains it.
+    """
+    spec = WindowSpec("arrival_time", 2 * size_s, size_s)
+    return run_windowed(spark, source_path, atms, out_dir, card_groups_of(size_s, slide_s), spec, group=count_groups)
 
 
 def run_window_alert_counts(
-    spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH
+    spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH,
+    size_s: int = W.WINDOW_SECONDS, slide_s: int = W.SLIDE_SECONDS,
 ) -> DataFrame:
-    """Per sliding arrival window: rows, cards, pairs and alerts."""
-    return run_windowed(spark, source_path, atms, out_dir, window_counts_of(limit_kmh), per_batch=True)
+    """Per sliding arrival window: rows, cards, pairs and alerts (rolled up per batch)."""
+    spec = WindowSpec("arrival_time", 2 * size_s, size_s)
+    return run_windowed(
+        spark, source_path, atms, out_dir, window_counts_of(limit_kmh, size_s, slide_s), spec,
+        group=count_groups, per_batch=True,
+    )
 
 
 def run_interval_pairs(
