@@ -154,11 +154,6 @@ def read_windowed(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- output builders
 
 
-def alerts_of(limit_kmh: float) -> Callable[[DataFrame], DataFrame]:
-    """Builder: per-window alerts above ``limit_kmh``."""
-    return lambda groups: W.window_alerts(groups, limit_kmh)
-
-
 def _assigned_windows(size_s: int, slide_s: int) -> tuple[Column, Column]:
     """First and last sliding-window index ``k`` computed from a group window ``[jS, jS + 2S)``.
 
@@ -524,8 +519,11 @@ def run_live_socket_alerts(
     window printed to the console every batch interval. Returns the running query."""
     ensure_utc(spark)
     typed = S.typed_line_stream(S.socket_lines(spark, host, port)).where(F.col("reason").isNull())
-    groups = W.window_cards(W.enrich_stream(typed, atms), "arrival_time", window_s, 4 * batch_s, f"{batch_s} seconds")
-    alerts = W.window_alerts(groups, limit_kmh).select(alert_text().alias("value"), "window_start", "window_end")
+    enriched = W.enrich_stream(typed, atms)
+    groups = pair_groups("arrival_time")(enriched, "arrival_time", 2 * window_s, window_s, f"{batch_s} seconds")
+    alerts = sliding_alerts_of(limit_kmh, window_s, 4 * batch_s, "arrival_time")(groups)
+    alerts = alerts.select(alert_text().alias("value"), "window_start", "window_end")
+    use_rocksdb_state(spark)
     return (
         alerts.writeStream.outputMode("append")
         .format("console")

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import broadcast_if_small
-from cardwatch.operators.pairs import ORDER_FIELDS, above_limit, score_pairs
-from cardwatch.schemas import PAIR_COLUMNS
+from cardwatch.operators.pairs import ORDER_FIELDS
 
 # Defaults of the original streaming job: 2 s micro-batches, 300 s windows sliding by 4 batches.
 BATCH_SECONDS = 2
@@ -73,11 +72,3 @@ def group_pairs(groups: DataFrame, keep: tuple[str, ...] = ("window",)) -> DataF
     multi = groups.where(F.size("rows") >= 2)
     first = multi.select(*keep, "rows", F.posexplode("rows").alias("_i", "a"))
     return first.select(*keep, "a", F.explode(F.slice("rows", F.col("_i") + 2, F.size("rows"))).alias("b"))
-
-
-def window_alerts(groups: DataFrame, limit_kmh: float) -> DataFrame:
-    """Alerts of each window: pairs of its card groups above ``limit_kmh``, with the window bounds."""
-    scored = score_pairs(group_pairs(groups), keep=("window",))
-    return above_limit(scored, limit_kmh).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *PAIR_COLUMNS
-    )
