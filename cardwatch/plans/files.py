@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.travel import DEFAULT_LIMIT_KMH, impossible_travel
 from cardwatch.plans.travel import alert_lines
-from cardwatch.session import ensure_utc
+from cardwatch.session import ensure_utc, new_run_dir
 from cardwatch.sources import lines as L
 from cardwatch.sources import read_table, read_text_lines, write_table, write_text_lines
 
@@ -50,12 +50,24 @@ def transaction_file_report_report(spark: SparkSession, data_dir: str) -> DataFr
     return L.transaction_file_report(_lines(spark, data_dir, "trx_file_lines"))
 
 
+def _typed_tables(spark: SparkSession, atm_lines: DataFrame, trx_lines: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load both layouts once into Parquet tables under ``work_dir`` and read them back.
+
+    Detection then reads typed columns (and deterministic row positions) instead of re-parsing
+    the text for every pass it makes, and the lineage of the text parsing is cut.
+    """
+    write_table(L.load_atms(atm_lines), f"{work_dir}/atms")
+    write_table(L.load_transactions(trx_lines), f"{work_dir}/transactions")
+    return spark.read.parquet(f"{work_dir}/atms"), spark.read.parquet(f"{work_dir}/transactions")
+
+
 def impossible_travel_from_files_report(
     spark: SparkSession, data_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH
 ) -> DataFrame:
     """Alert text lines from the stored raw line tables: parse both layouts, detect, render."""
-    atms = L.load_atms(_lines(spark, data_dir, "atm_file_lines"))
-    trx = L.load_transactions(_lines(spark, data_dir, "trx_file_lines"))
+    atm_lines = _lines(spark, data_dir, "atm_file_lines")
+    trx_lines = _lines(spark, data_dir, "trx_file_lines")
+    atms, trx = _typed_tables(spark, atm_lines, trx_lines, new_run_dir(spark, "impossible_travel_from_files"))
     return alert_lines(impossible_travel(trx, atms, limit_kmh))
 
 
@@ -98,8 +110,8 @@ def run_impossible_travel_from_files(
     ensure_utc(spark)
     atm_lines = read_text_lines(spark, atm_path)
     trx_lines = read_text_lines(spark, trx_path)
-    alerts = impossible_travel(L.load_transactions(trx_lines), L.load_atms(atm_lines), limit_kmh)
-    write_text_lines(alert_lines(alerts), out_dir)
+    atms, trx = _typed_tables(spark, atm_lines, trx_lines, new_run_dir(spark, "impossible_travel_from_files"))
+    write_text_lines(alert_lines(impossible_travel(trx, atms, limit_kmh)), out_dir)
     rejected_atm = L.rejected_files(L.atm_line_checks(atm_lines))
     rejected_trx = L.rejected_files(L.transaction_line_checks(trx_lines))
     return rejected_atm.unionByName(rejected_trx)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import is_number, lenient_timestamp, strict_timestamp
-from cardwatch.operators.joins import broadcast_if_small
 
 TRX_MIN_FIELDS = 7
 ATM_MIN_FIELDS = 6
@@ -74,8 +73,12 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
-    """Rows of files without a malformed line (anti-join against the, usually short, reject list)."""
-    rejected = broadcast_if_small(rejected_files(checked).select("file_name"))
+    """Rows of files without a malformed line: an anti-join against the reject list.
+
+    No hint is given: adaptive execution sees the reject list's real size once it is computed and
+    broadcasts it when it is small, and splits a skewed (very large) file's partition otherwise.
+    """
+    rejected = rejected_files(checked).select("file_name")
     return checked.join(rejected, "file_name", "left_anti")
 
 
