@@ -96,3 +96,17 @@ SELECT file_name, line_no, f[1] AS trx_id, f[2] AS atm_id, f[3] AS card_id, f[4]
        f[5]::DOUBLE AS amount, timezone('UTC', ts) AS trx_time, received_at AS arrival_time
 FROM trx_reason WHERE reason IS NULL
 """
+
+PARSE_TRANSACTION_TIME_SQL = f"""
+WITH parts AS (
+  SELECT file_name, line_no, string_split(regexp_replace(value, ';+$', ''), ';') AS f FROM trx_file_lines
+)
+SELECT file_name, line_no, f[6] AS time_text, f[7] AS date_text,
+       CASE WHEN regexp_full_match(f[6], '[0-9]{{1,2}}:[0-9]{{1,2}}') AND regexp_full_match(f[7], '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
+            THEN timezone('UTC', try_strptime(f[7] || ' ' || f[6], '%Y/%m/%d %H:%M')) END AS trx_time,
+       CASE WHEN regexp_full_match(f[6], '[0-9]+:[0-9]+') AND regexp_full_match(f[7], '[0-9]+/[0-9]+/[0-9]+')
+            THEN timezone('UTC', make_timestamp(split_part(f[7], '/', 1)::BIGINT, 1, 1, 0, 0, 0)
+                 + to_months(split_part(f[7], '/', 2)::INTEGER - 1) + to_days(split_part(f[7], '/', 3)::INTEGER - 1)
+                 + to_hours(split_part(f[6], ':', 1)::BIGINT) + to_minutes(split_part(f[6], ':', 2)::BIGINT)) END AS lenient_time
+FROM parts
+"""

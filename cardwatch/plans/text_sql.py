@@ -35,3 +35,13 @@ FROM counts ORDER BY rank LIMIT 20
 """
 
 SCAN_TEXT_LINES_SQL = "SELECT file_name, line_no, value FROM note_lines"
+
+TOKENIZE_WORDS_SQL = r"""
+SELECT file_name, line_no, unnest(string_split(rtrim(value, ' '), ' ')) AS word
+FROM note_lines WHERE value = '' OR rtrim(value, ' ') <> ''
+"""
+
+EXPLODE_CHARS_SQL = f"""
+WITH {_WORDS}, vocabulary AS (SELECT DISTINCT word FROM words)
+SELECT word, unnest(regexp_extract_all(word, '.')) AS ch FROM vocabulary
+"""

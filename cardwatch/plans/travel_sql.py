@@ -201,3 +201,6 @@ counted AS (SELECT c.limit_kmh, (SELECT count(*) FROM scored s WHERE s.speed_kmh
 SELECT (SELECT min(limit_kmh) FROM counted WHERE alerts <= 1000) AS limit_kmh,
        coalesce((SELECT min_by(alerts, limit_kmh) FROM counted WHERE alerts <= 1000), (SELECT n FROM inf))::BIGINT AS alerts
 """
+
+CARD_TRANSACTION_PAIRS_SQL = f"SELECT t1.card_id AS card_id, t1, t2 FROM (WITH {PAIRS_CTE} SELECT t1, t2 FROM scored)"
+

@@ -73,6 +73,11 @@ def _run(df: DataFrame, checkpoint: str, path: str | None = None, foreach_batch=
     return query
 
 
+def run_to_table(df: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+    """Append a stream to a Parquet table at ``path`` (exactly-once file sink) until input runs out."""
+    return _run(df, checkpoint, path=path)
+
+
 def applied_watermark(query: StreamingQuery) -> dt.datetime | None:
     """The watermark the query's last batch applied: every window ending at or before it is written."""
     progress = query.lastProgress or {}

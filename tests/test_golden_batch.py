@@ -136,3 +136,15 @@ def test_minutes_are_elapsed_time_across_daylight_saving(spark):
         assert df.select(minutes_between(F.col("a"), F.col("b"))).first()[0] == 60
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_transaction_text(inputs):
+    from pyspark.sql import functions as F
+
+    from cardwatch.functions.render import transaction_text
+    from cardwatch.schemas import TRX_FIELDS
+
+    trx, _ = inputs
+    got = sorted(r[0] for r in trx.select(transaction_text(F.struct(*[F.col(c) for c in TRX_FIELDS]))).collect())
+    assert got[0] == "T01;A1;C1;VISA;100.0;2015/03/09 10:00"
+    assert "T12;A3;C6;MC;1.0E7;2015/03/10 00:20" in got

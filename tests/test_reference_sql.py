@@ -5,7 +5,7 @@ Runs on the smallest data folder under TEST_DATA_DIR.
 
 import pytest
 
-from cardwatch.plans import files, files_sql, quality, quality_sql, streams, streams_sql, text, text_sql, travel, travel_sql
+from cardwatch.plans import files, files_sql, operators, quality, quality_sql, streams, streams_sql, text, text_sql, travel, travel_sql
 from tests.helpers import duck, same_as_sql
 
 CASES = [
@@ -53,6 +53,11 @@ CASES = [
     (streams.stream_window_card_groups_report, streams_sql.STREAM_WINDOW_CARD_GROUPS_SQL),
     (streams.stream_window_alert_counts_report, streams_sql.STREAM_WINDOW_ALERT_COUNTS_SQL),
     (streams.stream_transactions_report, files_sql.STREAM_TRANSACTIONS_SQL),
+    (operators.card_transaction_pairs_report, travel_sql.CARD_TRANSACTION_PAIRS_SQL),
+    (operators.parse_transaction_time_report, files_sql.PARSE_TRANSACTION_TIME_SQL),
+    (operators.tokenize_words_report, text_sql.TOKENIZE_WORDS_SQL),
+    (operators.explode_chars_report, text_sql.EXPLODE_CHARS_SQL),
+    (operators.stream_enrich_with_atm_report, travel_sql.ENRICH_WITH_ATM_SQL),
 ]
 
 
