@@ -61,9 +61,13 @@ def window_cards(
     """
     row = F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in carry])
     df = enriched.withWatermark(time_col, lateness) if lateness else enriched
-    return df.groupBy(window_col(time_col, size_s, slide_s).alias("window"), "card_id").agg(
-        F.sort_array(F.collect_list(row)).alias("rows"),
-        F.count_if("_first").alias("trx_rows"),
+    windowed = df.select(window_col(time_col, size_s, slide_s).alias("window"), "card_id", row.alias("_row"), "_first")
+    # Row lists shrink nothing when combined map-side, so rows are hashed on the grouping keys first
+    # and every list is built once, in parallel, after that single shuffle.
+    return (
+        windowed.repartition("window", "card_id")
+        .groupBy("window", "card_id")
+        .agg(F.sort_array(F.collect_list("_row")).alias("rows"), F.count_if("_first").alias("trx_rows"))
     )
 
 
