@@ -20,7 +20,8 @@ def group_by_card(trx: DataFrame, atms: DataFrame) -> DataFrame:
     """
     rows = enrich_with_atm(trx, atms)
     key = F.struct(*[F.col(c) for c in _HISTORY_ORDER])
-    grouped = rows.groupBy("card_id").agg(
+    # Row lists shrink nothing when combined map-side; hash rows on the card first and build each list once.
+    grouped = rows.repartition("card_id").groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(key)).alias("_h")
     )
     reshaped = F.transform("_h", lambda x: F.struct(*[x[c].alias(c) for c in _HISTORY_FIELDS]))
