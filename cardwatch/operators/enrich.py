@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from cardwatch.session import shared_dir
 
 ATM_COLUMNS = ["name", "town", "address", "latitude", "longitude"]
 
@@ -24,24 +25,32 @@ def enrich_with_atm(trx: DataFrame, atms: DataFrame, broadcast_max_rows: int = B
     return trx.join(registry, "atm_id", "left").select(*trx.columns, *ATM_COLUMNS)
 
 
-def row_identity(df: DataFrame, id_cols: Sequence[str] | None = None) -> Column:
-    """A value unique to each row of ``df``, for telling repeated rows apart.
+def _has_file_position(df: DataFrame) -> bool:
+    try:
+        df.select("_metadata.row_index", "_metadata.file_path")
+        return True
+    except AnalysisException:
+        return False
+
+
+def with_row_identity(df: DataFrame, name: str, id_cols: Sequence[str] | None = None) -> DataFrame:
+    """``df`` with a column ``name`` unique to each row, for telling repeated rows apart.
 
     Preference order: the given unique key columns; ``(file_name, line_no)`` of rows parsed from
-    line tables; the row's position in its Parquet file
-    (``_metadata``), which is deterministic, so re-executed tasks and both sides of a self-join
-    agree and Spark can reuse one exchange for both; else ``monotonically_increasing_id``.
+    line tables; the row's position in its Parquet file (``_metadata``), which is deterministic,
+    so re-executed tasks and both sides of a self-join agree. Any other DataFrame is first
+    checkpointed to the shared checkpoint folder, which cuts its lineage, so the positional ids
+    given afterwards stay the same when a lost task is recomputed.
     """
     if id_cols:
-        return F.struct(*[F.col(c) for c in id_cols])
+        return df.withColumn(name, F.struct(*[F.col(c) for c in id_cols]))
     if "file_name" in df.columns and "line_no" in df.columns:
-        # Rows parsed from line tables are identified by their line.
-        return F.struct(F.xxhash64("file_name"), F.col("file_name"), F.col("line_no"))
-    try:
-        df.select("_metadata.row_index", "_metadata.file_path")
-        return F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
-    except AnalysisException:
-        return F.struct(F.lit(0), F.monotonically_increasing_id())
+        return df.withColumn(name, F.struct(F.xxhash64("file_name"), F.col("file_name"), F.col("line_no")))
+    if _has_file_position(df):
+        return df.withColumn(name, F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")))
+    shared_dir(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    return stable.withColumn(name, F.struct(F.lit(0), F.monotonically_increasing_id()))
 
 
 def identified_rows(
@@ -57,8 +66,8 @@ def identified_rows(
     A transaction joined to two registry records becomes two distinct rows, which is what lets it
     pair with itself. ``trx_key``/``atm_key`` name unique key columns when the inputs have them.
     """
-    t = trx.withColumn("_trx_row", row_identity(trx, trx_key))
-    a = atms.select("atm_id", "latitude", "longitude", row_identity(atms, atm_key).alias("_atm_row"))
+    t = with_row_identity(trx, "_trx_row", trx_key)
+    a = with_row_identity(atms, "_atm_row", atm_key).select("atm_id", "latitude", "longitude", "_atm_row")
     a = broadcast_if_small(a, broadcast_max_rows)
     joined = t.join(a, "atm_id", "left")
     return joined.withColumn(
