@@ -57,6 +57,7 @@ def card_pairs(
     block_rows: int = BLOCK_ROWS,
     extra: tuple[str, ...] = (),
     sizing: DataFrame | None = None,
+    band_minutes: int | None = None,
 ) -> DataFrame:
     """Unordered pairs of distinct rows sharing ``key``, as columns ``a`` and ``b`` (a before b).
 
@@ -66,16 +67,24 @@ def card_pairs(
     Catalyst pushes into the join condition stays cheap. ``extra`` names further columns carried
     along as ``a_<name>`` and ``b_<name>``. ``sizing`` is a cheaper DataFrame with the same key
     distribution (for example the raw transactions before enrichment) used to find hot keys.
+
+    With ``band_minutes`` only pairs whose times lie in the same or neighbouring buckets of that
+    width are formed (a superset of the pairs at most ``band_minutes`` apart): each left row is keyed
+    by its bucket and each right row is repeated for its bucket and the two neighbours.
     """
     side = rows.select(
         F.col(key).alias("_k"),
         F.struct(pair_row(rows).alias("r"), F.col("row_id").alias("i")).alias("_o"),
         *[F.col(c).alias(f"_x_{c}") for c in extra],
     )
+    band_keys: list[str] = []
+    if band_minutes:
+        width = int(band_minutes) * 60_000_000
+        side = side.withColumn("_tb", F.floor(F.unix_micros(F.col("_o.r.trx_time")) / F.lit(width)))
+        band_keys = ["_tb"]
     hot = _hot_cards(sizing if sizing is not None else rows, key, block_rows)
     if hot is None:
-        left, right = side.alias("l"), side.alias("r")
-        cond = (F.col("l._k") == F.col("r._k")) & (F.col("l._o") < F.col("r._o"))
+        left, right = side, side
     else:
         # Hot cards: rows hash into _nblk blocks; the left copy of a row in block x is keyed
         # (x, j) and the right copy (j, x) for every block j, so blocks (x, y) meet in one task.
@@ -87,14 +96,15 @@ def card_pairs(
             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nblk") - 1)))
             .drop("_nblk")
         )
-        left = blocked.withColumnsRenamed({"_blk": "_bx", "_j": "_by"}).alias("l")
-        right = blocked.withColumnsRenamed({"_j": "_bx", "_blk": "_by"}).alias("r")
-        cond = (
-            (F.col("l._k") == F.col("r._k"))
-            & (F.col("l._bx") == F.col("r._bx"))
-            & (F.col("l._by") == F.col("r._by"))
-            & (F.col("l._o") < F.col("r._o"))
-        )
+        left = blocked.withColumnsRenamed({"_blk": "_bx", "_j": "_by"})
+        right = blocked.withColumnsRenamed({"_j": "_bx", "_blk": "_by"})
+        band_keys += ["_bx", "_by"]
+    if band_minutes:
+        right = right.withColumn("_tb", F.explode(F.array(F.col("_tb") - 1, F.col("_tb"), F.col("_tb") + 1)))
+    left, right = left.alias("l"), right.alias("r")
+    cond = (F.col("l._k") == F.col("r._k")) & (F.col("l._o") < F.col("r._o"))
+    for k in band_keys:
+        cond = cond & (F.col(f"l.{k}") == F.col(f"r.{k}"))
     joined = left.join(right, cond)
     cols = [F.col("l._o.r").alias("a"), F.col("r._o.r").alias("b")]
     for c in extra:

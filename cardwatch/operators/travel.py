@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from cardwatch.functions import minutes_between
+from cardwatch.functions import EARTH_RADIUS_KM, minutes_between
 from cardwatch.operators.enrich import identified_rows
 from cardwatch.operators.pairs import BLOCK_ROWS, ORDER_FIELDS, above_limit, card_pairs, located, pair_row, score_pairs
 
 DEFAULT_LIMIT_KMH = 10.0
 
+# No two points on the sphere are farther apart than half its circumference.
+MAX_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
+
+
+def alert_band_minutes(limit_kmh: float) -> int | None:
+    """Largest whole-minute gap an alert above a positive ``limit_kmh`` can span, with a margin.
+
+    ``speed > limit`` needs ``minutes < 60 * distance / limit`` and distance is at most half the
+    Earth's circumference, so pairs farther apart in time can never alert.
+    """
+    if limit_kmh <= 0:
+        return None
+    return int(math.ceil(60.0 * MAX_DISTANCE_KM * (1 + 1e-6) / limit_kmh)) + 1
+
+
+def history_is_long(trx: DataFrame, band_minutes: int) -> bool:
+    """True when the transaction times span more than three bands, so banding prunes pairs."""
+    span = trx.agg(
+        ((F.max(F.unix_micros("trx_time")) - F.min(F.unix_micros("trx_time"))) / F.lit(60_000_000)).alias("m")
+    ).first()["m"]
+    return span is not None and span > 3 * band_minutes
+
 
 def scored_pairs(
     trx: DataFrame,
@@ -20,17 +42,20 @@ def scored_pairs(
     only_located: bool = False,
     block_rows: int = BLOCK_ROWS,
     extra: tuple[str, ...] = (),
+    band_minutes: int | None = None,
 ) -> DataFrame:
     """Every pair of distinct enriched rows of one card, scored.
 
     ``only_located`` drops rows without coordinates before pairing; their pairs have NULL speed,
     so this is exact for anything that filters on speed and removes their share of the pair work.
     ``extra`` carries further transaction columns as ``a_<name>``/``b_<name>`` (t1's and t2's).
+    ``band_minutes`` restricts pairing to neighbouring time buckets of that width (see
+    ``card_pairs``); pairs farther apart are then not formed.
     """
     rows = identified_rows(trx, atms)
     if only_located:
         rows = located(rows)
-    pairs = card_pairs(rows, block_rows=block_rows, extra=extra, sizing=trx.select("card_id"))
+    pairs = card_pairs(rows, block_rows=block_rows, extra=extra, sizing=trx.select("card_id"), band_minutes=band_minutes)
     keep = tuple(f"{s}_{c}" for c in extra for s in ("a", "b"))
     return score_pairs(pairs, keep=keep)
 
@@ -38,8 +63,16 @@ def scored_pairs(
 def impossible_travel(
     trx: DataFrame, atms: DataFrame, limit_kmh: float = DEFAULT_LIMIT_KMH, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Pairs of one card's transactions whose implied speed is strictly above ``limit_kmh``."""
-    return above_limit(scored_pairs(trx, atms, only_located=True, block_rows=block_rows), limit_kmh)
+    """Pairs of one card's transactions whose implied speed is strictly above ``limit_kmh``.
+
+    For a positive limit, when the history spans much more than the longest gap an alert can have,
+    pairs are only formed within neighbouring time bands of that gap; the result is the same.
+    """
+    band = alert_band_minutes(limit_kmh)
+    if band is not None and not history_is_long(trx, band):
+        band = None
+    scored = scored_pairs(trx, atms, only_located=True, block_rows=block_rows, band_minutes=band)
+    return above_limit(scored, limit_kmh)
 
 
 def minute_band_pairs(trx: DataFrame, atms: DataFrame, same_place: bool) -> DataFrame:

@@ -53,8 +53,8 @@ _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep window state in RocksDB (off-heap, spilling to local disk, checkpointed incrementally)
-    unless the session already chose a state store. Each row sits in up to 38 windows, which the
-    default heap-based store would hold on the JVM heap."""
+    unless the session already chose a state store. Open windows hold every card's rows until they
+    close, which the default store would keep on the JVM heap."""
     current = spark.conf.get(_STATE_STORE_KEY, _DEFAULT_STATE_STORE)
     if current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
@@ -482,7 +482,7 @@ def run_alert_console(
     def per_batch(groups: DataFrame) -> DataFrame:
         alerts = sliding(groups)
         text = F.concat_ws(" ", F.col("window_start").cast("string"), F.col("window_end").cast("string"), alert_text())
-        out = alerts.select("window_end", text.alias("value")).persist()
+        out = alerts.select("window_end", text.alias("value"))
         out.select("value").show(show_rows, truncate=False)
         return out
 

@@ -42,3 +42,33 @@ def test_hot_card_blocks_give_every_pair_once(spark, tmp_dir):
     assert bag(split.select("pair_id", "time_diff_min", "distance_km").collect()) == bag(
         plain.select("pair_id", "time_diff_min", "distance_km").collect()
     )
+
+
+def test_time_bands_keep_every_alert_of_a_long_history(spark, tmp_dir):
+    """Over three generated years, banded pairing gives exactly the all-pairs alerts."""
+    import random
+
+    from cardwatch.operators.pairs import above_limit
+    from cardwatch.operators.travel import alert_band_minutes, history_is_long, impossible_travel, scored_pairs
+
+    rnd = random.Random(7)
+    atm_rows = [(f"A{i}", "n", "t", "", rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(30)]
+    atm_rows.append(("P", "far", "t", "", 0.0, 0.0))
+    trx_rows = []
+    for i in range(1500):
+        minute = rnd.randrange(0, 3 * 365 * 24 * 60)
+        trx_rows.append(
+            (f"T{i}", f"A{rnd.randrange(31)}" if i % 50 else "P", f"C{rnd.randrange(6)}", "VISA", 1.0,
+             BASE + dt.timedelta(minutes=minute), BASE + dt.timedelta(minutes=minute + 1))
+        )
+    spark.createDataFrame(trx_rows, schemas.CARD_TRX).write.parquet(f"{tmp_dir}/trx")
+    trx = spark.read.schema(schemas.CARD_TRX).parquet(f"{tmp_dir}/trx")
+    atms = spark.createDataFrame(atm_rows, schemas.ATM_SITES)
+    for limit in (10.0, 100.0):
+        band = alert_band_minutes(limit)
+        assert history_is_long(trx, band)
+        banded = impossible_travel(trx, atms, limit)
+        plan = banded._jdf.queryExecution().executedPlan().toString()
+        assert "_tb" in plan
+        everything = above_limit(scored_pairs(trx, atms, only_located=True), limit)
+        assert bag(banded.collect()) == bag(everything.collect())
