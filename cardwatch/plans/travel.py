@@ -20,6 +20,7 @@ from cardwatch.operators.pairs import above_limit, located, pair_row, score_pair
 from cardwatch.operators.sketches import speed_quantiles
 from cardwatch.operators.travel import (
     DEFAULT_LIMIT_KMH,
+    alert_band_minutes,
     adjacent_pairs,
     impossible_travel,
     minute_band_pairs,
@@ -208,10 +209,27 @@ def incremental_daily_alerts_report(
 
 
 def daily_increment(trx: DataFrame, atms: DataFrame, day: dt.date, limit_kmh: float) -> DataFrame:
-    """Alerts whose later arrival falls on ``day``, with an ``arrival_day`` column."""
+    """Alerts whose later arrival falls on ``day``, with an ``arrival_day`` column.
+
+    For a positive limit, history rows farther in time from every row of the day than the longest
+    possible alert gap cannot pair into an alert, so the history read is limited to that time
+    range; the filter reaches the Parquet scan.
+    """
     day_col = utc_date(F.col("arrival_time"))
     end = F.lit(day + dt.timedelta(days=1)).cast("date")
-    history = located(identified_rows(trx.where(day_col < end), atms))
+    known = trx.where(day_col < end)
+    band = alert_band_minutes(limit_kmh)
+    if band is not None:
+        span = known.where(day_col == F.lit(day).cast("date")).agg(
+            F.min("trx_time").alias("lo"), F.max("trx_time").alias("hi")
+        ).first()
+        if span["lo"] is None:
+            known = known.where(F.lit(False))
+        else:
+            gap = dt.timedelta(minutes=band)
+            lo, hi = span["lo"] - gap, span["hi"] + gap
+            known = known.where((F.col("trx_time") >= F.lit(lo)) & (F.col("trx_time") <= F.lit(hi)))
+    history = located(identified_rows(known, atms))
     rows = history.withColumn("_new", utc_date(F.col("arrival_time")) == F.lit(day).cast("date"))
     side = rows.select("card_id", "_new", F.struct(pair_row(rows).alias("r"), F.col("row_id").alias("i")).alias("_o"))
     new, old = side.where("_new"), side.where(~F.col("_new"))
