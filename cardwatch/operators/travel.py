@@ -28,12 +28,16 @@ def alert_band_minutes(limit_kmh: float) -> int | None:
     return int(math.ceil(60.0 * MAX_DISTANCE_KM * (1 + 1e-6) / limit_kmh)) + 1
 
 
+# Banding repeats one join side three times; it pays off once a history spans many bands.
+LONG_HISTORY_BANDS = 10
+
+
 def history_is_long(trx: DataFrame, band_minutes: int) -> bool:
-    """True when the transaction times span more than three bands, so banding prunes pairs."""
+    """True when the transaction times span more than ``LONG_HISTORY_BANDS`` bands."""
     span = trx.agg(
         ((F.max(F.unix_micros("trx_time")) - F.min(F.unix_micros("trx_time"))) / F.lit(60_000_000)).alias("m")
     ).first()["m"]
-    return span is not None and span > 3 * band_minutes
+    return span is not None and span > LONG_HISTORY_BANDS * band_minutes
 
 
 def scored_pairs(
