@@ -1,6 +1,6 @@
 """Word and character frequencies of free text.
 
-A line gives its words as the original job did: an empty line gives one empty word, a line of
+A line gives its words as a split at single spaces does: an empty line gives one empty word, a line of
 only spaces gives none, otherwise trailing spaces are stripped and the line is split at every
 single space, keeping leading and inner empty words. Case, tabs and punctuation stay part of the
 words. Counting is a grouped aggregation with map-side partial counts, so the shuffle carries at

@@ -6,8 +6,8 @@ Both layouts have no header and no quoting and are bound by position:
 * machines:     ``id;name;town;address;latitude;longitude`` (extra fields ignored)
 
 A line is split at every ``;`` and trailing empty fields are dropped. Text fields are kept verbatim
-(an empty field stays ``''``). A file holding any malformed line is rejected whole, as the original
-batch job fails on the first bad line; the quarantine views list every bad line with its reason.
+(an empty field stays ``''``). A file holding any malformed line is rejected whole, so no delivery is
+loaded in part; the quarantine views list every bad line with its reason.
 
 Inputs are line tables ``(file_name, line_no, value[, received_at])``; see ``read_text_lines`` for
 building one from raw files.

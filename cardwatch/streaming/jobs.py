@@ -375,7 +375,7 @@ def run_stream_alerts(
 ) -> DataFrame:
     """Sliding arrival-time windows (slide = 4 batches): every same-card pair in a window above the limit.
 
-    ``window_s`` must be a multiple of ``batch_s``, as for the original job.
+    ``window_s`` must be a multiple of ``batch_s``, as for the live socket job.
     """
     if window_s % batch_s:
         raise ValueError("the window must be a multiple of the batch interval")
@@ -520,7 +520,7 @@ def run_live_socket_alerts(
     spark: SparkSession, host: str, port: int, atms: DataFrame, checkpoint: str,
     limit_kmh: float = DEFAULT_LIMIT_KMH, batch_s: int = W.BATCH_SECONDS, window_s: int = W.WINDOW_SECONDS,
 ) -> StreamingQuery:
-    """The original deployment: lines from a live socket, stamped on receipt, alerts per sliding
+    """The deployed form: lines from a live socket, stamped on receipt, alerts per sliding
     window printed to the console every batch interval. Returns the running query."""
     ensure_utc(spark)
     typed = S.typed_line_stream(S.socket_lines(spark, host, port)).where(F.col("reason").isNull())

@@ -39,7 +39,7 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Transaction lines from a live TCP socket, stamped on arrival, as the original job receives them.
+    """Transaction lines from a live TCP socket, stamped on arrival, as the deployed job receives them.
 
     The socket source is not replayable, so a restarted query cannot recover lines it lost; use a
     file or message-queue source where exactly-once output matters.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.joins import broadcast_if_small
 from cardwatch.operators.pairs import ORDER_FIELDS
 
-# Defaults of the original streaming job: 2 s micro-batches, 300 s windows sliding by 4 batches.
+# Defaults of the socket job: 2 s micro-batches, 300 s windows sliding by 4 batches.
 BATCH_SECONDS = 2
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 4 * BATCH_SECONDS
