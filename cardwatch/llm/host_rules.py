@@ -26,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_100_WORDS = 30
 HOST_LIMIT = 0.5
+# The prior counts as many documents at least, however much the hosts differ.
+MIN_PRIOR_DOCS = 10.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -55,7 +57,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """Parameters of the beta distribution whose mean and variance match the hosts' failure rates.
 
     The variance that small samples add by chance is taken off first. Hosts that hardly differ get
-    a strong prior, of at most a million documents' weight.
+    a strong prior, which counts as a million documents at most.
     """
     rate = F.col("failed") / F.col("docs")
     row = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("docs")).alias("per_doc")).first()
@@ -63,7 +65,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
         return 1.0, 1.0
     mean = min(max(row["mean"], 1e-6), 1 - 1e-6)
     chance = mean * (1 - mean) * row["per_doc"]
-    weight = min(max(mean * (1 - mean) / max(row["var"] - chance, 1e-9) - 1, 1.0), 1e6)
+    weight = min(max(mean * (1 - mean) / max(row["var"] - chance, 1e-9) - 1, MIN_PRIOR_DOCS), 1e6)
     return mean * weight, (1 - mean) * weight
 
 

@@ -124,7 +124,7 @@ def fit_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         .select("statistics", "quality", F.xxhash64("doc_id").alias("h"), "doc_id")
         .orderBy("h", "doc_id").limit(sample_rows).select("statistics", "quality").collect()
     )
-    x = np.array([r["statistics"] for r in rows], dtype=float).reshape(len(rows), -1)
+    x = np.array([r["statistics"] for r in rows], dtype=float).reshape(len(rows), len(document_statistics("")))
     return fit_trees(x, np.array([r["quality"] for r in rows], dtype=float))
 
 
