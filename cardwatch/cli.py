@@ -4,8 +4,8 @@
     python -m cardwatch.cli travel-files --atms ATM_TXT --transactions TRX_TXT --out DIR [--limit 10]
     python -m cardwatch.cli words --text TEXT_FILES [--threshold 2] --out DIR
     python -m cardwatch.cli stream --transactions TRX_FOLDER --atms ATMS.parquet --out DIR \
-        [--batch 2] [--window 300] [--limit 10] [--drain]
-    python -m cardwatch.cli socket --host HOST --port PORT --atms ATMS.parquet --checkpoint DIR
+        [--batch 2] [--window 300] [--limit 10] [--once]
+    python -m cardwatch.cli socket --host HOST --port PORT --atms ATMS.parquet --out DIR
 
 Submit with ``spark-submit`` on a cluster; the session's own settings (master, memory, shared
 checkpoint folder) are used as given.
@@ -51,13 +51,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--batch", type=int, default=2)
     p.add_argument("--window", type=int, default=300)
     p.add_argument("--limit", type=float, default=DEFAULT_LIMIT_KMH)
-    p.add_argument("--drain", action="store_true", help="finish the open windows: the input has ended")
+    p.add_argument("--once", action="store_true", help="handle the files that are there and stop, instead of waiting for more")
 
     p = sub.add_parser("socket", help="the live socket job, printing alerts per window")
     p.add_argument("--host", required=True)
     p.add_argument("--port", type=int, required=True)
     p.add_argument("--atms", required=True)
-    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--out", required=True)
     p.add_argument("--batch", type=int, default=2)
     p.add_argument("--window", type=int, default=300)
     p.add_argument("--limit", type=float, default=DEFAULT_LIMIT_KMH)
@@ -68,18 +68,20 @@ def main(argv: list[str] | None = None) -> None:
         travel.run_impossible_travel(spark, args.atms, args.transactions, args.out, args.limit)
     elif args.cmd == "travel-files":
         rejected = files.run_impossible_travel_from_files(spark, args.atms, args.transactions, args.out, args.limit)
-        rejected.show(truncate=False)
+        rejected.write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}_rejected_files")
     elif args.cmd == "words":
         chars, counts = text.run_frequent_word_chars(spark, args.text, args.threshold)
         counts.write.mode("errorifexists").parquet(f"{args.out}/word_counts")
         chars.write.mode("errorifexists").parquet(f"{args.out}/char_counts")
     elif args.cmd == "stream":
         atms = spark.read.schema(schemas.ATM_SITES).parquet(args.atms)
-        jobs.run_stream_alerts(spark, args.transactions, atms, args.out, args.limit, args.batch, args.window, drain=args.drain)
+        run = jobs.run_stream_alerts(spark, args.transactions, atms, args.out, args.limit, args.batch, args.window, keep_running=not args.once)
+        if not args.once:
+            run.awaitTermination()
     elif args.cmd == "socket":
         atms = spark.read.schema(schemas.ATM_SITES).parquet(args.atms)
         query = jobs.run_live_socket_alerts(
-            spark, args.host, args.port, atms, args.checkpoint, args.limit, args.batch, args.window
+            spark, args.host, args.port, atms, args.out, args.limit, args.batch, args.window
         )
         query.awaitTermination()
 

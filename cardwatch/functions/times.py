@@ -12,6 +12,9 @@ _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
+# The years 1 to 9999 in seconds since 1970.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def minutes_between(a: Column, b: Column) -> Column:
     """Absolute elapsed whole minutes between two timestamps, truncated."""
@@ -42,10 +45,10 @@ def format_minute(ts: Column) -> Column:
     )
 
 
-_STRICT_TIME = r"^([0-9]{1,2}):([0-9]{1,2})$"
-_STRICT_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-_LENIENT_TIME = r"^([0-9]+):([0-9]+)$"
-_LENIENT_DATE = r"^([0-9]+)/([0-9]+)/([0-9]+)$"
+_STRICT_TIME = r"^([0-9]{1,2}):([0-9]{1,2})\z"
+_STRICT_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+_LENIENT_TIME = r"^([0-9]+):([0-9]+)\z"
+_LENIENT_DATE = r"^([0-9]+)/([0-9]+)/([0-9]+)\z"
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
@@ -76,19 +79,20 @@ def lenient_timestamp(time_text: Column, date_text: Column) -> Column:
 
     The value is midnight of 1 January of the year, plus (month - 1) months, plus (day - 1) days,
     plus the hours and minutes, so ``2024/02/30`` is 1 March and ``24:61`` is 01:01 the next day.
-    Each part must be digits; anything else gives NULL.
+    Each part must be digits; anything else gives NULL, and so does a time outside the years 1 to 9999.
     """
     ok = F.regexp_like(time_text, F.lit(_LENIENT_TIME)) & F.regexp_like(date_text, F.lit(_LENIENT_DATE))
-    year = _part(date_text, _LENIENT_DATE, 1)
-    month = _part(date_text, _LENIENT_DATE, 2)
-    day = _part(date_text, _LENIENT_DATE, 3)
-    hour = F.regexp_extract(time_text, _LENIENT_TIME, 1).try_cast("long")
-    minute = F.regexp_extract(time_text, _LENIENT_TIME, 2).try_cast("long")
-    date = F.date_add(F.add_months(F.try_make_timestamp(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).cast("date"), month - 1), day - 1)
-    epoch_day = F.unix_date(date).cast("long")
-    micros = (
-        epoch_day * F.lit(86_400_000_000)
-        + hour * F.lit(3_600_000_000)
-        + minute * F.lit(_MICROS_PER_MINUTE)
+
+    def part(text: Column, pattern: str, idx: int) -> Column:
+        return _part(text, pattern, idx).cast("long")
+
+    months = part(date_text, _LENIENT_DATE, 1) * 12 + part(date_text, _LENIENT_DATE, 2) - 1
+    year = F.floor(months / 12)
+    first = F.try_make_timestamp(
+        F.when(year.between(0, 9999), year).cast("int"), (F.pmod(months, F.lit(12)) + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+    minutes = (
+        (part(date_text, _LENIENT_DATE, 3) - 1) * 1440 + part(time_text, _LENIENT_TIME, 1) * 60 + part(time_text, _LENIENT_TIME, 2)
     )
-    return F.when(ok, F.timestamp_micros(micros))
+    seconds = F.unix_seconds(first) + minutes * 60
+    return F.when(ok & seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))

@@ -70,7 +70,7 @@ def card_pairs(
 
     With ``band_minutes`` only pairs whose times lie in the same or neighbouring buckets of that
     width are formed (a superset of the pairs at most ``band_minutes`` apart): each left row is keyed
-    by its bucket and each right row is repeated for its bucket and the two neighbours.
+    by its bucket and each right row, never the earlier one, for its bucket and the one before.
     """
     side = rows.select(
         F.col(key).alias("_k"),
@@ -100,7 +100,7 @@ def card_pairs(
         right = blocked.withColumnsRenamed({"_j": "_bx", "_blk": "_by"})
         band_keys += ["_bx", "_by"]
     if band_minutes:
-        right = right.withColumn("_tb", F.explode(F.array(F.col("_tb") - 1, F.col("_tb"), F.col("_tb") + 1)))
+        right = right.withColumn("_tb", F.explode(F.array(F.col("_tb") - 1, F.col("_tb"))))
     left, right = left.alias("l"), right.alias("r")
     cond = (F.col("l._k") == F.col("r._k")) & (F.col("l._o") < F.col("r._o"))
     for k in band_keys:

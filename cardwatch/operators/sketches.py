@@ -1,8 +1,6 @@
 """Bounded-memory estimates: heavy-hitter words, distinct counts and speed quantiles.
 
-* Heavy hitters use mergeable Misra-Gries summaries: every task reduces its words to at most
-  ``k`` counters plus the total it subtracted, and one grouped aggregation merges the summaries.
-  With ``k`` counters the merged counts are exact to within ``N / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 * Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``), which are exact in
   their list and set modes for small cardinalities and have relative standard error
   ``1.04 / sqrt(2**lg_k)`` beyond.
@@ -12,55 +10,14 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-task summary code is shipped by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SPEED_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
-_SUMMARY_SCHEMA = "word string, est long, slack long, words long"
-
-
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep the positive counters."""
-    if len(counts) <= k:
-        return counts, 0
-    delta = int(counts.nlargest(k + 1).iloc[-1])
-    reduced = counts - delta
-    return reduced[reduced > 0], delta
-
-
-def _summaries(k: int):
-    cap = 4 * k
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        slack = 0
-        words = 0
-        for batch in batches:
-            words += len(batch)
-            counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > cap:
-                counts, delta = _reduce(counts, k)
-                slack += delta
-        counts, delta = _reduce(counts, k)
-        slack += delta
-        out = pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64")})
-        out["slack"] = 0
-        out["words"] = 0
-        # One marker row per task carries its word total and the mass its counters may miss.
-        marker = pd.DataFrame({"word": [None], "est": [0], "slack": [slack], "words": [words]})
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return summarize
-
 
 def heavy_hitter_words(words: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words with count at least ``support * N``, with upper-bound estimates.
@@ -68,16 +25,10 @@ def heavy_hitter_words(words: DataFrame, support: float = 0.001, error: float =
     Every word with ``c >= support * N`` is returned, none with ``c < (support - error) * N``, and
     ``c <= est_count <= c + error * N``. ``words`` must have a ``word`` column.
     """
-    k = int(1.0 / error) + 1
-    summaries = words.select("word").mapInPandas(_summaries(k), _SUMMARY_SCHEMA)
-    totals = summaries.where(F.col("word").isNull())
-    n_words = totals.agg(F.sum("words")).scalar()
-    slack = totals.agg(F.sum("slack")).scalar()
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("est").alias("lower"))
-    upper = F.col("lower") + slack
-    return merged.select("word", upper.cast("long").alias("est_count")).where(
-        F.col("est_count") >= F.lit(float(support)) * n_words
-    )
+    tracked = math.ceil(3.5 / error)  # a sketch that tracks m items errs by at most 3.5 / m of all
+    top = words.agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = top.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.lit(float(support)) * F.col("n"))
+    return found.select(F.col("t.item").alias("word"), F.col("t.count").alias("est_count"))
 
 
 def distinct_estimate(col: str, lg_k: int = 16):

@@ -28,18 +28,6 @@ def alert_band_minutes(limit_kmh: float) -> int | None:
     return int(math.ceil(60.0 * MAX_DISTANCE_KM * (1 + 1e-6) / limit_kmh)) + 1
 
 
-# Banding repeats one join side three times; it pays off once a history spans many bands.
-LONG_HISTORY_BANDS = 10
-
-
-def history_is_long(trx: DataFrame, band_minutes: int) -> bool:
-    """True when the transaction times span more than ``LONG_HISTORY_BANDS`` bands."""
-    span = trx.agg(
-        ((F.max(F.unix_micros("trx_time")) - F.min(F.unix_micros("trx_time"))) / F.lit(60_000_000)).alias("m")
-    ).first()["m"]
-    return span is not None and span > LONG_HISTORY_BANDS * band_minutes
-
-
 def scored_pairs(
     trx: DataFrame,
     atms: DataFrame,
@@ -69,13 +57,10 @@ def impossible_travel(
 ) -> DataFrame:
     """Pairs of one card's transactions whose implied speed is strictly above ``limit_kmh``.
 
-    For a positive limit, when the history spans much more than the longest gap an alert can have,
-    pairs are only formed within neighbouring time bands of that gap; the result is the same.
+    For a positive limit pairs are only formed within neighbouring time bands of the longest gap that
+    an alert can have; the result is the same.
     """
-    band = alert_band_minutes(limit_kmh)
-    if band is not None and not history_is_long(trx, band):
-        band = None
-    scored = scored_pairs(trx, atms, only_located=True, block_rows=block_rows, band_minutes=band)
+    scored = scored_pairs(trx, atms, only_located=True, block_rows=block_rows, band_minutes=alert_band_minutes(limit_kmh))
     return above_limit(scored, limit_kmh)
 
 
@@ -83,7 +68,7 @@ def minute_band_pairs(trx: DataFrame, atms: DataFrame, same_place: bool) -> Data
     """Pairs of one card less than a minute apart (0 whole minutes), scored.
 
     A band join instead of all pairs: each row is keyed by (card, minute bucket) and its partner
-    side is replicated to the neighbouring buckets, so the work is linear in the rows plus the
+    later side is repeated for the bucket before its own, so the work is linear in the rows plus the
     output, and a busy card is spread over its minutes. With ``same_place`` the two rows must also
     share exact coordinates (zero distance); otherwise rows without coordinates are dropped.
     """
@@ -96,7 +81,7 @@ def minute_band_pairs(trx: DataFrame, atms: DataFrame, same_place: bool) -> Data
         bucket.alias("_m"),
         F.struct(pair_row(rows).alias("r"), F.col("row_id").alias("i")).alias("_o"),
     )
-    right = side.withColumn("_m", F.explode(F.array(F.col("_m") - 1, F.col("_m"), F.col("_m") + 1)))
+    right = side.withColumn("_m", F.explode(F.array(F.col("_m") - 1, F.col("_m"))))
     l, r = side.alias("l"), right.alias("r")
     keys = ["card_id", "_m"] + (["latitude", "longitude"] if same_place else [])
     cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]

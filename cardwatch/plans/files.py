@@ -86,7 +86,7 @@ def run_load(
         write_table(L.load_transactions(lines, lenient), f"{out_dir}/transactions")
         checked = L.transaction_line_checks(lines, lenient)
         write_table(L.rejected_files(checked), f"{out_dir}/rejected_transaction_files")
-        write_table(L.validate_transaction_lines(lines), f"{out_dir}/quarantine_transaction_lines")
+        write_table(L.validate_transaction_lines(lines, lenient), f"{out_dir}/quarantine_transaction_lines")
         out["transactions"] = spark.read.parquet(f"{out_dir}/transactions")
         out["rejected_transaction_files"] = spark.read.parquet(f"{out_dir}/rejected_transaction_files")
     if atm_path:

@@ -215,12 +215,12 @@ def daily_increment(trx: DataFrame, atms: DataFrame, day: dt.date, limit_kmh: fl
     possible alert gap cannot pair into an alert, so the history read is limited to that time
     range; the filter reaches the Parquet scan.
     """
-    day_col = utc_date(F.col("arrival_time"))
-    end = F.lit(day + dt.timedelta(days=1)).cast("date")
-    known = trx.where(day_col < end)
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    arrived = F.col("arrival_time")  # compared as it is stored, so that the scan can skip other days
+    known = trx.where(arrived < F.lit(start + dt.timedelta(days=1)))
     band = alert_band_minutes(limit_kmh)
     if band is not None:
-        span = known.where(day_col == F.lit(day).cast("date")).agg(
+        span = known.where(arrived >= F.lit(start)).agg(
             F.min("trx_time").alias("lo"), F.max("trx_time").alias("hi")
         ).first()
         if span["lo"] is None:
@@ -230,7 +230,7 @@ def daily_increment(trx: DataFrame, atms: DataFrame, day: dt.date, limit_kmh: fl
             lo, hi = span["lo"] - gap, span["hi"] + gap
             known = known.where((F.col("trx_time") >= F.lit(lo)) & (F.col("trx_time") <= F.lit(hi)))
     history = located(identified_rows(known, atms))
-    rows = history.withColumn("_new", utc_date(F.col("arrival_time")) == F.lit(day).cast("date"))
+    rows = history.withColumn("_new", arrived >= F.lit(start))
     side = rows.select("card_id", "_new", F.struct(pair_row(rows).alias("r"), F.col("row_id").alias("i")).alias("_o"))
     new, old = side.where("_new"), side.where(~F.col("_new"))
 
@@ -251,12 +251,12 @@ def run_incremental_daily_alerts(
 ) -> DataFrame:
     """Add ``day``'s alerts to an alerts table partitioned by arrival day.
 
-    Re-running a day replaces that day's partition (dynamic partition overwrite) and never
-    duplicates it; other days are untouched.
+    Re-running a day replaces that day's folder, also by an empty one; other days are untouched.
     """
     trx, atms = _inputs(spark, data_dir)
-    write_table(daily_increment(trx, atms, day, limit_kmh), table_path, mode="overwrite", partition_by=("arrival_day",))
-    return spark.read.parquet(table_path).where(F.col("arrival_day") == F.lit(day).cast("date"))
+    folder = f"{table_path}/arrival_day={day.isoformat()}"
+    write_table(daily_increment(trx, atms, day, limit_kmh).drop("arrival_day"), folder, mode="overwrite")
+    return spark.read.parquet(folder).withColumn("arrival_day", F.lit(day).cast("date"))
 
 
 def alert_budget_limit_report(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFrame:

@@ -16,7 +16,7 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a fresh private folder is created and
+    When the session names none (allowed in a local run only), a fresh private folder is created and
     registered as the checkpoint folder, so later calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext._jsc.sc().getCheckpointDir()
     if existing.isDefined():
         return existing.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cardwatch-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")

@@ -26,7 +26,7 @@ ATM_MIN_FIELDS = 6
 
 def split_fields(value: Column) -> Column:
     """Fields of a line: split at every ';' with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(value, ";+$", ""), ";", -1)
+    return F.split(F.regexp_replace(value, r";+\z", ""), ";", -1)
 
 
 def _field(fields: Column, pos: int) -> Column:
@@ -123,9 +123,9 @@ def load_atms(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_transaction_lines(lines: DataFrame) -> DataFrame:
+def validate_transaction_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Quarantine view: every malformed transaction line with the first reason it fails."""
-    checked = transaction_line_checks(lines)
+    checked = transaction_line_checks(lines, lenient)
     return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
 
 

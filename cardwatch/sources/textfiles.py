@@ -14,10 +14,12 @@ from cardwatch.operators.joins import broadcast_if_small
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``, kept exactly as stored, with its 1-based number."""
+    """Every line of the text files under ``path``, kept exactly as stored, with its 1-based number.
+
+    ``file_name`` is the whole path, as files in different folders may share a name.
+    """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         "value",
         F.monotonically_increasing_id().alias("_pos"),
@@ -30,4 +32,4 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = broadcast_if_small(blocks.select("file_path", "block_start", "_before", "_first_pos"))
     numbered = raw.join(blocks, ["file_path", "block_start"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first_pos")) + 1
-    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "value")
+    return numbered.select(F.col("file_path").alias("file_name"), line_no.cast("long").alias("line_no"), "value")

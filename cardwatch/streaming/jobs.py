@@ -1,28 +1,27 @@
 """Streaming jobs over the transaction stream.
 
-Every job is checkpointed and writes through an exactly-once path: the Parquet file sink (whose
-commit log ignores files of uncommitted batches), or ``foreachBatch`` writers that overwrite a
-folder named after the batch id, so a batch replayed after a failure replaces its own output.
-
-Windowed jobs run in append mode: a window is written once, when the watermark (latest time seen
-minus the lateness allowance) passes its end. A bounded input leaves its last windows open;
-``drain=True`` finishes them with the same window code run as a batch over the rows they can
-hold, and keeps them in a separate ``tail`` folder. Drain only at the true end of an input: a
-later restart on more data would write those windows again.
+Every micro-batch is first stored under the output folder, by batch and period of its times. Then the
+windows that its rows can change are built again from the stored rows, and what earlier batches have
+not reported yet is written to a folder named after the batch id. So
+
+- an alert is reported by the batch that brings the second of its two transactions,
+- rows count in whatever order they arrive, however late, and
+- a batch that is replayed after a failure replaces its own rows and output, and a restart without
+  new input writes nothing.
+
+A batch reads the stored rows of its own periods and their neighbours only.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch import schemas
-from cardwatch.functions import seconds_between
 from cardwatch.functions.render import alert_text
 from cardwatch.operators.pairs import above_limit, score_pairs
 from cardwatch.schemas import PAIR_COLUMNS
@@ -36,60 +35,79 @@ DEFAULT_LIMIT_KMH = 10.0
 MAX_LAG_SECONDS = 3600
 
 
+# Stored rows are divided by time into periods of this length, the least that a batch reads again.
+PERIOD_SECONDS = 6 * 3600
+
+Build = Callable[[DataFrame], DataFrame]
+
+
 @dataclass
 class WindowSpec:
-    """Which time a window is taken on, its size and slide, and how long it waits for late rows."""
+    """Which time a window is taken on, its size and slide."""
 
     time_col: str = "arrival_time"
     size_s: int = W.WINDOW_SECONDS
     slide_s: int = W.SLIDE_SECONDS
-    lateness: str = W.LATENESS
-
-
-_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep window state in RocksDB (off-heap, spilling to local disk, checkpointed incrementally)
-    unless the session already chose a state store. Open windows hold every card's rows until they
-    close, which the default store would keep on the JVM heap."""
-    current = spark.conf.get(_STATE_STORE_KEY, _DEFAULT_STATE_STORE)
-    if current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
+def _start(df: DataFrame, checkpoint: str, foreach_batch, interval_s: int | None = None) -> StreamingQuery:
+    """Starts a query: one pass over what is there or, with ``interval_s``, a run until it is stopped."""
+    trigger = {"processingTime": f"{interval_s} seconds"} if interval_s else {"availableNow": True}
+    query = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch).trigger(**trigger).start()
+    if not interval_s:
+        query.awaitTermination()
+    return query
 
 
-def _run(df: DataFrame, checkpoint: str, path: str | None = None, foreach_batch=None) -> StreamingQuery:
-    """Process everything available now, then stop; returns the finished query."""
-    use_rocksdb_state(df.sparkSession)
+def run_to_table(df: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+    """Append a stream to a Parquet table at ``path`` (exactly-once file sink) until input runs out."""
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
-    else:
-        writer = writer.format("parquet").option("path", path)
-    query = writer.start()
+    query = writer.format("parquet").option("path", path).start()
     query.awaitTermination()
     return query
 
 
-def run_to_table(df: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
-    """Append a stream to a Parquet table at ``path`` (exactly-once file sink) until input runs out."""
-    return _run(df, checkpoint, path=path)
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / F.lit(PERIOD_SECONDS))
+
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path`` with the number of the batch that wrote them; none if nothing is there."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
-def applied_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The watermark the query's last batch applied: every window ending at or before it is written."""
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ")
 
+def windowed_writer(atms: DataFrame, out_dir: str, build: Build, spec: WindowSpec, group: Callable[..., DataFrame], then=None):
+    """The ``foreachBatch`` function of a windowed job.
+
+    ``group`` gathers enriched rows per (window, card) and ``build`` turns the groups into output
+    rows, which begin with ``window_start``. ``then`` is called with each batch's new output.
+    """
+    reach = -(-spec.size_s // PERIOD_SECONDS)  # periods that a window can span beyond its first
 
-def _by_batch(out_dir: str, build: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        spark = batch.sparkSession
+        stored = f"{out_dir}/rows"
+        batch.withColumn("period", _period(F.col(spec.time_col))).write.mode("overwrite").partitionBy("period").parquet(f"{stored}/batch={batch_id}")
+        schema = T.StructType([*batch.schema.fields, T.StructField("period", T.LongType())])
+        rows = _batches(spark, stored, schema).where(F.col("batch") <= batch_id)
+        new = [r["period"] for r in rows.where(F.col("batch") == batch_id).select("period").distinct().collect()]
+        starts = sorted({p - k for p in new if p is not None for k in range(reach + 1)})
+        needed = sorted({p + k for p in starts for k in range(reach + 1)})
+        near = rows.where(F.col("period").isin(needed)).drop("batch", "period")
+        built = build(group(W.enrich_stream(near, atms), spec.time_col, spec.size_s, spec.slide_s))
+        built = built.where(_period(F.col("window_start")).isin(starts))
+        earlier = _batches(spark, f"{out_dir}/stream", built.schema).where(F.col("batch") < batch_id).drop("batch")
+        if starts:
+            first, end = (F.timestamp_seconds(F.lit(p * PERIOD_SECONDS)) for p in (starts[0], starts[-1] + 1))
+            earlier = earlier.where((F.col("window_start") >= first) & (F.col("window_start") < end))
+        target = f"{out_dir}/stream/batch={batch_id}"
+        built.exceptAll(earlier.where(_period(F.col("window_start")).isin(starts))).write.mode("overwrite").parquet(target)
+        if then:
+            then(spark.read.schema(built.schema).parquet(target))
 
     return write
 
@@ -99,61 +117,37 @@ def run_windowed(
     source_path: str,
     atms: DataFrame,
     out_dir: str,
-    build: Callable[[DataFrame], DataFrame],
+    build: Build,
     spec: WindowSpec = WindowSpec(),
     group: Callable[..., DataFrame] = W.window_cards,
     row_filter=None,
-    per_batch: bool = False,
-    drain: bool = True,
+    keys: tuple[str, ...] = (),
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+    interval_s: int | None = None,
+    then=None,
+) -> DataFrame | StreamingQuery:
     """Run a windowed job on the transaction stream at ``source_path`` and return its output.
 
-    ``group`` gathers the enriched rows per (window, card); ``build`` turns closed groups into output
-    rows. With ``per_batch`` the output is built in
-    ``foreachBatch`` (all groups of a window close in the same batch, so per-window rollups are
-    complete there). Output goes to ``out_dir/stream`` and, when drained, ``out_dir/tail``.
+    Output rows are final unless ``keys`` names columns that identify a row: then later batches can
+    correct it, and its last version counts. With ``interval_s`` the job keeps running and the query
+    is returned; ``read_windowed`` gives its output so far.
     """
     ensure_utc(spark)
-    checkpoint = checkpoint or f"{out_dir}/_checkpoint"
     stream = S.transaction_stream(spark, source_path, max_files_per_trigger)
     if row_filter is not None:
         stream = stream.where(row_filter)
-    groups = group(W.enrich_stream(stream, atms), spec.time_col, spec.size_s, spec.slide_s, spec.lateness)
-    if per_batch:
-        query = _run(groups, checkpoint, foreach_batch=_by_batch(f"{out_dir}/stream", build))
-    else:
-        query = _run(build(groups), checkpoint, path=f"{out_dir}/stream")
-    if drain:
-        watermark = applied_watermark(query)
-        rows = spark.read.schema(schemas.CARD_TRX).parquet(source_path)
-        if row_filter is not None:
-            rows = rows.where(row_filter)
-        if watermark is not None:
-            start = F.lit(watermark - dt.timedelta(seconds=spec.size_s)).cast("timestamp")
-            rows = rows.where(F.col(spec.time_col) >= start)
-        groups = group(W.enrich_stream(rows, atms), spec.time_col, spec.size_s, spec.slide_s, None)
-        if watermark is not None:
-            groups = groups.where(F.col("window.end") > F.lit(watermark).cast("timestamp"))
-        build(groups).write.mode("overwrite").parquet(f"{out_dir}/tail")
-    return read_windowed(spark, out_dir)
-
-
-def read_windowed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stream output of a windowed job together with its drained tail, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for sub in ("stream", "tail"):
-        p = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{sub}")
-        if p.getFileSystem(conf).exists(p):
-            df = spark.read.parquet(f"{out_dir}/{sub}")
-            parts.append(df.drop("batch") if "batch" in df.columns else df)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    query = _start(stream, checkpoint or f"{out_dir}/_checkpoint", windowed_writer(atms, out_dir, build, spec, group, then), interval_s)
+    return query if interval_s else read_windowed(spark, out_dir, keys)
+
+
+def read_windowed(spark: SparkSession, out_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """What a windowed job has reported, each row in its last version."""
+    out = spark.read.parquet(f"{out_dir}/stream")
+    if not keys:
+        return out.drop("batch")
+    values = [c for c in out.columns if c not in (*keys, "batch")]
+    return out.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_last")).select(*keys, "_last.*")
 
 
 # ---------------------------------------------------------------- output builders
@@ -196,7 +190,7 @@ def _bounds(size_s: int, slide_s: int) -> list[Column]:
     return [F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end")]
 
 
-def card_groups_of(size_s: int, slide_s: int) -> Callable[[DataFrame], DataFrame]:
+def card_groups_of(size_s: int, slide_s: int) -> Build:
     """Builder: per sliding window and card with at least two enriched rows, rows and pairs."""
 
     def build(groups: DataFrame) -> DataFrame:
@@ -211,8 +205,8 @@ def card_groups_of(size_s: int, slide_s: int) -> Callable[[DataFrame], DataFrame
     return build
 
 
-def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Callable[[DataFrame], DataFrame]:
-    """Builder (run per batch): per sliding window, transaction rows, cards, pairs and alerts."""
+def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Build:
+    """Builder: per sliding window, transaction rows, cards, pairs and alerts."""
 
     def build(groups: DataFrame) -> DataFrame:
         counted = _per_window(groups, size_s, slide_s).select(
@@ -256,15 +250,15 @@ def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Callable[[D
     return build
 
 
-def count_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int, lateness: str | None) -> DataFrame:
+def count_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int) -> DataFrame:
     """Grouping for the per-window counts: row lists carrying arrival time and the first-record flag."""
-    return W.window_cards(enriched, time_col, size_s, slide_s, lateness, carry=("arrival_time", "_first"))
+    return W.window_cards(enriched, time_col, size_s, slide_s, carry=("arrival_time", "_first"))
 
 
 INTERVAL_SECONDS = 300
 
 
-def interval_pairs_of(limit_kmh: float, interval_s: int = INTERVAL_SECONDS) -> Callable[[DataFrame], DataFrame]:
+def interval_pairs_of(limit_kmh: float, interval_s: int = INTERVAL_SECONDS) -> Build:
     """Builder for ``2 * interval`` windows sliding by ``interval``: pairs arriving less than
     ``interval`` apart, each reported only by the window starting at the bucket of its earlier
     arrival, so every such pair is found exactly once."""
@@ -279,20 +273,20 @@ def interval_pairs_of(limit_kmh: float, interval_s: int = INTERVAL_SECONDS) -> C
             & (F.col("window.start") == bucket_start)
         )
         scored = score_pairs(near, keep=("window",))
-        return above_limit(scored, limit_kmh).select(F.col("window.end").alias("window_end"), *PAIR_COLUMNS)
+        return above_limit(scored, limit_kmh).select(F.col("window.start").alias("window_start"), *PAIR_COLUMNS)
 
     return build
 
 
-def interval_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int, lateness: str | None) -> DataFrame:
+def interval_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int) -> DataFrame:
     """Grouping for ``interval_pairs_of``: row lists carrying each row's arrival time."""
-    return W.window_cards(enriched, time_col, size_s, slide_s, lateness, carry=("arrival_time",))
+    return W.window_cards(enriched, time_col, size_s, slide_s, carry=("arrival_time",))
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def sliding_alerts_of(limit_kmh: float, size_s: int, slide_s: int, time_col: str) -> Callable[[DataFrame], DataFrame]:
+def sliding_alerts_of(limit_kmh: float, size_s: int, slide_s: int, time_col: str) -> Build:
     """Builder for groups over ``2 * size`` windows sliding by ``size``: per-window alerts of the
     ``size``/``slide`` sliding windows.
 
@@ -329,8 +323,8 @@ def pair_groups(time_col: str) -> Callable[..., DataFrame]:
     """Grouping for pair-based builders: row lists carrying the window's time column."""
     carry = () if time_col == "trx_time" else (time_col,)
 
-    def group(enriched: DataFrame, tc: str, size_s: int, slide_s: int, lateness: str | None) -> DataFrame:
-        return W.window_cards(enriched, tc, size_s, slide_s, lateness, carry=carry)
+    def group(enriched: DataFrame, tc: str, size_s: int, slide_s: int) -> DataFrame:
+        return W.window_cards(enriched, tc, size_s, slide_s, carry=carry)
 
     return group
 
@@ -344,21 +338,13 @@ def run_sliding_alerts(
     time_col: str = "arrival_time",
     size_s: int = W.WINDOW_SECONDS,
     slide_s: int = W.SLIDE_SECONDS,
-    lateness: str = W.LATENESS,
-    row_filter=None,
-    drain: bool = True,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Per-window alerts of ``size_s``/``slide_s`` sliding windows on ``time_col``."""
+    **options,
+) -> DataFrame | StreamingQuery:
+    """Per-window alerts of ``size_s``/``slide_s`` sliding windows on ``time_col``; ``options`` go to ``run_windowed``."""
     if slide_s > size_s:
         raise ValueError("the slide must not exceed the window size")
-    spec = WindowSpec(time_col, 2 * size_s, size_s, lateness)
-    return run_windowed(
-        spark, source_path, atms, out_dir, sliding_alerts_of(limit_kmh, size_s, slide_s, time_col), spec,
-        group=pair_groups(time_col), row_filter=row_filter, drain=drain, checkpoint=checkpoint,
-        max_files_per_trigger=max_files_per_trigger,
-    )
+    build = sliding_alerts_of(limit_kmh, size_s, slide_s, time_col)
+    return run_windowed(spark, source_path, atms, out_dir, build, WindowSpec(time_col, 2 * size_s, size_s), group=pair_groups(time_col), **options)
 
 
 def run_stream_alerts(
@@ -369,19 +355,19 @@ def run_stream_alerts(
     limit_kmh: float = DEFAULT_LIMIT_KMH,
     batch_s: int = W.BATCH_SECONDS,
     window_s: int = W.WINDOW_SECONDS,
-    drain: bool = True,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+    keep_running: bool = False,
+    **options,
+) -> DataFrame | StreamingQuery:
     """Sliding arrival-time windows (slide = 4 batches): every same-card pair in a window above the limit.
 
-    ``window_s`` must be a multiple of ``batch_s``, as for the live socket job.
+    ``window_s`` must be a multiple of ``batch_s``, as for the live socket job. With ``keep_running``
+    the job looks for new files every ``batch_s`` seconds until it is stopped.
     """
     if window_s % batch_s:
         raise ValueError("the window must be a multiple of the batch interval")
     return run_sliding_alerts(
         spark, source_path, atms, out_dir, limit_kmh, "arrival_time", window_s, 4 * batch_s,
-        drain=drain, checkpoint=checkpoint, max_files_per_trigger=max_files_per_trigger,
+        interval_s=batch_s if keep_running else None, **options,
     )
 
 
@@ -395,7 +381,7 @@ def run_tumbling_alerts(
 
 def late_filter(max_lag_s: int = MAX_LAG_SECONDS):
     """Rows that arrived at most ``max_lag_s`` seconds after they happened."""
-    return seconds_between(F.col("arrival_time"), F.col("trx_time")) <= F.lit(max_lag_s)
+    return F.unix_micros("arrival_time") - F.unix_micros("trx_time") <= F.lit(max_lag_s * 1_000_000)
 
 
 def run_event_time_alerts(
@@ -404,17 +390,14 @@ def run_event_time_alerts(
 ) -> DataFrame:
     """Sliding windows on the transaction time, leaving out rows that arrived too late.
 
-    Rows arriving more than ``max_lag_s`` after their time are written to ``out_dir/late`` (their
-    count is the number left out). The watermark waits ``max_lag_s`` plus an hour, so no counted
-    row is ever behind it.
+    Rows arriving more than ``max_lag_s`` after their time are written to ``out_dir/late``;
+    ``late_rows`` returns them, and so their number.
     """
     ensure_utc(spark)
     keep = late_filter(max_lag_s)
     late = S.transaction_stream(spark, source_path).where(~keep)
-    _run(late, f"{out_dir}/_late_checkpoint", path=f"{out_dir}/late")
-    return run_sliding_alerts(
-        spark, source_path, atms, out_dir, limit_kmh, "trx_time", lateness=f"{max_lag_s + 3600} seconds", row_filter=keep
-    )
+    run_to_table(late, f"{out_dir}/_late_checkpoint", f"{out_dir}/late")
+    return run_sliding_alerts(spark, source_path, atms, out_dir, limit_kmh, "trx_time", row_filter=keep)
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -432,18 +415,18 @@ def run_window_card_groups(
     sliding window's counts are taken from the one closed group window that contains it.
     """
     spec = WindowSpec("arrival_time", 2 * size_s, size_s)
-    return run_windowed(spark, source_path, atms, out_dir, card_groups_of(size_s, slide_s), spec, group=count_groups)
+    return run_windowed(spark, source_path, atms, out_dir, card_groups_of(size_s, slide_s), spec, group=count_groups, keys=("window_start", "window_end", "card_id"))
 
 
 def run_window_alert_counts(
     spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH,
     size_s: int = W.WINDOW_SECONDS, slide_s: int = W.SLIDE_SECONDS,
 ) -> DataFrame:
-    """Per sliding arrival window: rows, cards, pairs and alerts (rolled up per batch)."""
+    """Per sliding arrival window: rows, cards, pairs and alerts."""
     spec = WindowSpec("arrival_time", 2 * size_s, size_s)
     return run_windowed(
         spark, source_path, atms, out_dir, window_counts_of(limit_kmh, size_s, slide_s), spec,
-        group=count_groups, per_batch=True,
+        group=count_groups, keys=("window_start", "window_end"),
     )
 
 
@@ -468,28 +451,34 @@ def first_alerts(window_alerts: DataFrame) -> DataFrame:
     )
 
 
-def run_alert_console(
-    spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str,
-    limit_kmh: float = DEFAULT_LIMIT_KMH, show_rows: int = 1000,
-) -> DataFrame:
-    """Print each closed window's alerts as text lines on the console, and keep them durably.
+def print_lines(lines: DataFrame) -> None:
+    """Prints every ``value`` where it lies, to the console of the executor that holds it."""
 
-    Each line is the window bounds followed by the alert in the batch job's text layout.
-    """
+    def write(rows) -> None:
+        for row in rows:
+            print(f"{row['value']}\n", end="", flush=True)  # in one piece, as tasks share the console
+
+    lines.foreachPartition(write)
 
-    sliding = sliding_alerts_of(limit_kmh, W.WINDOW_SECONDS, W.SLIDE_SECONDS, "arrival_time")
 
-    def per_batch(groups: DataFrame) -> DataFrame:
-        alerts = sliding(groups)
-        text = F.concat_ws(" ", F.col("window_start").cast("string"), F.col("window_end").cast("string"), alert_text())
-        out = alerts.select("window_end", text.alias("value"))
-        out.select("value").show(show_rows, truncate=False)
-        return out
+def alert_line_builder(limit_kmh: float, size_s: int, slide_s: int) -> Build:
+    """Builder: ``window_start`` and ``value``, the window bounds and the alert in the batch job's text layout."""
+    sliding = sliding_alerts_of(limit_kmh, size_s, slide_s, "arrival_time")
 
+    def build(groups: DataFrame) -> DataFrame:
+        bounds = [F.col(c).cast("string") for c in ("window_start", "window_end")]
+        return sliding(groups).select("window_start", F.concat_ws(" ", *bounds, alert_text()).alias("value"))
+
+    return build
+
+
+def run_alert_console(
+    spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH, **options
+) -> DataFrame | StreamingQuery:
+    """Print all alerts of each batch as text lines, and keep them durably."""
+    build = alert_line_builder(limit_kmh, W.WINDOW_SECONDS, W.SLIDE_SECONDS)
     spec = WindowSpec("arrival_time", 2 * W.WINDOW_SECONDS, W.WINDOW_SECONDS)
-    return run_windowed(
-        spark, source_path, atms, out_dir, per_batch, spec, group=pair_groups("arrival_time"), per_batch=True
-    )
+    return run_windowed(spark, source_path, atms, out_dir, build, spec, group=pair_groups("arrival_time"), then=print_lines, **options)
 
 
 def run_transaction_lines(
@@ -509,7 +498,7 @@ def run_transaction_lines(
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         batch.unpersist()
 
-    _run(typed, checkpoint or f"{out_dir}/_checkpoint", foreach_batch=write)
+    _start(typed, checkpoint or f"{out_dir}/_checkpoint", write)
     return spark.read.schema(_TYPED_LINE_SCHEMA).parquet(f"{out_dir}/transactions").drop("batch")
 
 
@@ -517,26 +506,32 @@ _TYPED_LINE_SCHEMA = "file_name string, line_no bigint, trx_id string, atm_id st
 
 
 def run_live_socket_alerts(
-    spark: SparkSession, host: str, port: int, atms: DataFrame, checkpoint: str,
+    spark: SparkSession, host: str, port: int, atms: DataFrame, out_dir: str,
     limit_kmh: float = DEFAULT_LIMIT_KMH, batch_s: int = W.BATCH_SECONDS, window_s: int = W.WINDOW_SECONDS,
 ) -> StreamingQuery:
-    """The deployed form: lines from a live socket, stamped on receipt, alerts per sliding
-    window printed to the console every batch interval. Returns the running query."""
+    """The deployed form: lines from a live socket, stamped on receipt, alerts per sliding window
+    printed every batch interval. Returns the running query.
+
+    Rows, printed lines and malformed lines are kept under ``out_dir``.
+    """
     ensure_utc(spark)
-    typed = S.typed_line_stream(S.socket_lines(spark, host, port)).where(F.col("reason").isNull())
-    enriched = W.enrich_stream(typed, atms)
-    groups = pair_groups("arrival_time")(enriched, "arrival_time", 2 * window_s, window_s, f"{batch_s} seconds")
-    alerts = sliding_alerts_of(limit_kmh, window_s, 4 * batch_s, "arrival_time")(groups)
-    alerts = alerts.select(alert_text().alias("value"), "window_start", "window_end")
-    use_rocksdb_state(spark)
-    return (
-        alerts.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{batch_s} seconds")
-        .start()
-    )
+    typed = S.typed_line_stream(S.socket_lines(spark, host, port))
+    return _start(typed, f"{out_dir}/_checkpoint", line_alert_writer(atms, out_dir, limit_kmh, batch_s, window_s), batch_s)
+
+
+def line_alert_writer(atms: DataFrame, out_dir: str, limit_kmh: float, batch_s: int, window_s: int):
+    """The ``foreachBatch`` function of the socket job: malformed lines are set aside, alerts printed."""
+    spec = WindowSpec("arrival_time", 2 * window_s, window_s)
+    alerts = windowed_writer(atms, out_dir, alert_line_builder(limit_kmh, window_s, 4 * batch_s), spec, pair_groups("arrival_time"), print_lines)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        bad = F.col("reason").isNotNull()
+        batch.where(bad).select("value", "reason", "arrival_time").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        alerts(batch.where(~bad).drop("value", "reason"), batch_id)
+        batch.unpersist()
+
+    return write
 
 
 def run_replayed_line_alerts(

@@ -1,8 +1,4 @@
-"""Window assignment, per-window card groups and per-window pairs.
-
-The same functions run on a streaming DataFrame (inside a watermarked append-mode aggregation) and
-on a batch DataFrame (to finish the windows still open when a bounded input ends, and in tests).
-"""
+"""Window assignment, per-window card groups and per-window pairs."""
 
 from __future__ import annotations
 
@@ -16,8 +12,6 @@ from cardwatch.operators.pairs import ORDER_FIELDS
 BATCH_SECONDS = 2
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 4 * BATCH_SECONDS
-# How long a window waits for rows that arrive out of order before it is closed and written.
-LATENESS = "10 minutes"
 
 
 def registry_side(atms: DataFrame) -> DataFrame:
@@ -50,7 +44,6 @@ def window_cards(
     time_col: str,
     size_s: int = WINDOW_SECONDS,
     slide_s: int = SLIDE_SECONDS,
-    lateness: str | None = LATENESS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per (window, card): the card's rows in the window, sorted for pairing.
@@ -60,8 +53,7 @@ def window_cards(
     struct. ``trx_rows`` counts transactions once even when they matched several registry records.
     """
     row = F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in carry])
-    df = enriched.withWatermark(time_col, lateness) if lateness else enriched
-    windowed = df.select(window_col(time_col, size_s, slide_s).alias("window"), "card_id", row.alias("_row"), "_first")
+    windowed = enriched.select(window_col(time_col, size_s, slide_s).alias("window"), "card_id", row.alias("_row"), "_first")
     # Row lists shrink nothing when combined map-side, so rows are hashed on the grouping keys first
     # and every list is built once, in parallel, after that single shuffle.
     return (

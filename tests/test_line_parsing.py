@@ -1,8 +1,10 @@
 """Parsing and validation of the ';'-separated delivery files. Lines are made up for the test."""
 
 import datetime as dt
+import os
 
 from cardwatch.sources import lines as L
+from cardwatch.sources import read_text_lines
 from tests.helpers import lines_table
 
 UTC = dt.timezone.utc
@@ -83,3 +85,24 @@ def test_file_report(spark):
     b = lines_table(spark, [GOOD, "x", GOOD, "y"], "b.txt")
     got = {r.file_name: (r.lines, r.malformed, r.first_bad_line, r.accepted) for r in L.transaction_file_report(a.union(b)).collect()}
     assert got == {"a.txt": (2, 0, None, True), "b.txt": (4, 2, 2, False)}
+
+
+def test_a_carriage_return_is_part_of_the_last_field(spark):
+    bad = lines_table(spark, ["T1;A1;C1;VISA;5;10:10;2015/03/09\r", "T2;A1;C1;VISA;5\r;10:10;2015/03/09"])
+    assert [r["reason"] for r in L.validate_transaction_lines(bad).orderBy("line_no").collect()] == ["bad_time", "bad_amount"]
+    assert L.load_transactions(bad, lenient=True).count() == 0
+    assert L.load_atms(lines_table(spark, ["A1;n;t;a;1.0;2.0\r"]).drop("received_at")).count() == 0
+
+
+def test_times_that_cannot_be_held_are_malformed_when_lenient(spark):
+    odd = ["99999999999:00;2024/01/01", "10:00;2024/01/2000000000", "10:00;2024/2000000000/01", "10:00;999999999/1/1"]
+    table = lines_table(spark, [f"T{k};A1;C1;VISA;5;{x}" for k, x in enumerate(odd)])
+    assert [r["reason"] for r in L.validate_transaction_lines(table, lenient=True).collect()] == ["bad_time"] * 4
+
+
+def test_files_of_one_name_in_two_folders_are_judged_apart(spark, tmp_dir):
+    for folder, line in (("d1", "T1;A1;C1;VISA;5;10:10;2015/03/09"), ("d2", "not a transaction")):
+        os.makedirs(f"{tmp_dir}/{folder}")
+        with open(f"{tmp_dir}/{folder}/trx.txt", "w") as f:
+            f.write(line + "\n")
+    assert [r["trx_id"] for r in L.load_transactions(read_text_lines(spark, f"{tmp_dir}/*")).collect()] == ["T1"]

@@ -56,6 +56,6 @@ def test_raw_files_are_numbered_line_by_line(spark, tmp_dir):
         rows = read_text_lines(spark, f"{tmp_dir}/raw").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    a = sorted((r.line_no, r.value) for r in rows if r.file_name == "a.txt")
+    a = sorted((r.line_no, r.value) for r in rows if r.file_name.endswith("/raw/a.txt"))
     assert a == [(i, f"line {i}") for i in range(1, 20001)]
-    assert sorted((r.line_no, r.value) for r in rows if r.file_name == "b.txt") == [(1, "x"), (2, ""), (3, "y")]
+    assert sorted((r.line_no, r.value) for r in rows if r.file_name.endswith("/raw/b.txt")) == [(1, "x"), (2, ""), (3, "y")]

@@ -5,11 +5,13 @@ Machines, cards and arrival times are made up for the test.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.sources import lines as L
 from cardwatch.streaming import jobs as J
+from cardwatch.streaming import sources as S
 from tests.helpers import lines_table
 from tests.test_golden_batch import ATM_LINES, TRX_LINES
 
@@ -35,17 +37,64 @@ def test_sliding_windows_report_a_pair_once_per_shared_window(spark, tmp_dir):
     assert got == [("T01-T02", -8), ("T01-T02", 0), ("T11-T12", 8)]
 
 
-def test_restart_from_checkpoint_gives_the_uninterrupted_output(spark, tmp_dir):
+def _deliver(spark, rows, path, early, cut):
+    t = F.col("arrival_time")
+    rows.where(t < F.lit(cut) if early else t >= F.lit(cut)).write.parquet(path)
+
+
+@pytest.mark.parametrize("early_first", [True, False])
+def test_two_deliveries_give_the_output_of_one(spark, tmp_dir, early_first):
     atms = _stream_input(spark, f"{tmp_dir}/all")
-    rows = spark.read.parquet(f"{tmp_dir}/all")
-    cut = BASE + dt.timedelta(seconds=10)
-    rows.where(F.col("arrival_time") < F.lit(cut)).write.parquet(f"{tmp_dir}/src/part=0")
-    kwargs = dict(limit_kmh=100.0, size_s=16, slide_s=8, lateness="1 second")
-    J.run_sliding_alerts(spark, f"{tmp_dir}/src", atms, f"{tmp_dir}/out", drain=False, **kwargs)
-    rows.where(F.col("arrival_time") >= F.lit(cut)).write.parquet(f"{tmp_dir}/src/part=1")
-    restarted = J.run_sliding_alerts(spark, f"{tmp_dir}/src", atms, f"{tmp_dir}/out", drain=True, **kwargs)
+    rows, cut = spark.read.parquet(f"{tmp_dir}/all"), BASE + dt.timedelta(seconds=16)
+    kwargs = dict(limit_kmh=100.0, size_s=16, slide_s=8)
+
+    def run():
+        return sorted(map(tuple, J.run_sliding_alerts(spark, f"{tmp_dir}/src", atms, f"{tmp_dir}/out", **kwargs).collect()))
+
+    _deliver(spark, rows, f"{tmp_dir}/src/part=0", early_first, cut)
+    first = run()
+    assert [r[2] for r in first] == (["T01-T02"] * 2 if early_first else [])  # reported before the rest arrives
+    _deliver(spark, rows, f"{tmp_dir}/src/part=1", not early_first, cut)
     once = J.run_sliding_alerts(spark, f"{tmp_dir}/all", atms, f"{tmp_dir}/once", **kwargs)
-    assert sorted(map(tuple, restarted.collect())) == sorted(map(tuple, once.collect()))
+    want = sorted(map(tuple, once.collect()))
+    assert run() == want
+    assert run() == want  # a restart without new input
+
+
+def test_window_counts_are_corrected_by_later_rows(spark, tmp_dir):
+    atms = _stream_input(spark, f"{tmp_dir}/all")
+    rows, cut = spark.read.parquet(f"{tmp_dir}/all"), BASE + dt.timedelta(seconds=6)
+    for k, early in enumerate((False, True)):
+        _deliver(spark, rows, f"{tmp_dir}/src/part={k}", early, cut)
+        found = J.run_window_alert_counts(spark, f"{tmp_dir}/src", atms, f"{tmp_dir}/out", 100.0, 16, 8)
+    want = J.run_window_alert_counts(spark, f"{tmp_dir}/all", atms, f"{tmp_dir}/once", 100.0, 16, 8)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_all_alerts_of_a_batch_are_printed(spark, tmp_dir, monkeypatch):
+    """More alerts than any table preview shows: cards that jump between two made-up machines."""
+    atms = spark.createDataFrame([("A", "a", "t", "", 10.0, 10.0), ("B", "b", "t", "", 50.0, 50.0)], schemas.ATM_SITES)
+    trx = [(f"T{c}{m}", m, f"C{c}", "VISA", 1.0, BASE, BASE) for c in range(40) for m in "AB"]
+    spark.createDataFrame(trx, schemas.CARD_TRX).write.parquet(f"{tmp_dir}/in")
+    printed = []
+    monkeypatch.setattr(J, "print_lines", lambda lines: printed.extend(r["value"] for r in lines.collect()))
+    lines = [r["value"] for r in J.run_alert_console(spark, f"{tmp_dir}/in", atms, f"{tmp_dir}/out").collect()]
+    assert len(lines) > 1000 and sorted(lines) == sorted(printed)
+
+
+def test_socket_lines_are_judged_and_bad_ones_kept(spark, tmp_dir):
+    """The batch function of the socket job, as no server may run here."""
+    atms = L.load_atms(lines_table(spark, ATM_LINES, "atms.txt").drop("received_at"))
+    batch = S.typed_line_stream(lines_table(spark, [*TRX_LINES, "not a transaction"]))
+    J.line_alert_writer(atms, f"{tmp_dir}/out", 100.0, 2, 304)(batch, 0)
+    assert [r["value"] for r in spark.read.parquet(f"{tmp_dir}/out/quarantine").collect()] == ["not a transaction"]
+    assert J.read_windowed(spark, f"{tmp_dir}/out").where("value like '%T01%T02%'").count() > 0
+
+
+def test_lateness_is_exact(spark, tmp_dir):
+    rows = [(0, BASE, BASE + dt.timedelta(seconds=s)) for s in (3599.5, 3600, 3600.5)]
+    table = spark.createDataFrame(rows, "k int, trx_time timestamp, arrival_time timestamp")
+    assert table.where(J.late_filter()).count() == 2
 
 
 def test_interval_pairs_are_reported_once(spark, tmp_dir):
