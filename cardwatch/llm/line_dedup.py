@@ -21,51 +21,60 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardwatch.llm.tables import BLANKS, materialise, read_corpus
+from cardwatch.llm.tables import materialise, read_corpus
+from cardwatch.operators.joins import broadcast_if_small
 
 MIN_NEAR_WORDS = 8
 
 # What a hash of a neighbourhood stands for.
 REPLACED, SHORTENED, WHOLE = 0, 1, 2
 
+# The halves of a line, as flags.
+FIRST, SECOND = 1, 2
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it can be divided by in 64-bit arithmetic
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, f"[{BLANKS}]+"), "")
-
+def hashed_lines(text: str | None) -> tuple[list[int], list[int], list[list[int]]]:
+    """Numbers, hashes and half-line hashes of the lines that have words.
 
-def _half_keys(words: Column, n: Column) -> Column:
-    """Hashes of the halves of a line, as cut for its own length and for one word less.
-
-    Two lines within one edit have a cut in common, and one half of it.
+    A line of enough words has four half-line hashes: its first and second half, as cut for its own
+    length and for one word less. Two lines within one edit have a cut in common, and one half of it.
     """
-    def halves(length: Column) -> list[Column]:
-        half = F.floor(length / 2).cast("int")
-        return [
-            F.xxhash64(length, F.lit("first"), F.slice(words, F.lit(1), half)),
-            F.xxhash64(length, F.lit("second"), F.slice(words, n - length + half + 1, length - half)),
-        ]
+    numbers, hashes, keys = [], [], []
+    for number, line in enumerate((text or "").encode().split(b"\n")):
+        if words := line.split():
+            n = len(words)
+            numbers.append(number)
+            hashes.append(_hash(words))
+            keys.append([h for m in (n, n - 1) for h in (_hash(words[: m // 2], 2 * m), _hash(words[n - m + m // 2 :], 2 * m + 1))] if n >= MIN_NEAR_WORDS else [])
+    return numbers, hashes, keys
+
 
-    return F.when(n >= MIN_NEAR_WORDS, F.array(*halves(n), *halves(n - 1)))
+def _hash(words: list[bytes], seed: int = 0) -> int:
+    unsigned = xxh64_intdigest(b" ".join(words), seed)
+    return unsigned - (unsigned >> 63 << 64)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """The lines that have words: ``place`` (document and line number), ``line``, ``line_hash``, ``keys``."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("words", _words(F.col("line")))
-    n = F.size("words")
-    return lines.where(n > 0).select(
-        F.struct("doc_id", "line_no").alias("place"), "line", F.xxhash64("words").alias("line_hash"), _half_keys(F.col("words"), n).alias("keys")
-    )
+    """The lines that have words: ``place`` (document and line number), ``line_hash`` and ``keys``."""
+
+    @F.pandas_udf("numbers array<int>, hashes array<long>, keys array<array<long>>")
+    def compute(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([hashed_lines(t) for t in batch], columns=["numbers", "hashes", "keys"])
 
+    lines = docs.select("doc_id", compute("text").alias("l")).select("doc_id", F.explode(F.arrays_zip("l.numbers", "l.hashes", "l.keys")).alias("l"))
+    return lines.select(F.struct("doc_id", F.col("l.numbers").alias("line_no")).alias("place"), F.col("l.hashes").alias("line_hash"), F.col("l.keys").alias("keys"))
 
-def neighbourhood(line: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a line without each of its words, and what each stands for.
+
+def neighbourhood(line: str, halves: int = FIRST | SECOND) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a line without each word of the given halves, and what each stands for.
 
     A line is a polynomial of its words' hashes. ``REPLACED`` hashes leave a gap where the word was,
     so lines that share one differ in that word only. ``SHORTENED`` ones close the gap and equal the
@@ -77,10 +86,13 @@ def neighbourhood(line: str) -> tuple[np.ndarray, np.ndarray]:
         terms = words * np.cumprod(np.full(n, _BASE, dtype=np.uint64))
         upto = np.cumsum(terms)
         whole = upto[-1:]
-        shortened = np.unique(upto - terms + (whole - upto) * np.uint64(_INVERSE))
+        shortened = upto - terms + (whole - upto) * np.uint64(_INVERSE)
         gap = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) ^ np.uint64(n)
         replaced = (whole - terms) ^ gap
-    kinds = np.repeat(np.array([REPLACED, SHORTENED, WHOLE], dtype=np.int8), [n, len(shortened), 1])
+    # halves overlap by a word, as they are cut for the line's own length and for one word less
+    searched = slice(0 if halves & FIRST else (n - 1) // 2, n if halves & SECOND else n // 2 + 1)
+    shortened, replaced = np.unique(shortened[searched]), replaced[searched]
+    kinds = np.repeat(np.array([REPLACED, SHORTENED, WHOLE], dtype=np.int8), [len(replaced), len(shortened), 1])
     return np.concatenate([replaced, shortened, whole]).view(np.int64), kinds
 
 
@@ -96,11 +108,10 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
     """A row for every hash of every line: ``hash, kind, place, line_hash``."""
 
     @F.pandas_udf("hashes array<long>, kinds array<tinyint>")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([neighbourhood(line) for line in batch], columns=["hashes", "kinds"])
+    def hashes(line: pd.Series, halves: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([neighbourhood(*row) for row in zip(line, halves)], columns=["hashes", "kinds"])
 
-    near = lines.select("place", "line_hash", hashes("line").alias("h"))
+    near = lines.select("place", "line_hash", hashes("line", "halves").alias("h"))
     return near.select("place", "line_hash", F.explode(F.arrays_zip("h.hashes", "h.kinds")).alias("h")).select(
         F.col("h.hashes").alias("hash"), F.col("h.kinds").alias("kind"), F.struct("place", "line_hash").alias("owner")
     )
@@ -111,13 +122,16 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     ``distinct`` has ``line_hash``, ``keys`` and the first ``place`` of every distinct line.
     """
-    keyed = distinct.select("line_hash", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low < high").select("key")
-    hopeful = keyed.join(shared, "key", "left_semi").select("line_hash").distinct()
-    places = distinct.join(hopeful, "line_hash").select("place", "line_hash")
-    lines = materialise(document_lines(docs).select("place", "line").join(places, "place"), "lines")
-
-    hashes = _neighbourhoods(lines)
+    keyed = distinct.select("line_hash", F.posexplode("keys").alias("half", "hash"))
+    shared = keyed.groupBy("hash").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low < high").select("hash")
+    # where one half is shared, the edit is in the other
+    other = F.when(F.col("half") % 2 == 0, SECOND).otherwise(FIRST)
+    hopeful = keyed.join(shared, "hash", "left_semi").groupBy("line_hash").agg(F.bit_or(other).alias("halves"))
+    places = materialise(distinct.join(hopeful, "line_hash").select("place", "line_hash", "halves"), "lines")
+    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(F.struct("doc_id", "line_no").alias("place"), "line")
+    lines = materialise(texts.join(broadcast_if_small(places), "place"), "lines")
+
+    hashes = _neighbourhoods(lines).repartition("hash")  # once, for both uses
     earliest = hashes.groupBy("hash").agg(
         F.count("*").alias("owners"),
         *[F.min(F.when(F.col("kind") == kind, F.col("owner"))).alias(f"earliest_{kind}") for kind in (REPLACED, SHORTENED, WHOLE)],
@@ -161,7 +175,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             dtype=object,
         )
 
-    repeated = repeated_places(docs).select(F.col("doc_id").alias("repeated_id"), "line_nos")
+    repeated = broadcast_if_small(materialise(repeated_places(docs).select(F.col("doc_id").alias("repeated_id"), "line_nos"), "lines"))
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(repeated, F.col("doc_id") == F.col("repeated_id"), "left")
     touched = F.col("line_nos").isNotNull()
     # untouched texts are not sent through Python
