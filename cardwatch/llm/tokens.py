@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,11 @@ from tokenizers import Tokenizer
 END_ID = 0
 ID = np.dtype("<u4")  # ids are kept as little-endian unsigned 32-bit numbers
 
-# Words whose ids a Python worker remembers, and texts that are encoded together.
-KNOWN_WORDS = 400_000
-TEXTS_AT_ONCE = 500
+# Words whose ids a Python worker remembers, and bytes of text that are encoded together.
+KNOWN_WORDS = 700_000
+BYTES_AT_ONCE = 8_000_000
+
+PUNCTUATION = ".,;:!?#$%&*"
 
 # A space that follows a blank, before another blank or the end: not a place to cut a text at.
 _BLANK = r"[\s\v\x{85}\p{Z}]"
@@ -48,12 +51,20 @@ class TextEncoder:
         return [np.array(e.ids, dtype=ID).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        new = list({w for w in words if w not in self.known})
-        found = dict(zip(new, self._encode_batch(new)))
-        ids = [self.known.get(w) if w in self.known else found[w] for w in words]
+        parts = {}
+        for word in words:
+            if word not in self.known and word not in parts:
+                # punctuation after a letter is encoded apart, so that a word is learned once for all its endings
+                stem = word.rstrip(PUNCTUATION)
+                parts[word] = (stem, word[len(stem) :]) if stem != word and stem[-1:].isalpha() else (word,)
+        new = list({part for split in parts.values() for part in split if part not in self.known})
+        ids = dict(zip(new, self._encode_batch(new)))
         if len(self.known) < KNOWN_WORDS:
-            self.known.update(found)
-        return ids
+            self.known.update(ids)
+        for word, split in parts.items():
+            if word not in ids:
+                ids[word] = b"".join([ids[part] if part in ids else self.known[part] for part in split])
+        return [ids[word] if word in ids else self.known[word] for word in words]
 
     def _encode_words(self, texts: pa.Array) -> list[np.ndarray]:
         parts = pc.split_pattern(texts, " ")
@@ -97,7 +108,8 @@ def encode_documents(batches: Iterator[pa.RecordBatch], path: str | None) -> Ite
     """``(id, token ids with the end id)`` for every row of batches with the columns id and text."""
     encode = encoder(tokenizer_path(path)).encode
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            rows = batch.slice(at, TEXTS_AT_ONCE)
+        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // BYTES_AT_ONCE
+        for first, last in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]):
+            rows = batch.slice(first, last - first)
             for doc_id, ids in zip(rows.column(0).to_pylist(), encode(rows.column(1))):
                 yield doc_id, np.append(ids, ID.type(END_ID))
