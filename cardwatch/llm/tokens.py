@@ -16,8 +16,8 @@ END_ID = 0
 ID = np.dtype("<u4")  # ids are kept as little-endian unsigned 32-bit numbers
 
 # Words whose ids a Python worker remembers, and bytes of text that are encoded together.
-KNOWN_WORDS = 700_000
-BYTES_AT_ONCE = 8_000_000
+KNOWN_WORDS = 300_000
+BYTES_AT_ONCE = 3_000_000
 
 PUNCTUATION = ".,;:!?#$%&*"
 
@@ -47,8 +47,13 @@ class TextEncoder:
         self.by_word = self.tokenizer.normalizer is None and kind.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in kind
         self.known: dict[str, bytes] = {}
 
-    def _encode_batch(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=ID).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode_batch(self, texts: list[str], at_once: int = 2_000) -> list[bytes]:
+        """Ids of every text. The library's results take far more memory than the ids, so few are held."""
+        return [
+            np.array(e.ids, dtype=ID).tobytes()
+            for at in range(0, len(texts), at_once)
+            for e in self.tokenizer.encode_batch(texts[at : at + at_once], add_special_tokens=False)
+        ]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         parts = {}
@@ -89,7 +94,7 @@ class TextEncoder:
         out = np.empty(len(texts), dtype=object)
         if whole.any():
             rows = np.flatnonzero(whole)
-            for at, ids in zip(rows, self._encode_batch(texts.take(pa.array(rows)).to_pylist())):
+            for at, ids in zip(rows, self._encode_batch(texts.take(pa.array(rows)).to_pylist(), at_once=10)):
                 out[at] = np.frombuffer(ids, ID)
         if not whole.all():
             rows = np.flatnonzero(~whole)
