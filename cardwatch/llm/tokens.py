@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ BYTES_AT_ONCE = 3_000_000
 
 PUNCTUATION = ".,;:!?#$%&*"
 
+# Byte-level vocabularies write every byte as a character: printable ones as themselves, the others
+# numbered from 256 on.
+_numbers = count(256)
+BYTE_CHARACTERS = "".join(chr(b if chr(b).isprintable() and b != ord(" ") else next(_numbers)) for b in range(256))
+
 # A space that follows a blank, before another blank or the end: not a place to cut a text at.
 _BLANK = r"[\s\v\x{85}\p{Z}]"
 _LONG_BLANKS = rf"{_BLANK} ({_BLANK}|$)"
@@ -36,7 +42,8 @@ class TextEncoder:
 
     Byte-level tokenizers split a text into words before anything else, and a word takes the one
     space before it along. Such texts can be cut at their spaces and encoded word by word with
-    the same ids. Texts with longer runs of blanks, and all texts of other tokenizers, are encoded
+    the same ids. A word of letters only goes straight to the tokenizer's model, as there is nothing
+    left to split. Texts with longer runs of blanks, and all texts of other tokenizers, are encoded
     whole. Strings of special tokens in a text are ordinary text.
     """
 
@@ -46,44 +53,61 @@ class TextEncoder:
         kind = repr(self.tokenizer.pre_tokenizer)
         self.by_word = self.tokenizer.normalizer is None and kind.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in kind
         self.known: dict[str, bytes] = {}
+        self.letters: set[str] = set()
+        self.other_characters: set[str] = set()
 
     def _encode_batch(self, texts: list[str], at_once: int = 2_000) -> list[bytes]:
         """Ids of every text. The library's results take far more memory than the ids, so few are held."""
         return [
             np.array(e.ids, dtype=ID).tobytes()
             for at in range(0, len(texts), at_once)
-            for e in self.tokenizer.encode_batch(texts[at : at + at_once], add_special_tokens=False)
+            for e in self.tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False)
         ]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, by the model alone."""
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        written, _ = codecs.charmap_decode("\n".join(words).encode(), "strict", BYTE_CHARACTERS)
+        for word in written.split(BYTE_CHARACTERS[ord("\n")]) if words else []:
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids) * ID.itemsize)
+        packed = np.array(ids, dtype=ID).tobytes()
+        return [packed[begin:end] for begin, end in pairwise(ends)]
+
+    def _sort_characters(self, words: list[str]) -> None:
+        """Asks the tokenizer which of the characters it has not met yet it takes for letters."""
+        for c in set("".join(words)) - self.letters - self.other_characters:
+            joined = len(self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{c}")) == 1
+            (self.letters if joined else self.other_characters).add(c)
+
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        parts = {}
-        for word in words:
-            if word not in self.known and word not in parts:
-                # punctuation after a letter is encoded apart, so that a word is learned once for all its endings
-                stem = word.rstrip(PUNCTUATION)
-                parts[word] = (stem, word[len(stem) :]) if stem != word and stem[-1:].isalpha() else (word,)
-        new = list({part for split in parts.values() for part in split if part not in self.known})
-        ids = dict(zip(new, self._encode_batch(new)))
-        if len(self.known) < KNOWN_WORDS:
-            self.known.update(ids)
-        for word, split in parts.items():
-            if word not in ids:
-                ids[word] = b"".join([ids[part] if part in ids else self.known[part] for part in split])
-        return [ids[word] if word in ids else self.known[word] for word in words]
+        """Ids of words with at most one space, in front."""
+        self._sort_characters(words)
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        # punctuation after a letter is encoded apart, so that a word is learned once for all its endings
+        stems = [stem if (stem := word.rstrip(PUNCTUATION))[-1:] in self.letters else word for word in words]
+        endings = [word[len(stem) :] for word, stem in zip(words, stems)]
+        new = set(stems).union(endings).difference(self.known)
+        letters = [part for part in new if self.letters.issuperset(part.removeprefix(" ")) and part != " "]
+        rest = list(new.difference(letters))
+        self.known.update(zip(letters, self._encode_letters(letters)))
+        self.known.update(zip(rest, self._encode_batch(rest)))
+        return [self.known[stem] + self.known[ending] for stem, ending in zip(stems, endings)]
 
     def _encode_words(self, texts: pa.Array) -> list[np.ndarray]:
         parts = pc.split_pattern(texts, " ")
         first = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
         flat = parts.flatten()
         words = flat.dictionary_encode()
-        ids = self._word_ids([f" {w}" for w in words.dictionary.to_pylist()] + flat.take(pa.array(first)).to_pylist())
+        ids = self._word_ids([f" {w}" for w in words.dictionary.to_numpy(zero_copy_only=False)] + flat.take(pa.array(first)).to_pylist())
         code = words.indices.to_numpy().astype(np.int64)
         code[first] = len(words.dictionary) + np.arange(len(first))  # no space stands before these
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // ID.itemsize
-        table, begin, count = np.frombuffer(b"".join(ids), ID), np.cumsum(size) - size, size[code]
-        end = np.cumsum(count)
-        tokens = table[np.arange(end[-1]) + np.repeat(begin[code] - end + count, count)]
-        return np.split(tokens, (end - count)[first[1:]])
+        table, begin, many = np.frombuffer(b"".join(ids), ID), np.cumsum(size) - size, size[code]
+        end = np.cumsum(many)
+        tokens = table[np.arange(end[-1]) + np.repeat(begin[code] - end + many, many)]
+        return np.split(tokens, (end - many)[first[1:]])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; none for NULL and empty texts."""
@@ -106,6 +130,8 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
     """One encoder for each Python worker, which keeps its known words from task to task."""
+    # a task has one core, where the library's own threads only get in each other's way
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)
 
 

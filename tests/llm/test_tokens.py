@@ -21,7 +21,7 @@ def tokenizer():
 
 def test_word_by_word_equals_whole_texts(tokenizer):
     rng = random.Random(2)
-    parts = ["a", "Word", " ", " ", "  ", "\n", "\t", " ", " ", "é", "!", "..", "'s", "12", "<|endoftext|>", "\x1c", "\x85", "漢"]
+    parts = ["a", "Word", " ", " ", "  ", "\n", "\t", " ", " ", "é", "e\u0301", "!", "..", "'s", "12", "٣", "<|endoftext|>", "\x1c", "\x85", "漢"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(4000)] + [None, ""]
     found = TextEncoder(tokenizer_path()).encode(pa.array(texts))
     want = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
