@@ -4,7 +4,9 @@ The lengths of all pieces are counted in one histogram with a bin per length, wh
 packing needs to know of a corpus of any size. Patterns of one to three lengths that fill a
 sequence exactly are enumerated, non-negative least squares finds how often each has to be repeated
 to use up the histogram, the rounded repeats are taken, and best fit packs what they leave.
-Every piece then looks up its place by its length and its rank among the pieces of that length.
+Every piece then looks up its place by its length and its rank among the pieces of that length. The
+tasks that cut the pieces number them as they go, so ranks need no sort, and the ids stay where they
+were written.
 
 Defined cases: NULL and empty texts are one end token; only documents longer than a sequence are
 cut; repeated rows are packed once each; an empty table gives an empty result.
@@ -12,12 +14,13 @@ cut; repeated rows are packed once each; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -26,11 +29,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardwatch.llm.tables import materialise, read_corpus
 from cardwatch.llm.tokens import encode_documents
+from cardwatch.operators.joins import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
 FIT_ROUNDS = 200
-# Pieces of one length whose ranks one task gives out.
-RANKED_TOGETHER = 200_000
 
 # Tokens that a task gathers before it hands on a batch of pieces.
 TOKENS_AT_ONCE = 2_000_000
@@ -39,12 +41,13 @@ _RANK_BITS = 44
 
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None) -> DataFrame:
-    """Tokenised documents, cut where they exceed a sequence: ``doc_id, piece, start, length, ids``.
+    """Tokenised documents, cut where they exceed a sequence: ``doc_id, piece, start, length, part, nth, ids``.
 
     ``ids`` holds little-endian unsigned 32-bit token ids. The first piece takes what is over, so
-    all others fill a sequence.
+    all others fill a sequence. ``part`` is the task that cut a piece, and ``nth`` how many pieces
+    of the same length that task had cut before.
     """
-    more = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType())]
+    more = [("piece", T.IntegerType()), *((name, T.LongType()) for name in ("start", "length", "part", "nth")), ("ids", T.BinaryType())]
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(*f) for f in more)])
     arrow = to_arrow_schema(schema)
 
@@ -52,11 +55,13 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: st
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, cut_before = TaskContext.get().partitionId(), Counter()
         rows, held = [], 0
         for doc_id, ids in encode_documents(batches, tokenizer):
             piece, start, end = 0, 0, len(ids) % capacity or capacity
             while start < len(ids):
-                rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                rows.append((doc_id, piece, start, end - start, part, cut_before[end - start], ids[start:end].tobytes()))
+                cut_before[end - start] += 1
                 piece, start, end = piece + 1, end, end + capacity
             held += len(ids)
             if held > TOKENS_AT_ONCE:
@@ -155,9 +160,11 @@ class Layout:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``."""
-    salted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, pieces.count() // RANKED_TOGETHER))))
-    counts = materialise(salted.groupBy("length", "part").agg(F.count("*").alias("n")), "packing")
+    """``sequence_id`` and ``offset`` of stored pieces, in place of ``part`` and ``nth``.
+
+    Pieces have a ``length`` of 1 to ``capacity``, and ``nth`` numbers those of one length and part from 0.
+    """
+    counts = materialise(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "packing")
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # a row per length
         histogram[row["length"]] = row["n"]
@@ -169,12 +176,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         at = np.searchsorted(keys, (length.to_numpy() << _RANK_BITS) + rank.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": sequence[at] + rank.to_numpy() - first_rank[at], "offset": offset[at]})
 
-    # a rank is the place within the part of a length, after all earlier parts of that length
+    # a rank is the number within the part, after all pieces of that length in earlier parts
     earlier = W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(W.partitionBy("length", "part").orderBy("doc_id", "piece"))
-    ranked = salted.withColumn("within", within).join(before, ["length", "part"])
-    return ranked.withColumn("place", place("length", F.col("before") + F.col("within") - 1)).select(*pieces.columns, "place.*")
+    before = broadcast_if_small(materialise(counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "packing"))
+    ranked = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return ranked.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.*")
 
 
 def packed_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None) -> DataFrame:
