@@ -5,6 +5,8 @@
     python -m cardwatch.cli words --text TEXT_FILES [--threshold 2] --out DIR
     python -m cardwatch.cli stream --transactions TRX_FOLDER --atms ATMS.parquet --out DIR \
         [--batch 2] [--window 300] [--limit 10] [--once]
+    python -m cardwatch.cli stream-files --lines LINES_FOLDER --atm-lines ATM_LINES.parquet --out DIR \
+        [--batch 2] [--window 300] [--limit 10] [--once]
     python -m cardwatch.cli socket --host HOST --port PORT --atms ATMS.parquet --out DIR
 
 Submit with ``spark-submit`` on a cluster; the session's own settings (master, memory, shared
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 from cardwatch import schemas
 from cardwatch.operators.travel import DEFAULT_LIMIT_KMH
 from cardwatch.plans import files, text, travel
+from cardwatch.sources.lines import load_atms
 from cardwatch.streaming import jobs
 
 
@@ -53,6 +56,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--limit", type=float, default=DEFAULT_LIMIT_KMH)
     p.add_argument("--once", action="store_true", help="handle the files that are there and stop, instead of waiting for more")
 
+    p = sub.add_parser("stream-files", help="sliding-window alerts over a folder where tables of raw transaction lines arrive")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--atm-lines", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--batch", type=int, default=2)
+    p.add_argument("--window", type=int, default=300)
+    p.add_argument("--limit", type=float, default=DEFAULT_LIMIT_KMH)
+    p.add_argument("--once", action="store_true", help="handle the files that are there and stop, instead of waiting for more")
+
     p = sub.add_parser("socket", help="the live socket job, printing alerts per window")
     p.add_argument("--host", required=True)
     p.add_argument("--port", type=int, required=True)
@@ -78,6 +90,11 @@ def main(argv: list[str] | None = None) -> None:
         run = jobs.run_stream_alerts(spark, args.transactions, atms, args.out, args.limit, args.batch, args.window, keep_running=not args.once)
         if not args.once:
             run.awaitTermination()
+    elif args.cmd == "stream-files":
+        atms = load_atms(spark.read.schema(schemas.TEXT_LINES).parquet(args.atm_lines))
+        run = jobs.run_file_alerts(spark, args.lines, atms, args.out, args.limit, args.batch, args.window, keep_running=not args.once)
+        if not args.once:
+            run.awaitTermination()
     elif args.cmd == "socket":
         atms = spark.read.schema(schemas.ATM_SITES).parquet(args.atms)
         query = jobs.run_live_socket_alerts(

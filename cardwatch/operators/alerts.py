@@ -1,4 +1,4 @@
-"""Rollups over scored pairs and alerts: per card, per machine, per route, per day, by limit."""
+"""Rollups over scored pairs and alerts: per card, per machine, per route, per day, by limit, and cases."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import utc_date
 from cardwatch.schemas import PAIR_COLUMNS
+from cardwatch.session import shared_dir
 
 # Limits (km/h) at which the whole history is counted when choosing a limit.
 LIMIT_GRID_KMH = (-1.0, 0.0, 10.0, 100.0, 400.0, 900.0)
@@ -39,6 +40,15 @@ def atm_route_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_route_daily_trend(alerts: DataFrame) -> DataFrame:
+    """Alerts and cards per unordered pair of machines (``atm_a <= atm_b``) and UTC day of t2's time."""
+    a = F.least("t1.atm_id", "t2.atm_id")
+    b = F.greatest("t1.atm_id", "t2.atm_id")
+    return alerts.groupBy(a.alias("atm_a"), b.alias("atm_b"), utc_date(F.col("t2.trx_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("t1.card_id").alias("cards")
+    )
+
+
 def atm_alert_involvement(alerts: DataFrame) -> DataFrame:
     """Per machine: alerts it takes part in (once per alert) and distinct cards of those alerts."""
     per_atm = alerts.select(
@@ -113,3 +123,64 @@ def alert_budget_limit(scored: DataFrame, budget: int = 1000) -> DataFrame:
         F.when(fits, F.lit(0.0)).when(over, F.lit(None).cast("double")).otherwise(F.col("_cut")).alias("limit_kmh"),
         F.when(fits, F.col("_n")).when(over, all_inf).otherwise(F.col("_above")).cast("long").alias("alerts"),
     )
+
+
+def card_alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Alerts of one card whose times overlap, directly or through further alerts, as one incident.
+
+    Overlaps are found among the distinct start times of a card's alerts, each with the latest end, so
+    a card with very many alerts brings no more rows to its task than its history has minutes. The
+    alerts are used twice and therefore checkpointed instead of paired again.
+    """
+    shared_dir(alerts.sparkSession)
+    spans = alerts.select(
+        F.col("t1.card_id").alias("card_id"),
+        F.col("t1.trx_time").alias("start"),
+        F.col("t2.trx_time").alias("end"),
+        F.array("t1.trx_id", "t2.trx_id").alias("trx_ids"),
+        F.array("t1.atm_id", "t2.atm_id").alias("atm_ids"),
+        "speed_kmh",
+    ).checkpoint()
+    by_start = Window.partitionBy("card_id").orderBy("start")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+    starts = (
+        spans.groupBy("card_id", "start").agg(F.max("end").alias("end"))
+        .withColumn("opens", opens)
+        .select("card_id", "start", F.last("opens", ignorenulls=True).over(by_start).alias("incident_start"))
+    )
+    # Both sides of every alert, the second one marked so that alerts are counted once.
+    sides = spans.join(starts, ["card_id", "start"]).select(
+        "card_id", "incident_start", "end", "speed_kmh", F.posexplode(F.arrays_zip("trx_ids", "atm_ids")).alias("side", "used")
+    )
+    return sides.groupBy("card_id", "incident_start").agg(
+        F.max("end").alias("incident_end"),
+        F.count_if(F.col("side") == 0).alias("alerts"),
+        F.count_distinct("used.trx_ids").alias("transactions"),
+        F.count_distinct("used.atm_ids").alias("atms"),
+        F.max("speed_kmh").alias("max_speed_kmh"),
+    )
+
+
+def atm_compromise_candidates(trx: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per machine: cards used there, and those used there before the first transaction of their alerts.
+
+    Transactions shrink to one row per machine and card before they meet the alerts.
+    """
+    onset = alerts.groupBy(F.col("t1.card_id").alias("card_id")).agg(F.min("t1.trx_time").alias("onset"))
+    used = trx.groupBy("atm_id", "card_id").agg(F.min("trx_time").alias("first_use"))
+    exposed = F.count_if(F.col("first_use") < F.col("onset"))
+    return used.join(onset, "card_id", "left").groupBy("atm_id").agg(
+        F.count(F.lit(1)).alias("cards"), exposed.alias("exposed_cards"), (exposed / F.count(F.lit(1))).alias("share")
+    )
+
+
+def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Alerts that only one of two judgements of the same history holds: ``withdrawn`` or ``raised``.
+
+    An alert is known by the contents of its two transactions; repeats count once.
+    """
+    both = old.select("t1", "t2", F.lit("withdrawn").alias("change")).unionByName(new.select("t1", "t2", F.lit("raised").alias("change")))
+    found = both.groupBy("t1", "t2").agg(F.min("change").alias("change"), F.max("change").alias("other"))
+    pair_id = F.concat_ws("-", "t1.trx_id", "t2.trx_id").alias("pair_id")
+    return found.where(F.col("change") == F.col("other")).select("change", pair_id, "t1", "t2")

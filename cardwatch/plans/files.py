@@ -50,6 +50,11 @@ def transaction_file_report_report(spark: SparkSession, data_dir: str) -> DataFr
     return L.transaction_file_report(_lines(spark, data_dir, "trx_file_lines"))
 
 
+def file_delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file of the round-the-clock feed, how long after its latest transaction it was received."""
+    return L.file_delivery_lag(_lines(spark, data_dir, "trx_feed_lines"))
+
+
 def _typed_tables(spark: SparkSession, atm_lines: DataFrame, trx_lines: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Load both layouts once into Parquet tables under ``work_dir`` and read them back.
 

@@ -110,3 +110,22 @@ SELECT file_name, line_no, f[6] AS time_text, f[7] AS date_text,
                  + to_hours(split_part(f[6], ':', 1)::BIGINT) + to_minutes(split_part(f[6], ':', 2)::BIGINT)) END AS lenient_time
 FROM parts
 """
+
+FILE_DELIVERY_LAG_SQL = f"""
+WITH {_TRX_CHECKED.replace("trx_file_lines", "trx_feed_lines")},
+files AS (
+  SELECT file_name, timezone('UTC', max(ts) FILTER (WHERE reason IS NULL)) AS latest_trx_time, max(received_at) AS last_received
+  FROM trx_reason GROUP BY file_name
+)
+SELECT *, floor((epoch_us(last_received) - epoch_us(latest_trx_time)) / 1000000)::BIGINT AS lag_s FROM files
+"""
+
+# Tables that the alert queries can read in place of ``card_trx`` and ``atm_sites``.
+FEED_TABLES_CTE = f"""
+{_TRX_CHECKED.replace("trx_file_lines", "trx_feed_lines")},
+feed_trx AS (
+  SELECT f[1] AS trx_id, f[2] AS atm_id, f[3] AS card_id, f[4] AS card_type, f[5]::DOUBLE AS amount,
+         timezone('UTC', ts) AS trx_time, received_at AS arrival_time
+  FROM trx_reason WHERE reason IS NULL
+),
+file_atms AS ({LOAD_ATMS_SQL})"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.schemas import PAIR_COLUMNS
 from cardwatch.session import ensure_utc, new_run_dir
 from cardwatch.sources import read_table, table_path
+from cardwatch.sources.lines import load_atms
 from cardwatch.streaming import jobs as J
+from cardwatch.streaming.velocity import run_card_velocity
 
 
 def _setup(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame, str]:
@@ -81,3 +83,18 @@ def live_socket_impossible_travel_report(spark: SparkSession, data_dir: str) ->
     atm_lines = read_table(spark, data_dir, "atm_file_lines")
     alerts = J.run_replayed_line_alerts(spark, table_path(data_dir, "trx_file_lines"), atm_lines, out)
     return alerts.select("window_start", "window_end", *PAIR_COLUMNS)
+
+
+def stream_files_impossible_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round-the-clock feed of transaction files: alerts per sliding arrival window, bad lines set aside."""
+    ensure_utc(spark)
+    out = new_run_dir(spark, "stream_files_impossible_travel")
+    atms = load_atms(read_table(spark, data_dir, "atm_file_lines"))
+    alerts = J.run_file_alerts(spark, table_path(data_dir, "trx_feed_lines"), atms, out)
+    return alerts.select("window_start", "window_end", *PAIR_COLUMNS)
+
+
+def stream_card_velocity_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving transaction compared at once with the card's latest located one, above 10 km/h."""
+    src, atms, out = _setup(spark, data_dir, "stream_card_velocity_state")
+    return run_card_velocity(spark, src, atms, out)

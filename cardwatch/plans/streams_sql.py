@@ -4,6 +4,7 @@ A pair with arrival times ``lo <= hi`` (microseconds) belongs to the sliding win
 ``k * slide`` for ``k`` from ``floor((hi - size) / slide) + 1`` to ``floor(lo / slide)``.
 """
 
+from cardwatch.plans.files_sql import FEED_TABLES_CTE
 from cardwatch.plans.travel_sql import ENRICHED_ROWS_CTE, PAIR_COLS, PAIRS_CTE
 
 
@@ -81,3 +82,7 @@ SELECT to_timestamp(t.k * 8) AS window_start, to_timestamp(t.k * 8 + 300) AS win
        coalesce(p.pairs, 0)::BIGINT AS pairs, coalesce(a.alerts, 0)::BIGINT AS alerts
 FROM trx_windows t LEFT JOIN pair_windows p USING (k) LEFT JOIN alert_windows a USING (k)
 """
+
+STREAM_FILES_IMPOSSIBLE_TRAVEL_SQL = _window_alerts(
+    300, 8, pairs_cte=FEED_TABLES_CTE + "," + PAIRS_CTE.replace("FROM card_trx", "FROM feed_trx").replace("FROM atm_sites", "FROM file_atms")
+)

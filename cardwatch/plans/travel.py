@@ -28,6 +28,7 @@ from cardwatch.operators.travel import (
 )
 from cardwatch.session import ensure_utc
 from cardwatch.sources import read_table, write_table, write_text_lines
+from cardwatch.sources.lines import load_atms
 
 # Speed limit of the usage example, used by the suspicious-pair report.
 EXAMPLE_LIMIT_KMH = 100.0
@@ -139,6 +140,29 @@ def atm_route_alerts_report(spark: SparkSession, data_dir: str, limit_kmh: float
     return A.atm_route_alerts(_alerts(spark, data_dir, limit_kmh))
 
 
+def alert_route_daily_trend_report(spark: SparkSession, data_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
+    """Alerts per unordered pair of machines and UTC day, to see whether a skimming route grows."""
+    return A.alert_route_daily_trend(_alerts(spark, data_dir, limit_kmh))
+
+
+def card_alert_incidents_report(spark: SparkSession, data_dir: str, limit_kmh: float = EXAMPLE_LIMIT_KMH) -> DataFrame:
+    """Each card's overlapping alerts merged into incidents, one case for a reviewer instead of many pairs."""
+    return A.card_alert_incidents(_alerts(spark, data_dir, limit_kmh))
+
+
+def atm_compromise_candidates_report(spark: SparkSession, data_dir: str, limit_kmh: float = EXAMPLE_LIMIT_KMH) -> DataFrame:
+    """Per machine, the share of its cards that raised alerts after being used there: where cards may be copied."""
+    trx, atms = _inputs(spark, data_dir)
+    return A.atm_compromise_candidates(trx, impossible_travel(trx, atms, limit_kmh))
+
+
+def registry_update_alert_changes_report(spark: SparkSession, data_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
+    """Alerts that the current registry raises or withdraws, compared with the registry files delivered before."""
+    trx, atms = _inputs(spark, data_dir)
+    before = load_atms(read_table(spark, data_dir, "atm_file_lines"))
+    return A.alert_changes(impossible_travel(trx, before, limit_kmh), impossible_travel(trx, atms, limit_kmh))
+
+
 def atm_alert_involvement_report(spark: SparkSession, data_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
     """Alerts each machine takes part in."""
     return A.atm_alert_involvement(_alerts(spark, data_dir, limit_kmh))

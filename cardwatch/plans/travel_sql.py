@@ -6,6 +6,8 @@ of a card is ranked by the orientation order and every two ranks ``i < j`` form
 compare the Spark reports with these queries.
 """
 
+from cardwatch.plans.files_sql import LOAD_ATMS_SQL
+
 # Enriched rows ranked per card by (time, id, other fields), NULLs first, then by row identity.
 ENRICHED_ROWS_CTE = """
 atm AS (SELECT atm_id, latitude, longitude, row_number() OVER () AS atm_row FROM atm_sites),
@@ -33,7 +35,7 @@ raw_pairs AS (
          sin(radians(y.latitude - x.latitude) / 2) * sin(radians(y.latitude - x.latitude) / 2)
            + cos(radians(x.latitude)) * cos(radians(y.latitude))
              * sin(radians(y.longitude - x.longitude) / 2) * sin(radians(y.longitude - x.longitude) / 2) AS h,
-         x.arrival_time AS x_arrival, y.arrival_time AS y_arrival,
+         x.arrival_time AS x_arrival, y.arrival_time AS y_arrival, x.seq AS i, y.seq AS j,
          (x.latitude IS NULL OR x.longitude IS NULL OR y.latitude IS NULL OR y.longitude IS NULL) AS unlocated
   FROM enriched x JOIN enriched y ON x.card_id = y.card_id AND x.seq < y.seq
 ),
@@ -46,7 +48,7 @@ scored AS (
   SELECT pair_id, t1, t2, time_diff_min::BIGINT AS time_diff_min, distance_km,
          CASE WHEN time_diff_min > 0 THEN distance_km / (time_diff_min::DOUBLE / 60.0)
               WHEN distance_km > 0 THEN 'Infinity'::DOUBLE END AS speed_kmh,
-         x_arrival, y_arrival, unlocated
+         x_arrival, y_arrival, i, j, unlocated
   FROM km_pairs
 )"""
 )
@@ -204,3 +206,66 @@ SELECT (SELECT min(limit_kmh) FROM counted WHERE alerts <= 1000) AS limit_kmh,
 
 CARD_TRANSACTION_PAIRS_SQL = f"SELECT t1.card_id AS card_id, t1, t2 FROM (WITH {PAIRS_CTE} SELECT t1, t2 FROM scored)"
 
+
+ALERT_ROUTE_DAILY_TREND_SQL = f"""
+WITH {PAIRS_CTE}
+SELECT least(t1.atm_id, t2.atm_id) AS atm_a, greatest(t1.atm_id, t2.atm_id) AS atm_b,
+       (t2.trx_time AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS alerts, count(DISTINCT t1.card_id)::BIGINT AS cards
+FROM scored WHERE speed_kmh > 10 GROUP BY 1, 2, 3
+"""
+
+# An incident starts at each alert that no alert of the card that started earlier reaches.
+CARD_ALERT_INCIDENTS_SQL = f"""
+WITH {PAIRS_CTE},
+alerts AS (
+  SELECT t1.card_id AS card_id, t1.trx_time AS s, t2.trx_time AS e, t1, t2, speed_kmh FROM scored WHERE speed_kmh > 100
+),
+firsts AS (
+  SELECT DISTINCT card_id, s FROM alerts a
+  WHERE NOT EXISTS (SELECT 1 FROM alerts b WHERE b.card_id = a.card_id AND b.s < a.s AND b.e >= a.s)
+),
+placed AS (SELECT a.*, f.s AS incident_start FROM alerts a ASOF JOIN firsts f ON a.card_id = f.card_id AND a.s >= f.s),
+used AS (
+  SELECT card_id, incident_start, count(DISTINCT trx_id)::BIGINT AS transactions, count(DISTINCT atm_id)::BIGINT AS atms
+  FROM (SELECT card_id, incident_start, unnest([t1.trx_id, t2.trx_id]) AS trx_id, unnest([t1.atm_id, t2.atm_id]) AS atm_id FROM placed)
+  GROUP BY 1, 2
+)
+SELECT card_id, incident_start, max(e) AS incident_end, count(*)::BIGINT AS alerts,
+       any_value(transactions) AS transactions, any_value(atms) AS atms, max(speed_kmh) AS max_speed_kmh
+FROM placed JOIN used USING (card_id, incident_start) GROUP BY 1, 2
+"""
+
+ATM_COMPROMISE_CANDIDATES_SQL = f"""
+WITH {PAIRS_CTE},
+onsets AS (SELECT t1.card_id AS card_id, min(t1.trx_time) AS onset FROM scored WHERE speed_kmh > 100 GROUP BY 1)
+SELECT atm_id, count(DISTINCT card_id)::BIGINT AS cards,
+       count(DISTINCT card_id) FILTER (WHERE trx_time < onset)::BIGINT AS exposed_cards,
+       count(DISTINCT card_id) FILTER (WHERE trx_time < onset) / count(DISTINCT card_id) AS share
+FROM card_trx LEFT JOIN onsets USING (card_id) GROUP BY atm_id
+"""
+
+# Every located row, in order of arrival, against the row before it with the greatest time.
+STREAM_CARD_VELOCITY_STATE_SQL = f"""
+WITH {PAIRS_CTE},
+arrived AS (
+  SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY arrival_time, trx_time, trx_id, atm_id,
+              card_type NULLS FIRST, amount NULLS FIRST, latitude, longitude, seq) AS n
+  FROM enriched WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+),
+before AS (
+  SELECT card_id, seq, max({{'t': trx_time, 'n': n}}) OVER (PARTITION BY card_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM arrived
+),
+partners AS (SELECT b.card_id, least(b.seq, a.seq) AS i, greatest(b.seq, a.seq) AS j FROM before b JOIN arrived a ON a.card_id = b.card_id AND a.n = b.p.n)
+SELECT {PAIR_COLS} FROM scored s JOIN partners p ON s.t1.card_id = p.card_id AND s.i = p.i AND s.j = p.j
+WHERE speed_kmh > 10
+"""
+
+_BEFORE_UPDATE = PAIRS_CTE.replace("FROM atm_sites", f"FROM ({LOAD_ATMS_SQL})")
+
+REGISTRY_UPDATE_ALERT_CHANGES_SQL = f"""
+WITH before AS (WITH {_BEFORE_UPDATE} SELECT DISTINCT pair_id, t1, t2 FROM scored WHERE speed_kmh > 10),
+after AS (WITH {PAIRS_CTE} SELECT DISTINCT pair_id, t1, t2 FROM scored WHERE speed_kmh > 10)
+SELECT 'raised' AS change, * FROM (FROM after EXCEPT FROM before) UNION ALL
+SELECT 'withdrawn' AS change, * FROM (FROM before EXCEPT FROM after)
+"""

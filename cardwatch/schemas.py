@@ -68,6 +68,7 @@ TABLES = {
     "card_trx": CARD_TRX,
     "atm_sites": ATM_SITES,
     "trx_file_lines": TRX_FILE_LINES,
+    "trx_feed_lines": TRX_FILE_LINES,
     "atm_file_lines": TEXT_LINES,
     "note_lines": TEXT_LINES,
 }

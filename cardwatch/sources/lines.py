@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import is_number, lenient_timestamp, strict_timestamp
+from cardwatch.functions.times import seconds_between
 
 TRX_MIN_FIELDS = 7
 ATM_MIN_FIELDS = 6
@@ -147,3 +148,16 @@ def transaction_file_report(lines: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+
+
+def file_delivery_lag(lines: DataFrame) -> DataFrame:
+    """Per delivered file: its latest transaction, its last receipt and the whole seconds between them.
+
+    Malformed lines have no transaction time but leave their file in; a file of such lines only has no lag.
+    """
+    checked = transaction_line_checks(lines)
+    files = checked.groupBy("file_name").agg(
+        F.max(F.when(F.col("reason").isNull(), F.col("_t"))).alias("latest_trx_time"),
+        F.max("received_at").alias("last_received"),
+    )
+    return files.withColumn("lag_s", seconds_between(F.col("last_received"), F.col("latest_trx_time")))

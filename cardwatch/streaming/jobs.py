@@ -521,8 +521,14 @@ def run_live_socket_alerts(
 
 def line_alert_writer(atms: DataFrame, out_dir: str, limit_kmh: float, batch_s: int, window_s: int):
     """The ``foreachBatch`` function of the socket job: malformed lines are set aside, alerts printed."""
+    return judged_line_writer(atms, out_dir, alert_line_builder(limit_kmh, window_s, 4 * batch_s), window_s, print_lines)
+
+
+def judged_line_writer(atms: DataFrame, out_dir: str, build: Build, window_s: int, then=None):
+    """The ``foreachBatch`` function of jobs on judged lines: malformed lines go to ``out_dir/quarantine``,
+    transactions to the windows."""
     spec = WindowSpec("arrival_time", 2 * window_s, window_s)
-    alerts = windowed_writer(atms, out_dir, alert_line_builder(limit_kmh, window_s, 4 * batch_s), spec, pair_groups("arrival_time"), print_lines)
+    alerts = windowed_writer(atms, out_dir, build, spec, pair_groups("arrival_time"), then)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -534,6 +540,31 @@ def line_alert_writer(atms: DataFrame, out_dir: str, limit_kmh: float, batch_s:
     return write
 
 
+def run_file_alerts(
+    spark: SparkSession,
+    lines_path: str,
+    atms: DataFrame,
+    out_dir: str,
+    limit_kmh: float = DEFAULT_LIMIT_KMH,
+    batch_s: int = W.BATCH_SECONDS,
+    window_s: int = W.WINDOW_SECONDS,
+    keep_running: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame | StreamingQuery:
+    """Alerts per sliding arrival window from a folder where tables of transaction lines arrive.
+
+    A delivery's alerts are written before the next one is read, and a restart goes on where the job
+    stopped. With ``keep_running`` it looks for deliveries every ``batch_s`` seconds until it is stopped.
+    """
+    if window_s % batch_s:
+        raise ValueError("the window must be a multiple of the batch interval")
+    ensure_utc(spark)
+    typed = S.typed_line_stream(S.line_stream(spark, lines_path, max_files_per_trigger))
+    build = sliding_alerts_of(limit_kmh, window_s, 4 * batch_s, "arrival_time")
+    query = _start(typed, f"{out_dir}/_checkpoint", judged_line_writer(atms, out_dir, build, window_s), batch_s if keep_running else None)
+    return query if keep_running else read_windowed(spark, out_dir)
+
+
 def run_replayed_line_alerts(
     spark: SparkSession, lines_path: str, atm_lines: DataFrame, out_dir: str, limit_kmh: float = DEFAULT_LIMIT_KMH
 ) -> DataFrame:

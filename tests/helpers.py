@@ -46,7 +46,7 @@ def bag(rows):
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def duck(data_dir, tables=("card_trx", "atm_sites", "trx_file_lines", "atm_file_lines", "note_lines")):
+def duck(data_dir, tables=("card_trx", "atm_sites", "trx_file_lines", "trx_feed_lines", "atm_file_lines", "note_lines")):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:

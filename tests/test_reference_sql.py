@@ -20,6 +20,10 @@ CASES = [
     (travel.card_alert_summary_report, travel_sql.CARD_ALERT_SUMMARY_SQL),
     (travel.atm_route_alerts_report, travel_sql.ATM_ROUTE_ALERTS_SQL),
     (travel.atm_alert_involvement_report, travel_sql.ATM_ALERT_INVOLVEMENT_SQL),
+    (travel.alert_route_daily_trend_report, travel_sql.ALERT_ROUTE_DAILY_TREND_SQL),
+    (travel.card_alert_incidents_report, travel_sql.CARD_ALERT_INCIDENTS_SQL),
+    (travel.atm_compromise_candidates_report, travel_sql.ATM_COMPROMISE_CANDIDATES_SQL),
+    (travel.registry_update_alert_changes_report, travel_sql.REGISTRY_UPDATE_ALERT_CHANGES_SQL),
     (travel.top_speed_alerts_report, travel_sql.TOP_SPEED_ALERTS_SQL),
     (travel.same_minute_distant_pairs_report, travel_sql.SAME_MINUTE_DISTANT_PAIRS_SQL),
     (travel.unscorable_pairs_report, travel_sql.UNSCORABLE_PAIRS_SQL),
@@ -33,6 +37,7 @@ CASES = [
     (files.validate_transaction_lines_report, files_sql.VALIDATE_TRANSACTION_LINES_SQL),
     (files.validate_atm_lines_report, files_sql.VALIDATE_ATM_LINES_SQL),
     (files.transaction_file_report_report, files_sql.TRANSACTION_FILE_REPORT_SQL),
+    (files.file_delivery_lag_report, files_sql.FILE_DELIVERY_LAG_SQL),
     (quality.unknown_atm_transactions_report, quality_sql.UNKNOWN_ATM_TRANSACTIONS_SQL),
     (quality.conflicting_atm_records_report, quality_sql.CONFLICTING_ATM_RECORDS_SQL),
     (quality.duplicate_transactions_report, quality_sql.DUPLICATE_TRANSACTIONS_SQL),
@@ -53,6 +58,8 @@ CASES = [
     (streams.stream_window_card_groups_report, streams_sql.STREAM_WINDOW_CARD_GROUPS_SQL),
     (streams.stream_window_alert_counts_report, streams_sql.STREAM_WINDOW_ALERT_COUNTS_SQL),
     (streams.stream_transactions_report, files_sql.STREAM_TRANSACTIONS_SQL),
+    (streams.stream_files_impossible_travel_report, streams_sql.STREAM_FILES_IMPOSSIBLE_TRAVEL_SQL),
+    (streams.stream_card_velocity_state_report, travel_sql.STREAM_CARD_VELOCITY_STATE_SQL),
     (operators.card_transaction_pairs_report, travel_sql.CARD_TRANSACTION_PAIRS_SQL),
     (operators.parse_transaction_time_report, files_sql.PARSE_TRANSACTION_TIME_SQL),
     (operators.tokenize_words_report, text_sql.TOKENIZE_WORDS_SQL),

@@ -12,6 +12,7 @@ from cardwatch import schemas
 from cardwatch.sources import lines as L
 from cardwatch.streaming import jobs as J
 from cardwatch.streaming import sources as S
+from cardwatch.streaming.velocity import run_card_velocity
 from tests.helpers import lines_table
 from tests.test_golden_batch import ATM_LINES, TRX_LINES
 
@@ -101,3 +102,35 @@ def test_interval_pairs_are_reported_once(spark, tmp_dir):
     atms = _stream_input(spark, f"{tmp_dir}/in")
     out = J.run_interval_pairs(spark, f"{tmp_dir}/in", atms, f"{tmp_dir}/out", limit_kmh=100.0, interval_s=16)
     assert sorted(r.pair_id for r in out.collect()) == ["T01-T02", "T04-T05", "T11-T12"]
+
+
+def test_line_deliveries_are_reported_as_they_come(spark, tmp_dir):
+    atms = L.load_atms(lines_table(spark, ATM_LINES, "atms.txt").drop("received_at"))
+    lines = lines_table(spark, [*TRX_LINES, "not a transaction"])
+
+    def run(name):
+        return sorted(map(tuple, J.run_file_alerts(spark, f"{tmp_dir}/{name}", atms, f"{tmp_dir}/{name}-out", 100.0).collect()))
+
+    lines.write.parquet(f"{tmp_dir}/all")
+    want = run("all")
+    later = F.col("line_no") > 3
+    lines.where(later).write.parquet(f"{tmp_dir}/src/part=0")
+    first = run("src")
+    assert len(first) < len(want) and set(first) <= set(want)
+    lines.where(~later).write.parquet(f"{tmp_dir}/src/part=1")
+    assert run("src") == want
+    assert run("src") == want  # a restart without new input
+    assert [r["value"] for r in spark.read.parquet(f"{tmp_dir}/src-out/quarantine").collect()] == ["not a transaction"]
+
+
+def test_card_state_lasts_across_deliveries(spark, tmp_dir):
+    """One made-up card: A at 0, B at 10 minutes, then a late row of minute 5 and a row of minute 11."""
+    atms = spark.createDataFrame([("A", "a", "t", "", 10.0, 10.0), ("B", "b", "t", "", 50.0, 50.0), ("N", "n", "t", "", None, 1.0)], schemas.ATM_SITES)
+
+    def deliver(part, rows):
+        table = [(i, atm, "C", None, None, BASE + dt.timedelta(minutes=m), BASE + dt.timedelta(minutes=a)) for i, atm, m, a in rows]
+        spark.createDataFrame(table, schemas.CARD_TRX).coalesce(1).write.parquet(f"{tmp_dir}/in/part={part}")
+        return sorted(r["pair_id"] for r in run_card_velocity(spark, f"{tmp_dir}/in", atms, f"{tmp_dir}/out").collect())
+
+    assert deliver(0, [("T1", "A", 0, 0), ("T2", "B", 10, 10), ("T9", "N", 10, 10), ("T8", "X", 10, 10)]) == ["T1-T2"]
+    assert deliver(1, [("T3", "A", 5, 20), ("T4", "A", 11, 21)]) == ["T1-T2", "T2-T4", "T3-T2"]
