@@ -48,8 +48,10 @@ _ENDED_BY = {
 }
 _ENDS_PARAGRAPH = BLOCKS - {"body", "html", "option", "tr", "legend"}
 
-# A ">" in a quoted value does not end a tag; longer quotes are taken for stray marks.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]{0,2000}+"|'[^']{0,2000}+'|["'])*+)>""", re.S)
+# A quote opens a value only after "=", and a ">" in a quoted value does not end a tag. A quote that is
+# never closed is an ordinary character; at most one of each kind is searched for in vain.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 

@@ -23,6 +23,10 @@ from cardwatch.llm.warc_fixity import locate_damage, record_hashes, warc_records
         ("1 &lt; 2 &amp; <!-- no > --> 3 <a title='a > b'>c</a> </div> d", "1 < 2 & 3 c d"),
         ("<dl><dt>t<dd>d</dl><select><option>p<option>q</select>", "t\nd\n\np\nq"),
         ("a < b <unfinished", "a < b <unfinished"),
+        (f"<img src='data:{'x' * 5000}'>Visible text <a href='y'>link</a>", "Visible text link"),
+        (f'<i data-x="{"> " * 5000}">a</i> b <i title="c">d</i>', "a b d"),
+        ('<a href="x"">stray</a> <a href=y">mark</a> <a href="z">s</a>', "stray mark s"),
+        ('<a href="x>never closed</a>', "never closed"),
     ],
 )
 def test_layout(html, text):
@@ -32,6 +36,8 @@ def test_layout(html, text):
 def test_very_deep_and_broken_pages_take_little_time():
     assert visible_text("<div>" * 100_000 + "x") == "x"
     assert visible_text("<a title='" * 20_000 + ">") is not None
+    assert visible_text("<a b='>' " * 100_001 + '<a b=">') is not None
+    assert visible_text("<a b=' " + '<a b="> ' * 100_001) is not None
 
 
 def test_text_column(spark):
