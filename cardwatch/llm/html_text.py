@@ -24,8 +24,10 @@ from cardwatch.llm.tables import read_corpus
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup, and elements that are never shown.
-RAW = set("script style textarea title noscript iframe template".split())
-UNSEEN = set("head script style title noscript iframe template object svg datalist audio video canvas".split())
+RAW = set("script style textarea title noscript noframes iframe template".split())
+UNSEEN = set("head script style title noscript noframes iframe template object svg datalist audio video canvas".split())
+# What can stand in a head. Anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 # Elements on lines of their own, and those that also stand apart by an empty line.
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
@@ -78,19 +80,26 @@ class TreeBuilder:
         at, last = 0, html.rfind(">") + 1
         while found := _MARKUP.search(html, at, last):
             if found.start() > at:
-                self.stack[-1].children.append(unescape(html[at : found.start()]))
+                self._text(html[at : found.start()])
             at = found.end()
             tag, attributes = (found[2] or "").lower(), found[3]
             if tag and found[1]:
                 self._end({tag}, set() if tag in ("table", "body", "html") else {"table"})
             elif tag:
                 at = self._start(tag, attributes, html, at)
-        self.stack[-1].children.append(unescape(html[at:]))
+        self._text(html[at:])
+
+    def _text(self, source: str) -> None:
+        text = unescape(source)
+        if self.stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            self._end({"head"}, set())
+        self.stack[-1].children.append(text)
 
     def _start(self, tag: str, attributes: str, html: str, at: int) -> int:
+        if tag not in IN_HEAD:
+            self._end({"head"}, set())
         if tag in _ENDS_PARAGRAPH:
             self._end({"p"}, CELLS)
-            self._end({"head"}, set())
         if tag in _ENDED_BY:
             self._end(*_ENDED_BY[tag])
         node = Node(tag, tag in UNSEEN or bool(attributes) and _HIDDEN.search(attributes) is not None)

@@ -18,6 +18,10 @@ from cardwatch.llm.warc_fixity import locate_damage, record_hashes, warc_records
         ("<table><tr><th>name<th>n<tr><td>a b<td>10<tr><td>long name<td>7</table>", "name       n\na b        10\nlong name  7"),
         ("<table><tr><td><table><tr><td>in<td>ner</table><td>x</table>", "in  ner  x"),
         ("<head><title>t</title><style>p{}</style></head><body>x<script>if (a<b) '</p>'</script>y", "xy"),
+        ("<head><title>T</title><body>Text <b>more</b><br>end", "Text more\nend"),
+        ("<head>\n<meta charset=x><title>T</title>\n<b>Bold</b> text", "Bold text"),
+        ("<head><title>T</title><link href=x> Text<p>next", "Text\n\nnext"),
+        ("<head><noframes><b>no</b></noframes><style>p{}</style></head>yes", "yes"),
         ("a<div hidden>b<p>c</div>d<span style='color:red; display: none'>e</span>f", "adf"),
         ("x<pre>  a\n    b</pre>y", "x\n\n  a\n    b\n\ny"),
         ("1 &lt; 2 &amp; <!-- no > --> 3 <a title='a > b'>c</a> </div> d", "1 < 2 & 3 c d"),
