@@ -52,15 +52,27 @@ _ENDS_PARAGRAPH = BLOCKS - {"body", "html", "option", "tr", "legend"}
 
 # A quote opens a value only after "=", and a ">" in a quoted value does not end a tag. A quote that is
 # never closed is an ordinary character; at most one of each kind is searched for in vain.
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 # Columns wider than this are not filled up with spaces.
 WIDEST_ALIGNED = 60
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden, by ``hidden`` or by its style."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTES.findall(attributes):
+        values.setdefault(name.lower(), value)  # of repeated attributes the first counts
+    return "hidden" in values or _HIDING_STYLE.search(unescape(values.get("style", ""))) is not None
+
+
 @dataclass(slots=True)
 class Node:
     tag: str
@@ -102,7 +114,7 @@ class TreeBuilder:
             self._end({"p"}, CELLS)
         if tag in _ENDED_BY:
             self._end(*_ENDED_BY[tag])
-        node = Node(tag, tag in UNSEEN or bool(attributes) and _HIDDEN.search(attributes) is not None)
+        node = Node(tag, tag in UNSEEN or _hides(attributes))
         self.stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)

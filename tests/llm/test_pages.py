@@ -23,6 +23,8 @@ from cardwatch.llm.warc_fixity import locate_damage, record_hashes, warc_records
         ("<head><title>T</title><link href=x> Text<p>next", "Text\n\nnext"),
         ("<head><noframes><b>no</b></noframes><style>p{}</style></head>yes", "yes"),
         ("a<div hidden>b<p>c</div>d<span style='color:red; display: none'>e</span>f", "adf"),
+        ("<a title='the hidden gem of Rome'>a</a> <p aria-label=\"our hidden costs\" data-x='style=display:none'>b", "a\n\nb"),
+        ("<b style='backface-visibility: hidden'>a</b><b HIDDEN=''>b</b><b class=x style=display:none>c</b><b title='x'hidden>d</b>", "a"),
         ("x<pre>  a\n    b</pre>y", "x\n\n  a\n    b\n\ny"),
         ("1 &lt; 2 &amp; <!-- no > --> 3 <a title='a > b'>c</a> </div> d", "1 < 2 & 3 c d"),
         ("<dl><dt>t<dd>d</dl><select><option>p<option>q</select>", "t\nd\n\np\nq"),
