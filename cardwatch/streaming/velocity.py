@@ -1,73 +1,64 @@
-"""Velocity check of each arriving transaction against the card's latest one, kept as state.
+"""Velocity check of each arriving transaction against the card's latest one, kept from batch to batch.
 
-The state of a card is one row, its located transaction with the greatest time so far, so an alert needs
+What is kept of a card is one row, its located transaction with the greatest time so far, so an alert needs
 no window and no further transaction. A late row is compared but never replaces a newer one.
+
+The rows of a card in one micro-batch are divided into blocks by arrival time. Only the latest row of each
+block is carried on to the next ones, so a very busy card is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch.operators.joins import broadcast_if_small
 from cardwatch.operators.pairs import ORDER_FIELDS, above_limit, located, score_pairs
 from cardwatch.session import ensure_utc
-from cardwatch.streaming.jobs import DEFAULT_LIMIT_KMH, run_to_table
+from cardwatch.streaming.jobs import DEFAULT_LIMIT_KMH, _start
 from cardwatch.streaming.sources import transaction_stream
 
-# A card's rows are taken in this order, NULLs first; times are microseconds since 1970.
-_ROW = {
-    "arrival_us": "long", "trx_us": "long", "trx_id": "string", "atm_id": "string", "card_type": "string",
-    "amount": "double", "latitude": "double", "longitude": "double",
-}
-_STATE = ", ".join(f"{c} {t}" for c, t in _ROW.items())
-_COMPARED = "card_id string, " + ", ".join(f"{side}_{c} {t}" for side in ("new", "last") for c, t in _ROW.items())
-_TIME = list(_ROW).index("trx_us")
-
-
-def _nulls_first(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
-
-
-def _compare_with_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pairs every new row of a card with the latest transaction before it."""
-    rows = []
-    for batch in batches:
-        columns = (batch[c].astype(object).where(batch[c].notna(), None) for c in _ROW)
-        rows.extend(zip(*columns))
-    rows.sort(key=_nulls_first)
-    latest, compared = state.getOption, []
-    for row in rows:
-        if latest is not None:
-            compared.append((*key, *row, *latest))
-        if latest is None or row[_TIME] >= latest[_TIME]:
-            latest = row
-    state.update(latest)
-    if compared:
-        yield pd.DataFrame(compared, columns=["card_id", *[f"{side}_{c}" for side in ("new", "last") for c in _ROW]])
-
-
-def card_velocity(trx: DataFrame, atms: DataFrame, limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
-    """Alerts of a transaction stream, each from a new row and its card's latest located transaction."""
+BLOCK_SECONDS = 600
+
+# A card's rows are taken in the order of batch, arrival and then the other fields, NULLs first. The latest
+# row is the greatest of these structs: of equal times the row that was taken last.
+_ROW = ["trx_time", "batch", "arrival_time", *ORDER_FIELDS[1:]]
+
+
+def _carried(rows: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """``card_id, block, row, new``: the latest row of each card and block, and before them the one kept so far."""
+    tops = rows.groupBy("card_id", "block").agg(F.max("row").alias("row")).withColumn("new", F.lit(True))
+    if latest is None:
+        return tops
+    return latest.select("card_id", F.lit(None).cast("long").alias("block"), "row", F.lit(False).alias("new")).union(tops)
+
+
+def compared_rows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """Every new ``row`` of a card with ``last``, the latest transaction before it."""
+    blocks = W.partitionBy("card_id").orderBy("new", "block").rowsBetween(W.unboundedPreceding, -1)
+    before = carried.withColumn("row", F.max("row").over(blocks)).where("new and row is not null")
+    both = rows.select("card_id", "block", "row", F.lit(True).alias("new")).union(before.select("card_id", "block", "row", F.lit(False)))
+    within = W.partitionBy("card_id", "block").orderBy("new", "row.arrival_time", "row").rowsBetween(W.unboundedPreceding, -1)
+    return both.withColumn("last", F.max("row").over(within)).where("new and last is not null").select("row", "last")
+
+
+def velocity_writer(atms: DataFrame, out_dir: str, limit_kmh: float):
+    """The ``foreachBatch`` function: writes a batch's alerts, and the latest row of every card for the next batch."""
     places = broadcast_if_small(located(atms.select("atm_id", "latitude", "longitude")))
-    rows = trx.join(places, "atm_id").withColumns({"arrival_us": F.unix_micros("arrival_time"), "trx_us": F.unix_micros("trx_time")})
-    compared = (
-        rows.select("card_id", *_ROW)
-        .groupBy("card_id")
-        .applyInPandasWithState(_compare_with_latest, _COMPARED, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
 
-    def side(name: str):
-        fields = {"trx_time": F.timestamp_micros(f"{name}_trx_us"), "card_id": F.col("card_id")}
-        return F.struct(*[fields.get(c, F.col(f"{name}_{c}")).alias(c) for c in ORDER_FIELDS])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.join(places, "atm_id").withColumn("batch", F.lit(batch_id).cast("long"))
+        block = F.floor(F.unix_micros("arrival_time") / F.lit(BLOCK_SECONDS * 1_000_000))
+        rows = rows.select("card_id", block.alias("block"), F.struct(*_ROW).alias("row"))
+        latest = batch.sparkSession.read.parquet(f"{out_dir}/latest/{batch_id - 1}") if batch_id else None
+        carried = _carried(rows, latest)
+        carried.groupBy("card_id").agg(F.max("row").alias("row")).write.mode("overwrite").parquet(f"{out_dir}/latest/{batch_id}")
+        new, last = (F.struct(*[F.col(side)[c].alias(c) for c in ORDER_FIELDS]) for side in ("row", "last"))
+        pairs = compared_rows(rows, carried).select(F.least(new, last).alias("a"), F.greatest(new, last).alias("b"))
+        above_limit(score_pairs(pairs), limit_kmh).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
 
-    new, last = side("new"), side("last")
-    pairs = compared.select(F.least(new, last).alias("a"), F.greatest(new, last).alias("b"))
-    return above_limit(score_pairs(pairs), limit_kmh)
+    return write
 
 
 def run_card_velocity(
@@ -76,9 +67,9 @@ def run_card_velocity(
 ) -> DataFrame:
     """Check what has arrived at ``source_path`` since the last run and return all alerts so far.
 
-    The card states are part of the checkpoint, and the alerts go through an exactly-once file sink.
+    A batch that is replayed after a failure replaces its own alerts and latest rows.
     """
     ensure_utc(spark)
     stream = transaction_stream(spark, source_path, max_files_per_trigger)
-    run_to_table(card_velocity(stream, atms, limit_kmh), f"{out_dir}/_checkpoint", f"{out_dir}/alerts")
-    return spark.read.parquet(f"{out_dir}/alerts")
+    _start(stream, f"{out_dir}/_checkpoint", velocity_writer(atms, out_dir, limit_kmh))
+    return spark.read.parquet(f"{out_dir}/alerts").drop("batch")

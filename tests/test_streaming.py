@@ -134,3 +134,20 @@ def test_card_state_lasts_across_deliveries(spark, tmp_dir):
 
     assert deliver(0, [("T1", "A", 0, 0), ("T2", "B", 10, 10), ("T9", "N", 10, 10), ("T8", "X", 10, 10)]) == ["T1-T2"]
     assert deliver(1, [("T3", "A", 5, 20), ("T4", "A", 11, 21)]) == ["T1-T2", "T2-T4", "T3-T2"]
+
+
+def test_a_busy_card_is_compared_in_many_tasks(spark, tmp_dir):
+    """One made-up card that jumps between two machines every minute, delivered in two halves."""
+    atms = spark.createDataFrame([("A", "a", "t", "", 10.0, 10.0), ("B", "b", "t", "", 50.0, 50.0)], schemas.ATM_SITES)
+    rows = [(f"T{m:03}", "AB"[m % 2], "C", None, None, *[BASE + dt.timedelta(minutes=m)] * 2) for m in range(400)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for part in (0, 1):
+            spark.createDataFrame(rows[200 * part : 200 * part + 200], schemas.CARD_TRX).write.parquet(f"{tmp_dir}/in/part={part}")
+            found = run_card_velocity(spark, f"{tmp_dir}/in", atms, f"{tmp_dir}/out")
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["pair_id"] for r in found.collect()) == [f"T{m:03}-T{m + 1:03}" for m in range(399)]
+    assert found.select(F.input_file_name()).distinct().count() > 4
