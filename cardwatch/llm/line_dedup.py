@@ -1,15 +1,21 @@
 """Removing repeated and nearly repeated lines across a corpus, by deletion neighbourhoods.
 
 Lines are compared as sequences of words. Of equal lines the earliest (by document id, then line)
-stays. A line of at least ``MIN_NEAR_WORDS`` words also goes if an earlier line turns into it by
-one edit: a word replaced, inserted or deleted. Such lines are found without comparing pairs: every
-line emits a hash of what is left when one of its words is deleted, for each of its words, and
-lines within one edit share such a hash. Each hash keeps only its earliest line as the partner of
-all others, so a line with thousands of variants costs one row for each. Partners are then compared
-word by word.
-
-A deletion neighbourhood has as many hashes as the line has words, so lines that cannot have a
-partner are set aside first: one edit leaves the first or the second half of a line untouched.
+stays. A line of at least ``MIN_NEAR_WORDS`` words also goes if an earlier line turns into it by few
+edits, each a word replaced, inserted or deleted: one edit, or one for every ``WORDS_AN_EDIT`` words
+of the shorter line if that is more.
+
+Short lines, with one edit, are found without comparing pairs: every line emits a hash of what is
+left when one of its words is deleted, for each of its words, and lines within one edit share such a
+hash. Each hash keeps only its earliest line as the partner of all others, so a line with thousands
+of variants costs one row for each. Partners are then compared word by word. A deletion neighbourhood
+has as many hashes as the line has words, so lines that cannot have a partner are set aside first:
+one edit leaves the first or the second half of a line untouched.
+
+Long lines are found by their runs of ``RUN_WORDS`` words. An edit changes at most that many runs, so
+two lines within e edits share one of the ``e * RUN_WORDS + 1`` rarest runs of each. Most lines have
+more runs than that which no other line has, and are done. The others are compared with the earliest
+line of each of these runs, and only those still without a partner with all earlier ones.
 
 Defined cases: NULL texts and blank lines stay as they are; equal rows of one document are repeated
 lines too, of which one stays in each; an empty table gives an empty result.
@@ -29,6 +35,9 @@ from cardwatch.llm.tables import materialise, read_corpus
 from cardwatch.operators.joins import broadcast_if_small
 
 MIN_NEAR_WORDS = 8
+WORDS_AN_EDIT = 10
+LONG_WORDS = 2 * WORDS_AN_EDIT  # from here on more than one edit is allowed
+RUN_WORDS = 4
 
 # What a hash of a neighbourhood stands for.
 REPLACED, SHORTENED, WHOLE = 0, 1, 2
@@ -43,7 +52,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 def hashed_lines(text: str | None) -> tuple[list[int], list[int], list[list[int]]]:
     """Numbers, hashes and half-line hashes of the lines that have words.
 
-    A line of enough words has four half-line hashes: its first and second half, as cut for its own
+    A short line of enough words has four half-line hashes: its first and second half, as cut for its own
     length and for one word less. Two lines within one edit have a cut in common, and one half of it.
     """
     numbers, hashes, keys = [], [], []
@@ -52,7 +61,7 @@ def hashed_lines(text: str | None) -> tuple[list[int], list[int], list[list[int]
             n = len(words)
             numbers.append(number)
             hashes.append(_hash(words))
-            keys.append([h for m in (n, n - 1) for h in (_hash(words[: m // 2], 2 * m), _hash(words[n - m + m // 2 :], 2 * m + 1))] if n >= MIN_NEAR_WORDS else [])
+            keys.append([h for m in (n, n - 1) for h in (_hash(words[: m // 2], 2 * m), _hash(words[n - m + m // 2 :], 2 * m + 1))] if MIN_NEAR_WORDS <= n <= LONG_WORDS else [])
     return numbers, hashes, keys
 
 
@@ -96,12 +105,26 @@ def neighbourhood(line: str, halves: int = FIRST | SECOND) -> tuple[np.ndarray,
     return np.concatenate([replaced, shortened, whole]).view(np.int64), kinds
 
 
-def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
-    """Whether one word replaced, inserted or deleted turns one list of words into the other."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+def within_edits(a: list[bytes], b: list[bytes]) -> bool:
+    """Whether as few edits as their length allows turn one list of words into the other."""
+    allowed = max(min(len(a), len(b)) // WORDS_AN_EDIT, 1)
+    shift = len(b) - len(a)
+    if abs(shift) > allowed:
+        return False
+    # how many words of a are matched at most, by how far b is ahead
+    reached: dict[int, int] = {}
+    for edits in range(allowed + 1):
+        further = {}
+        for ahead in range(-edits, edits + 1):
+            at = max(reached.get(ahead, -1) + 1, reached.get(ahead + 1, -1) + 1, reached.get(ahead - 1, 0)) if edits else 0
+            at = min(at, len(a), len(b) - ahead)
+            while at < len(a) and at + ahead < len(b) and a[at] == b[at + ahead]:
+                at += 1
+            further[ahead] = at
+        reached = further
+        if reached.get(shift, -1) >= len(a):
+            return True
+    return False
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
@@ -117,8 +140,71 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
     )
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The ``line_hash`` of every line that is one edit away from an earlier line.
+def line_runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct runs of words of every long line: ``run, line_hash, spare``.
+
+    ``spare`` is the number of runs beyond the rarest ones, of which near lines share one.
+    """
+    for batch in texts:
+        seen, found = set(), []
+        for text in batch["text"]:
+            for line in (text or "").encode().split(b"\n"):
+                words = line.split()
+                if len(words) < LONG_WORDS or (line_hash := _hash(words)) in seen:
+                    continue
+                seen.add(line_hash)
+                hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
+                runs = hashes[: 1 - RUN_WORDS].copy()
+                for k in range(1, RUN_WORDS):
+                    runs = runs * np.uint64(_BASE) + hashes[k : len(hashes) - RUN_WORDS + 1 + k]
+                runs = np.unique(runs)
+                found.append((runs, line_hash, len(runs) - len(words) // WORDS_AN_EDIT * RUN_WORDS - 1))
+        if found:
+            runs, line_hashes, spare = zip(*found)
+            sizes = [len(r) for r in runs]
+            yield pd.DataFrame({"run": np.concatenate(runs).view(np.int64), "line_hash": np.repeat(line_hashes, sizes), "spare": np.repeat(np.array(spare, dtype=np.int32), sizes)})
+
+
+def _with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` with the ``line`` that stands there."""
+    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(F.struct("doc_id", "line_no").alias("place"), "line")
+    return materialise(texts.join(broadcast_if_small(places), "place"), "lines")
+
+
+def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``line_hash`` of the pairs ``line_hash, partner_hash`` that are within the allowed edits."""
+
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([within_edits(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
+
+    partners = lines.select(F.col("line_hash").alias("partner_hash"), F.col("line").alias("partner_line"))
+    return pairs.join(lines, "line_hash").join(partners, "partner_hash").where(near("line", "partner_line")).select("line_hash").distinct()
+
+
+def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``line_hash`` of every long line that is few edits away from an earlier one."""
+    # shuffled once for both uses, as both read all columns and need no further filter
+    runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, spare int").where("run is not null and line_hash is not null").repartition("run")
+    ends = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("spare").alias("most")]
+    shared = runs.groupBy("run").agg(*ends, F.count("*").alias("owners")).where("low < high and most is not null")
+    rarest = F.sort_array(F.collect_set(F.struct("owners", "run")))
+    keyed = runs.join(shared.select("run", "owners").hint("shuffle_hash"), "run").groupBy("line_hash").agg(rarest.alias("runs"), F.first("spare").alias("spare"))
+    keyed = keyed.where("size(runs) > spare").selectExpr("line_hash", "slice(runs, 1, size(runs) - greatest(spare, 0)).run as runs")
+    keyed = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash"), "lines")
+    lines = _with_text(docs, keyed.select("place", "line_hash"))
+
+    members = keyed.select(F.explode("runs").alias("run"), "place", "line_hash")
+    earliest = members.groupBy("run").agg(F.min(F.struct("place", "line_hash")).alias("first"))
+    to_first = members.join(earliest, "run").where("first.place < place").select("line_hash", F.col("first.line_hash").alias("partner_hash")).distinct()
+    found = materialise(_near(to_first, lines), "lines")
+    others = members.select("run", F.col("place").alias("partner_place"), F.col("line_hash").alias("partner_hash"))
+    rest = members.join(found, "line_hash", "left_anti").join(others, "run").where("partner_place < place").select("line_hash", "partner_hash").distinct()
+    return found.union(_near(rest.join(to_first, ["line_hash", "partner_hash"], "left_anti"), lines))
+
+
+def near_short_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``line_hash`` of every short line that is one edit away from an earlier line.
 
     ``distinct`` has ``line_hash``, ``keys`` and the first ``place`` of every distinct line.
     """
@@ -127,9 +213,7 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     # where one half is shared, the edit is in the other
     other = F.when(F.col("half") % 2 == 0, SECOND).otherwise(FIRST)
     hopeful = keyed.join(shared, "hash", "left_semi").groupBy("line_hash").agg(F.bit_or(other).alias("halves"))
-    places = materialise(distinct.join(hopeful, "line_hash").select("place", "line_hash", "halves"), "lines")
-    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(F.struct("doc_id", "line_no").alias("place"), "line")
-    lines = materialise(texts.join(broadcast_if_small(places), "place"), "lines")
+    lines = _with_text(docs, materialise(distinct.join(hopeful, "line_hash").select("place", "line_hash", "halves"), "lines"))
 
     hashes = _neighbourhoods(lines).repartition("hash")  # once, for both uses
     earliest = hashes.groupBy("hash").agg(
@@ -145,13 +229,7 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         hashes.join(earliest, "hash").select("owner", partner.alias("partner"))
         .where("partner.place < owner.place").select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash")).distinct()
     )
-
-    @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
-
-    partners = lines.select(F.col("line_hash").alias("partner_hash"), F.col("line").alias("partner_line"))
-    return pairs.join(lines, "line_hash").join(partners, "partner_hash").where(near("line", "partner_line")).select("line_hash").distinct()
+    return _near(pairs, lines)
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -159,7 +237,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     lines = materialise(document_lines(docs).select("place", "line_hash", "keys"), "lines")
     distinct = lines.groupBy("line_hash").agg(F.min("place").alias("place"), F.any_value("keys").alias("keys"), F.count("*").alias("copies"))
     distinct = materialise(distinct, "lines")
-    near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
+    near = near_short_repeats(docs, distinct).union(near_long_repeats(docs, distinct)).distinct().withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line_hash", "left").where("copies > 1 or near").select("line_hash", F.col("place").alias("first"), "near")
     later = lines.join(repeated, "line_hash").where("near or place <> first")
     return later.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_nos"))

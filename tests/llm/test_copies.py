@@ -97,6 +97,28 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert sum(r["cut_lines"] for r in found) == len(lines) - sum(map(len, want.values()))
 
 
+def test_near_repeats_of_long_lines_equal_all_pairs(spark):
+    """Made-up lines of 18 to 70 words with up to 8 edits, some of which share a long passage."""
+    rng = random.Random(7)
+    vocabulary = [f"w{k}" for k in range(300)]
+    passage = rng.choices(vocabulary, k=30)
+    lines = [rng.choices(vocabulary, k=rng.randrange(18, 70)) for _ in range(20)] + [passage + rng.choices(vocabulary, k=12) for _ in range(10)] + [["ha"] * n for n in (20, 22, 25, 40)]
+    for _ in range(150):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randrange(9)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randrange(2)] = [rng.choice(vocabulary)] * rng.randrange(2)
+        lines.append(line)
+    rng.shuffle(lines)
+    want = [
+        not any(x == line or edit_distance(x, line) <= max(min(len(x), len(line)) // line_dedup.WORDS_AN_EDIT, 1) for x in lines[:k])
+        for k, line in enumerate(lines)
+    ]
+    found = line_dedup.without_repeated_lines(documents(spark, [" ".join(x) for x in lines])).select("doc_id", "cut_lines").collect()
+    assert {r["doc_id"]: r["cut_lines"] == 0 for r in found} == dict(enumerate(want))
+    assert 40 < sum(want) < 140
+
+
 def test_blank_lines_stay(spark):
     found = line_dedup.without_repeated_lines(documents(spark, ["a b\n\n\nc", "\n\na  b\nd", None])).orderBy("doc_id").select(F.col("text")).collect()
     assert [r["text"] for r in found] == ["a b\n\n\nc", "\n\nd", None]
