@@ -15,7 +15,7 @@ from cardwatch.llm.line_dedup import without_repeated_lines
 from cardwatch.llm.mixing import mixed_documents
 from cardwatch.llm.packing import packed_documents
 from cardwatch.llm.simhash import distinct_documents
-from cardwatch.llm.tables import materialise, read_corpus
+from cardwatch.llm.tables import WORD_PATTERN, materialise, read_corpus
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier document has; those left without text go."""
-    cut = without_repeated_lines(docs).where((F.col("cut_lines") == 0) | (F.trim("text") != ""))
+    cut = without_repeated_lines(docs).where((F.col("cut_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from cardwatch.llm import line_dedup, simhash
 from cardwatch.llm.graph import connected_components
+from corpus_pipeline import line_dedup as line_dedup_stage
 
 from .conftest import documents
 
@@ -124,6 +125,11 @@ def test_blank_lines_stay(spark):
     assert [r["text"] for r in found] == ["a b\n\n\nc", "\n\nd", None]
 
 
+def test_copies_left_with_blank_lines_only_go(spark):
+    docs = documents(spark, ["a b\n\n\nc", "a b\n\n\nc", "\n\n"])
+    assert sorted(r["doc_id"] for r in line_dedup_stage(spark, docs, "").collect()) == [0, 2]
+
+
 def test_neighbourhood_of_equal_words_is_shared():
     hashes, kinds = line_dedup.neighbourhood("x x x")
     shorter, shorter_kinds = line_dedup.neighbourhood("x x")
