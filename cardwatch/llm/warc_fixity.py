@@ -84,7 +84,7 @@ def _unequal(a: DataFrame, b: DataFrame, place: str) -> DataFrame:
 def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     """``archive, offset, damage`` of every record in which a replica differs from the original.
 
-    Both tables have ``archive, offset, length, hash``. ``damage`` is ``changed``, ``missing`` (from
+    Both tables have ``archive, record_id, offset, length, hash``; ``offset`` is the original's if it has the record. ``damage`` is ``changed``, ``missing`` (from
     the replica) or ``extra`` (only there).
     """
     end = original.select("offset").union(replica.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -96,6 +96,9 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
         if suspects is not None:
             a, b = (_within(x, _range("node", FANOUT), suspects) for x in (a, b))
         suspects = materialise(_unequal(a, b, "node").select("archive", "node"), "merkle")
-    a, b = (_within(x, _range("offset", RANGE_BYTES), suspects).groupBy("archive", "offset").agg(_joined_hash("length", "hash")) for x in (original, replica))
+    # a lost record shifts all after it, so records are matched by their id and not by their place
+    a, b = (_within(x, _range("offset", RANGE_BYTES), suspects).groupBy("archive", "record_id").agg(F.min("offset").alias("offset"), _joined_hash("length", "hash")) for x in (original, replica))
     damage = F.when(F.col("right").isNull(), "missing").when(F.col("left").isNull(), "extra").otherwise("changed")
-    return _unequal(a, b, "offset").select("archive", "offset", damage.alias("damage"))
+    places = a.select("archive", "record_id", "offset").join(b.select("archive", "record_id", F.col("offset").alias("there")), ["archive", "record_id"], "full")
+    found = _unequal(a, b, "record_id").join(places, ["archive", "record_id"])
+    return found.select("archive", F.coalesce("offset", "there").alias("offset"), damage.alias("damage"))

@@ -64,3 +64,11 @@ def test_damaged_records_are_located(spark):
     assert locate_damage(original, original).count() == 0
     assert locate_damage(original.limit(0), original.limit(0)).count() == 0
     assert locate_damage(original, original.limit(0)).count() == 3000
+
+
+def test_records_after_a_lost_one_are_sound(spark):
+    pages = spark.createDataFrame([(k, f"http://x/{k}", f"<p>{k}" * 50) for k in range(1000)], "page_id long, url string, html string")
+    hashes = record_hashes(warc_records(pages))
+    original = with_offsets(hashes).cache()
+    damage = locate_damage(original, with_offsets(hashes.where("page_id <> 77"))).collect()
+    assert [tuple(r)[1:] for r in damage] == [(original.where("page_id = 77").first()["offset"], "missing")]
