@@ -12,6 +12,9 @@ Each module holds one operator and the report functions that apply it to a folde
 - ``vector_search``: nearest neighbours by a permutation index
 - ``line_dedup``: near-duplicate lines by deletion neighbourhoods
 - ``token_store``: token files of directly addressable codes
+- ``repetition``: passages that repeat themselves, by convolution of blocks
+- ``personal_data``: personal data by patterns, checksums and context words
+- ``importance``: documents that resemble a target corpus, by importance resampling
 
 Nothing outside this package imports it.
 """
