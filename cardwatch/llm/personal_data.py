@@ -184,12 +184,15 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_corpus(spark, data_dir, "documents"))
     clear = [k.name for k in CLEAR_KINDS]
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in clear],
+        *[number(k).alias(f"n_{k}") for k in clear],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(clear))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -1,7 +1,9 @@
 """Clear spans against plain regular expressions, doubtful ones by their context. All data here is made up."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -71,3 +73,16 @@ def test_documents(spark, odd_documents, no_documents):
     assert [tuple(s)[:3] for s in pd_.find_personal_data(texts).orderBy("doc_id").collect()[2]["spans"]] == [("email", 3, 9)]
     masked = pd_.without_personal_data(texts).orderBy("doc_id").collect()
     assert [r["text"] for r in masked] == ["mail <email> or <ip>.", None, "é😀 <email>"]
+
+
+def test_report_equals_plain_patterns(spark, data_root):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
+    rows = pd_.personal_data_report(spark, f"{data_root}/sf0.01").collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    for row in rows:
+        plain = list(plain_spans(texts[row["doc_id"]]))
+        many = Counter(kind for kind, _, _ in plain)
+        assert [row[f"n_{kind}"] for kind in PLAIN] == [many[kind] for kind in PLAIN]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert row["spans"].startswith(listed)
