@@ -12,10 +12,11 @@ of variants costs one row for each. Partners are then compared word by word. A d
 has as many hashes as the line has words, so lines that cannot have a partner are set aside first:
 one edit leaves the first or the second half of a line untouched.
 
-Long lines are found by their runs of ``RUN_WORDS`` words. An edit changes at most that many runs, so
-two lines within e edits share one of the ``e * RUN_WORDS + 1`` rarest runs of each. Most lines have
-more runs than that which no other line has, and are done. The others are compared with the earliest
-line of each of these runs, and only those still without a partner with all earlier ones.
+Long lines are found by what is left when all words but a few neighbours are deleted. One edit in ten
+words leaves at least seven words in a row untouched (six in lines of twenty words). These hold four runs of
+``RUN_WORDS`` words (three), and every line keeps the run with the least hash among every four (three), so two
+near lines keep one in common. Lines of similar length that have it at a similar place are compared, first
+with the earliest line of each run and length, and only those still without a partner with all earlier ones.
 
 Defined cases: NULL texts and blank lines stay as they are; equal rows of one document are repeated
 lines too, of which one stays in each; an empty table gives an empty result.
@@ -27,7 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,6 +40,9 @@ MIN_NEAR_WORDS = 8
 WORDS_AN_EDIT = 10
 LONG_WORDS = 2 * WORDS_AN_EDIT  # from here on more than one edit is allowed
 RUN_WORDS = 4
+RUNS_BY_CHOICE = 4
+SHORTEST_LONG_WORDS = 22  # lines within two edits of one of LONG_WORDS
+WORDS_AT_ONCE = 200_000
 
 # What a hash of a neighbourhood stands for.
 REPLACED, SHORTENED, WHOLE = 0, 1, 2
@@ -140,29 +145,51 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct runs of words of every long line: ``run, line_hash, spare``.
+def _chosen_runs(lines: list[list[bytes]], line_hashes: list[int]) -> pd.DataFrame:
+    """Some runs of words of every line: ``run, line_hash, words, place_in_line``.
 
-    ``spare`` is the number of runs beyond the rarest ones, of which near lines share one.
+    Chosen are the runs with the least hash among every ``RUNS_BY_CHOICE`` neighbours, or one fewer in the
+    shortest lines. Lines that have as many neighbours in common thus choose the same run there. A run that a
+    line chooses at several places has the place -1.
     """
+    sizes = np.array([len(words) for words in lines])
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    hashes = np.array([xxh64_intdigest(w) for words in lines for w in words], dtype=np.uint64)
+    runs = hashes[: 1 - RUN_WORDS].copy()
+    for k in range(1, RUN_WORDS):
+        runs = runs * np.uint64(_BASE) + hashes[k : len(hashes) - RUN_WORDS + 1 + k]
+    runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)  # so that the order says nothing about the words
+    chosen = np.zeros(len(runs), dtype=bool)
+    for neighbours, able in ((RUNS_BY_CHOICE, sizes > 0), (RUNS_BY_CHOICE - 1, sizes <= SHORTEST_LONG_WORDS)):
+        least = sliding_window_view(runs, neighbours).argmin(axis=1) + np.arange(len(runs) - neighbours + 1)
+        inside = np.arange(len(least)) + neighbours + RUN_WORDS - 1 <= ends[: len(least)]
+        chosen[least[inside & np.repeat(able, sizes)[: len(least)]]] = True
+    at = np.flatnonzero(chosen)
+    owner = np.repeat(np.arange(len(lines)), sizes)[at]
+    found = pd.DataFrame({"run": runs[at].view(np.int64), "line_hash": np.array(line_hashes)[owner], "words": sizes[owner].astype(np.int32)})
+    found["place_in_line"] = (at - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32)
+    found.loc[found.duplicated(["run", "line_hash"], keep=False), "place_in_line"] = -1
+    return found.drop_duplicates(["run", "line_hash"])
+
+
+def line_runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The chosen runs of every long line. Lines repeated close by are passed over."""
     for batch in texts:
-        seen, found = set(), []
+        seen, lines, line_hashes, held = set(), [], [], 0
         for text in batch["text"]:
             for line in (text or "").encode().split(b"\n"):
                 words = line.split()
                 if len(words) < LONG_WORDS or (line_hash := _hash(words)) in seen:
                     continue
                 seen.add(line_hash)
-                hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
-                runs = hashes[: 1 - RUN_WORDS].copy()
-                for k in range(1, RUN_WORDS):
-                    runs = runs * np.uint64(_BASE) + hashes[k : len(hashes) - RUN_WORDS + 1 + k]
-                runs = np.unique(runs)
-                found.append((runs, line_hash, len(runs) - len(words) // WORDS_AN_EDIT * RUN_WORDS - 1))
-        if found:
-            runs, line_hashes, spare = zip(*found)
-            sizes = [len(r) for r in runs]
-            yield pd.DataFrame({"run": np.concatenate(runs).view(np.int64), "line_hash": np.repeat(line_hashes, sizes), "spare": np.repeat(np.array(spare, dtype=np.int32), sizes)})
+                lines.append(words)
+                line_hashes.append(line_hash)
+                held += len(words)
+                if held >= WORDS_AT_ONCE:
+                    yield _chosen_runs(lines, line_hashes)
+                    lines, line_hashes, held = [], [], 0
+        if lines:
+            yield _chosen_runs(lines, line_hashes)
 
 
 def _with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -182,25 +209,41 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.join(lines, "line_hash").join(partners, "partner_hash").where(near("line", "partner_line")).select("line_hash").distinct()
 
 
+def _may_be_near(a: str, b: str) -> Column:
+    """Whether two lines that share a run may be within the allowed edits, by their lengths and where it stands.
+
+    Edits move the run, and change what is left after it, by one word each at most.
+    """
+    words, others, at, other_at = (F.col(f"{side}.{c}") for c in ("words", "place_in_line") for side in (a, b))
+    allowed = F.greatest(F.floor(F.least(words, others) / WORDS_AN_EDIT), F.lit(1))
+    moved = (F.abs(at - other_at) <= allowed) & (F.abs((words - at) - (others - other_at)) <= allowed)
+    return (F.abs(words - others) <= allowed) & ((at < 0) | (other_at < 0) | moved)
+
+
 def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``line_hash`` of every long line that is few edits away from an earlier one."""
     # shuffled once for both uses, as both read all columns and need no further filter
-    runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, spare int").where("run is not null and line_hash is not null").repartition("run")
-    ends = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("spare").alias("most")]
-    shared = runs.groupBy("run").agg(*ends, F.count("*").alias("owners")).where("low < high and most is not null")
-    rarest = F.sort_array(F.collect_set(F.struct("owners", "run")))
-    keyed = runs.join(shared.select("run", "owners").hint("shuffle_hash"), "run").groupBy("line_hash").agg(rarest.alias("runs"), F.first("spare").alias("spare"))
-    keyed = keyed.where("size(runs) > spare").selectExpr("line_hash", "slice(runs, 1, size(runs) - greatest(spare, 0)).run as runs")
-    keyed = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash"), "lines")
-    lines = _with_text(docs, keyed.select("place", "line_hash"))
-
-    members = keyed.select(F.explode("runs").alias("run"), "place", "line_hash")
-    earliest = members.groupBy("run").agg(F.min(F.struct("place", "line_hash")).alias("first"))
-    to_first = members.join(earliest, "run").where("first.place < place").select("line_hash", F.col("first.line_hash").alias("partner_hash")).distinct()
+    runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, words int, place_in_line int").where("run is not null and line_hash is not null").repartition("run")
+    ends = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("words").alias("longest"), F.max("place_in_line").alias("last")]
+    shared = runs.groupBy("run").agg(*ends).where("low < high and longest > last").select("run")
+    keyed = runs.join(shared.hint("shuffle_hash"), "run", "left_semi").distinct()
+    # lengths within the allowed edits are of the same class or of neighbouring ones
+    length_class = F.floor(F.log(1 + 1.2 / WORDS_AN_EDIT, "words")).cast("int")
+    owner = F.struct("place", "line_hash", "words", "place_in_line").alias("owner")
+    members = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash").select("run", length_class.alias("length_class"), owner), "lines")
+    lines = _with_text(docs, members.select("owner.place", "owner.line_hash").distinct())
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(_may_be_near("owner", "partner"))
+        return close.select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash")).distinct()
+
+    earliest = members.groupBy("run", "length_class").agg(F.min("owner").alias("partner"))
+    to_first = candidates(members.join(earliest, ["run", "length_class"]))
     found = materialise(_near(to_first, lines), "lines")
-    others = members.select("run", F.col("place").alias("partner_place"), F.col("line_hash").alias("partner_hash"))
-    rest = members.join(found, "line_hash", "left_anti").join(others, "run").where("partner_place < place").select("line_hash", "partner_hash").distinct()
-    return found.union(_near(rest.join(to_first, ["line_hash", "partner_hash"], "left_anti"), lines))
+    rest = members.join(found.withColumnRenamed("line_hash", "found"), F.col("owner.line_hash") == F.col("found"), "left_anti")
+    rest = rest.withColumn("length_class", F.explode(F.sequence(F.col("length_class") - 1, F.col("length_class") + 1)))
+    to_all = candidates(rest.join(members.withColumnRenamed("owner", "partner"), ["run", "length_class"]))
+    return found.union(_near(to_all, lines))
 
 
 def near_short_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
