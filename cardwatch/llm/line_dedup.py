@@ -13,9 +13,9 @@ has as many hashes as the line has words, so lines that cannot have a partner ar
 one edit leaves the first or the second half of a line untouched.
 
 Long lines are found by what is left when all words but a few neighbours are deleted. One edit in ten
-words leaves at least seven words in a row untouched (six in lines of twenty words). These hold four runs of
-``RUN_WORDS`` words (three), and every line keeps the run with the least hash among every four (three), so two
-near lines keep one in common. Lines of similar length that have it at a similar place are compared, first
+words leaves six to nine words in a row untouched, more in longer lines. These hold three to six neighbouring runs
+of ``RUN_WORDS`` words, and every line keeps the run with the least hash among as many neighbours, so two near
+lines keep one in common. Lines of similar length that have it at a similar place are compared, first
 with the earliest line of each run and length, and only those still without a partner with all earlier ones.
 
 Defined cases: NULL texts and blank lines stay as they are; equal rows of one document are repeated
@@ -25,6 +25,7 @@ lines too, of which one stays in each; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,6 @@ MIN_NEAR_WORDS = 8
 WORDS_AN_EDIT = 10
 LONG_WORDS = 2 * WORDS_AN_EDIT  # from here on more than one edit is allowed
 RUN_WORDS = 4
-RUNS_BY_CHOICE = 4
-SHORTEST_LONG_WORDS = 22  # lines within two edits of one of LONG_WORDS
 WORDS_AT_ONCE = 200_000
 
 # What a hash of a neighbourhood stands for.
@@ -114,7 +113,8 @@ def within_edits(a: list[bytes], b: list[bytes]) -> bool:
     """Whether as few edits as their length allows turn one list of words into the other."""
     allowed = max(min(len(a), len(b)) // WORDS_AN_EDIT, 1)
     shift = len(b) - len(a)
-    if abs(shift) > allowed:
+    # an edit takes away one word at most
+    if abs(shift) > allowed or len(set(a).difference(b)) > allowed or len(set(b).difference(a)) > allowed:
         return False
     # how many words of a are matched at most, by how far b is ahead
     reached: dict[int, int] = {}
@@ -145,22 +145,46 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
     )
 
 
+def _untouched(words: int) -> int:
+    """The fewest words in a row that are left alone in a line of so many, with as many edits as it may have."""
+    edits = words // WORDS_AN_EDIT
+    return -(-(words - edits) // (edits + 1))
+
+
+def _choices() -> list[tuple[int, int, float]]:
+    """Among how many neighbouring runs lines choose: the number, and the shortest and longest lines that do so.
+
+    Two near lines choose by the number that fits the shorter one, so the ranges overlap.
+    """
+    last = WORDS_AN_EDIT**2  # as many words are left alone in all longer lines
+    least = {n: min(_untouched(m) for m in range(n, 2 * last)) for n in range(LONG_WORDS, last + 1)}
+    lengths = {u: [n for n in least if least[n] == u] for u in sorted(set(least.values()))}
+    return [(u - RUN_WORDS + 1, min(ns), float("inf") if last in ns else max(ns) + max(ns) // WORDS_AN_EDIT) for u, ns in lengths.items()]
+
+
+CHOICES = _choices()
+
+
 def _chosen_runs(lines: list[list[bytes]], line_hashes: list[int]) -> pd.DataFrame:
     """Some runs of words of every line: ``run, line_hash, words, place_in_line``.
 
-    Chosen are the runs with the least hash among every ``RUNS_BY_CHOICE`` neighbours, or one fewer in the
-    shortest lines. Lines that have as many neighbours in common thus choose the same run there. A run that a
-    line chooses at several places has the place -1.
+    Chosen are the runs with the least hash among every few neighbours, as many as ``CHOICES`` says. Lines that
+    have as many neighbours in common thus choose the same run there. A run that a line chooses at several
+    places has the place -1.
     """
     sizes = np.array([len(words) for words in lines])
     ends = np.repeat(np.cumsum(sizes), sizes)
-    hashes = np.array([xxh64_intdigest(w) for words in lines for w in words], dtype=np.uint64)
+    known = {word: xxh64_intdigest(word) for word in set(chain.from_iterable(lines))}
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(lines)), dtype=np.uint64, count=sizes.sum())
     runs = hashes[: 1 - RUN_WORDS].copy()
     for k in range(1, RUN_WORDS):
         runs = runs * np.uint64(_BASE) + hashes[k : len(hashes) - RUN_WORDS + 1 + k]
     runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)  # so that the order says nothing about the words
     chosen = np.zeros(len(runs), dtype=bool)
-    for neighbours, able in ((RUNS_BY_CHOICE, sizes > 0), (RUNS_BY_CHOICE - 1, sizes <= SHORTEST_LONG_WORDS)):
+    for neighbours, shortest, longest in CHOICES:
+        able = (sizes >= shortest) & (sizes <= longest)
+        if not able.any():
+            continue
         least = sliding_window_view(runs, neighbours).argmin(axis=1) + np.arange(len(runs) - neighbours + 1)
         inside = np.arange(len(least)) + neighbours + RUN_WORDS - 1 <= ends[: len(least)]
         chosen[least[inside & np.repeat(able, sizes)[: len(least)]]] = True
@@ -222,11 +246,11 @@ def _may_be_near(a: str, b: str) -> Column:
 
 def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``line_hash`` of every long line that is few edits away from an earlier one."""
-    # shuffled once for both uses, as both read all columns and need no further filter
+    # shuffled once for both uses, as both read all columns and need no further filter; a semi-join would shuffle anew
     runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, words int, place_in_line int").where("run is not null and line_hash is not null").repartition("run")
     ends = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("words").alias("longest"), F.max("place_in_line").alias("last")]
     shared = runs.groupBy("run").agg(*ends).where("low < high and longest > last").select("run")
-    keyed = runs.join(shared.hint("shuffle_hash"), "run", "left_semi").distinct()
+    keyed = runs.join(shared.hint("shuffle_hash"), "run").distinct()
     # lengths within the allowed edits are of the same class or of neighbouring ones
     length_class = F.floor(F.log(1 + 1.2 / WORDS_AN_EDIT, "words")).cast("int")
     owner = F.struct("place", "line_hash", "words", "place_in_line").alias("owner")
