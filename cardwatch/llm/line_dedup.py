@@ -248,26 +248,34 @@ def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``line_hash`` of every long line that is few edits away from an earlier one."""
     # shuffled once for both uses, as both read all columns and need no further filter; a semi-join would shuffle anew
     runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, words int, place_in_line int").where("run is not null and line_hash is not null").repartition("run")
-    ends = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("words").alias("longest"), F.max("place_in_line").alias("last")]
-    shared = runs.groupBy("run").agg(*ends).where("low < high and longest > last").select("run")
+    ends = [f(c).alias(f"{c}_{name}") for c in ("line_hash", "words", "place_in_line") for name, f in (("from", F.min), ("to", F.max))]
+    # most shared runs have two lines, which these bounds describe in full
+    allowed = F.floor(F.col("words_from") / WORDS_AN_EDIT)
+    moved = (F.col("place_in_line_from") >= 0) & (F.col("place_in_line_to") - F.col("place_in_line_from") > allowed)
+    apart = (F.col("owners") == 2) & (moved | (F.col("words_to") - F.col("words_from") > allowed))
+    shared = runs.groupBy("run").agg(F.count("*").alias("owners"), *ends).where((F.col("line_hash_from") < F.col("line_hash_to")) & ~apart).select("run")
     keyed = runs.join(shared.hint("shuffle_hash"), "run").distinct()
-    # lengths within the allowed edits are of the same class or of neighbouring ones
-    length_class = F.floor(F.log(1 + 1.2 / WORDS_AN_EDIT, "words")).cast("int")
+
+    def length_class(words: Column) -> Column:
+        return F.floor(F.log((1 + 1 / WORDS_AN_EDIT) ** 2, words)).cast("int")
+
     owner = F.struct("place", "line_hash", "words", "place_in_line").alias("owner")
-    members = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash").select("run", length_class.alias("length_class"), owner), "lines")
-    lines = _with_text(docs, members.select("owner.place", "owner.line_hash").distinct())
+    members = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash").select("run", length_class(F.col("words")).alias("length_class"), owner), "lines")
 
-    def candidates(pairs: DataFrame) -> DataFrame:
+    def near(pairs: DataFrame) -> DataFrame:
         close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(_may_be_near("owner", "partner"))
-        return close.select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash")).distinct()
+        sides = [F.struct(f"{side}.place", f"{side}.line_hash").alias(side) for side in ("owner", "partner")]
+        close = materialise(close.select(*sides).distinct(), "lines")
+        places = close.select(F.explode(F.array("owner", "partner")).alias("line")).select("line.*").distinct()
+        return _near(close.select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash")), _with_text(docs, places))
 
     earliest = members.groupBy("run", "length_class").agg(F.min("owner").alias("partner"))
-    to_first = candidates(members.join(earliest, ["run", "length_class"]))
-    found = materialise(_near(to_first, lines), "lines")
+    found = materialise(near(members.join(earliest, ["run", "length_class"])), "lines")
     rest = members.join(found.withColumnRenamed("line_hash", "found"), F.col("owner.line_hash") == F.col("found"), "left_anti")
-    rest = rest.withColumn("length_class", F.explode(F.sequence(F.col("length_class") - 1, F.col("length_class") + 1)))
-    to_all = candidates(rest.join(members.withColumnRenamed("owner", "partner"), ["run", "length_class"]))
-    return found.union(_near(to_all, lines))
+    # a little wider than the edits allow, as logarithms are rounded
+    reach = 1 + 1.01 / WORDS_AN_EDIT
+    classes = F.sequence(length_class(F.col("owner.words") / reach), length_class(F.col("owner.words") * reach))
+    return found.union(near(rest.withColumn("length_class", F.explode(classes)).join(members.withColumnRenamed("owner", "partner"), ["run", "length_class"])))
 
 
 def near_short_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
