@@ -1,55 +1,41 @@
 """Streaming jobs over the transaction stream.
 
-Every micro-batch is first stored under the output folder, by batch and period of its times. Then the
-windows that its rows can change are built again from the stored rows, and what earlier batches have
-not reported yet is written to a folder named after the batch id. So
+Every micro-batch is first stored under the output folder. It gets back the stored rows that can share a
+window with its own, and what its rows add to the output is written to a folder named after the batch id. So
 
 - an alert is reported by the batch that brings the second of its two transactions,
 - rows count in whatever order they arrive, however late, and
 - a batch that is replayed after a failure replaces its own rows and output, and a restart without
   new input writes nothing.
 
-A batch reads the stored rows of its own periods and their neighbours only.
+Earlier output is never read again, and of earlier rows only those near the new ones (see ``store``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.render import alert_text
-from cardwatch.operators.pairs import above_limit, score_pairs
+from cardwatch.operators.pairs import above_limit, located, score_pairs
 from cardwatch.schemas import PAIR_COLUMNS
 from cardwatch.session import ensure_utc
 from cardwatch.sources import lines as L
 from cardwatch.streaming import sources as S
 from cardwatch.streaming import windows as W
+from cardwatch.streaming.store import RowStore
 
 DEFAULT_LIMIT_KMH = 10.0
 # Event-time windows count a row only if it arrived at most this long after it happened.
 MAX_LAG_SECONDS = 3600
 
 
-# Stored rows are divided by time into periods of this length, the least that a batch reads again.
-PERIOD_SECONDS = 6 * 3600
-
 Build = Callable[[DataFrame], DataFrame]
 
 
-@dataclass
-class WindowSpec:
-    """Which time a window is taken on, its size and slide."""
-
-    time_col: str = "arrival_time"
-    size_s: int = W.WINDOW_SECONDS
-    slide_s: int = W.SLIDE_SECONDS
-
-
 def _start(df: DataFrame, checkpoint: str, foreach_batch, interval_s: int | None = None) -> StreamingQuery:
     """Starts a query: one pass over what is there or, with ``interval_s``, a run until it is stopped."""
     trigger = {"processingTime": f"{interval_s} seconds"} if interval_s else {"availableNow": True}
@@ -67,47 +53,20 @@ def run_to_table(df: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
     return query
 
 
-def _period(time: Column) -> Column:
-    return F.floor(F.unix_seconds(time) / F.lit(PERIOD_SECONDS))
-
-
-def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows under ``path`` with the number of the batch that wrote them; none if nothing is there."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
-
-
-def windowed_writer(atms: DataFrame, out_dir: str, build: Build, spec: WindowSpec, group: Callable[..., DataFrame], then=None):
+def windowed_writer(atms: DataFrame, out_dir: str, build: Build, time_col: str, size_s: int, then=None):
     """The ``foreachBatch`` function of a windowed job.
 
-    ``group`` gathers enriched rows per (window, card) and ``build`` turns the groups into output
-    rows, which begin with ``window_start``. ``then`` is called with each batch's new output.
+    ``build`` turns enriched rows, the new ones and all less than ``size_s`` seconds of ``time_col`` away from
+    them, into the output that the new ones bring. ``then`` is called with each batch's output.
     """
-    reach = -(-spec.size_s // PERIOD_SECONDS)  # periods that a window can span beyond its first
+    store = RowStore(f"{out_dir}/rows", time_col, size_s)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = f"{out_dir}/rows"
-        batch.withColumn("period", _period(F.col(spec.time_col))).write.mode("overwrite").partitionBy("period").parquet(f"{stored}/batch={batch_id}")
-        schema = T.StructType([*batch.schema.fields, T.StructField("period", T.LongType())])
-        rows = _batches(spark, stored, schema).where(F.col("batch") <= batch_id)
-        new = [r["period"] for r in rows.where(F.col("batch") == batch_id).select("period").distinct().collect()]
-        starts = sorted({p - k for p in new if p is not None for k in range(reach + 1)})
-        needed = sorted({p + k for p in starts for k in range(reach + 1)})
-        near = rows.where(F.col("period").isin(needed)).drop("batch", "period")
-        built = build(group(W.enrich_stream(near, atms), spec.time_col, spec.size_s, spec.slide_s))
-        built = built.where(_period(F.col("window_start")).isin(starts))
-        earlier = _batches(spark, f"{out_dir}/stream", built.schema).where(F.col("batch") < batch_id).drop("batch")
-        if starts:
-            first, end = (F.timestamp_seconds(F.lit(p * PERIOD_SECONDS)) for p in (starts[0], starts[-1] + 1))
-            earlier = earlier.where((F.col("window_start") >= first) & (F.col("window_start") < end))
+        built = build(W.enrich_stream(store.add(batch, batch_id), atms))
         target = f"{out_dir}/stream/batch={batch_id}"
-        built.exceptAll(earlier.where(_period(F.col("window_start")).isin(starts))).write.mode("overwrite").parquet(target)
+        built.write.mode("overwrite").parquet(target)
         if then:
-            then(spark.read.schema(built.schema).parquet(target))
+            then(batch.sparkSession.read.schema(built.schema).parquet(target))
 
     return write
 
@@ -118,8 +77,8 @@ def run_windowed(
     atms: DataFrame,
     out_dir: str,
     build: Build,
-    spec: WindowSpec = WindowSpec(),
-    group: Callable[..., DataFrame] = W.window_cards,
+    time_col: str = "arrival_time",
+    size_s: int = W.WINDOW_SECONDS,
     row_filter=None,
     keys: tuple[str, ...] = (),
     checkpoint: str | None = None,
@@ -137,7 +96,7 @@ def run_windowed(
     stream = S.transaction_stream(spark, source_path, max_files_per_trigger)
     if row_filter is not None:
         stream = stream.where(row_filter)
-    query = _start(stream, checkpoint or f"{out_dir}/_checkpoint", windowed_writer(atms, out_dir, build, spec, group, then), interval_s)
+    query = _start(stream, checkpoint or f"{out_dir}/_checkpoint", windowed_writer(atms, out_dir, build, time_col, size_s, then), interval_s)
     return query if interval_s else read_windowed(spark, out_dir, keys)
 
 
@@ -153,54 +112,25 @@ def read_windowed(spark: SparkSession, out_dir: str, keys: tuple[str, ...] = ())
 # ---------------------------------------------------------------- output builders
 
 
-def _assigned_windows(size_s: int, slide_s: int) -> tuple[Column, Column]:
-    """First and last sliding-window index ``k`` computed from a group window ``[jS, jS + 2S)``.
-
-    With ``S = size``, the sliding window ``[k * slide, k * slide + size)`` lies inside the group
-    window whose first half holds ``k * slide``; each sliding window is therefore computed exactly
-    once, from one closed group, and its rows are all in that group.
-    """
-    start_s = F.unix_seconds(F.col("window.start"))
-    return F.ceil(start_s / F.lit(slide_s)), F.ceil((start_s + size_s) / F.lit(slide_s)) - 1
-
-
-def _index_range(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-
-
-def _rows_in(k: Column, size_s: int, slide_s: int, only_first: bool = False) -> Column:
-    """Number of the group's rows whose arrival lies in sliding window ``k``."""
-    lo = k * (slide_s * 1_000_000)
-
-    def inside(r):
-        t = F.unix_micros(r["arrival_time"])
-        cond = (t >= lo) & (t < lo + size_s * 1_000_000)
-        return cond & r["_first"] if only_first else cond
-
-    return F.size(F.filter(F.col("rows"), inside))
-
-
-def _per_window(groups: DataFrame, size_s: int, slide_s: int) -> DataFrame:
-    first, last = _assigned_windows(size_s, slide_s)
-    return groups.select("card_id", "rows", F.explode(_index_range(first, last)).alias("_k"))
-
-
 def _bounds(size_s: int, slide_s: int) -> list[Column]:
-    start = F.col("_k") * slide_s
+    start = F.col("k") * slide_s
     return [F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end")]
 
 
+def _alert_windows(rows: DataFrame, time_col: str, limit_kmh: float, size_s: int, slide_s: int, only_new: bool = True) -> DataFrame:
+    """The pairs above the limit, each scored once and repeated for every window ``k`` that holds both rows."""
+    pairs = W.near_pairs(located(rows), time_col, size_s, only_new)
+    spans = pairs.withColumns({"first": F.floor((F.col("hi") - size_s) / slide_s) + 1, "last": F.floor(F.col("lo") / slide_s)})
+    alerts = above_limit(score_pairs(spans.where("first <= last"), keep=("first", "last")), limit_kmh)
+    return alerts.select(F.explode(F.sequence("first", "last")).alias("k"), *PAIR_COLUMNS)
+
+
 def card_groups_of(size_s: int, slide_s: int) -> Build:
     """Builder: per sliding window and card with at least two enriched rows, rows and pairs."""
 
-    def build(groups: DataFrame) -> DataFrame:
-        counted = _per_window(groups, size_s, slide_s).select(
-            "card_id", "_k", _rows_in(F.col("_k"), size_s, slide_s).cast("long").alias("n")
-        )
-        n = F.col("n")
-        return counted.where(n >= 2).select(
-            *_bounds(size_s, slide_s), "card_id", n, (n * (n - 1) / 2).cast("long").alias("pairs")
-        )
+    def build(rows: DataFrame) -> DataFrame:
+        counted = W.card_windows(rows, "arrival_time", size_s, slide_s).where("_new and n >= 2")
+        return counted.select(*_bounds(size_s, slide_s), "card_id", "n", F.expr("n * (n - 1) div 2").alias("pairs"))
 
     return build
 
@@ -208,127 +138,41 @@ def card_groups_of(size_s: int, slide_s: int) -> Build:
 def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Build:
     """Builder: per sliding window, transaction rows, cards, pairs and alerts."""
 
-    def build(groups: DataFrame) -> DataFrame:
-        counted = _per_window(groups, size_s, slide_s).select(
-            "_k",
-            _rows_in(F.col("_k"), size_s, slide_s).cast("long").alias("n"),
-            _rows_in(F.col("_k"), size_s, slide_s, only_first=True).cast("long").alias("trx"),
-        )
-        n = F.col("n")
-        per_window = counted.where(n > 0).groupBy("_k").agg(
-            F.sum("trx").cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("cards"),
-            F.sum(n * (n - 1) / 2).cast("long").alias("pairs"),
-        )
-        # Every pair of a group, counted in those of the group's sliding windows that hold both rows.
-        first, last = _assigned_windows(size_s, slide_s)
-        pairs = W.group_pairs(groups, keep=("window",)).select(
-            "a", "b", first.alias("_k0"), last.alias("_k1")
-        )
-        lo_s = F.unix_micros(F.least("a.arrival_time", "b.arrival_time")) / 1_000_000
-        hi_s = F.unix_micros(F.greatest("a.arrival_time", "b.arrival_time")) / 1_000_000
-        spans = pairs.select(
-            "a",
-            "b",
-            F.greatest(F.floor((hi_s - size_s) / slide_s) + 1, F.col("_k0")).alias("_ka"),
-            F.least(F.floor(lo_s / slide_s), F.col("_k1")).alias("_kb"),
-        ).where(F.col("_ka") <= F.col("_kb"))
-        alerts = above_limit(score_pairs(spans, keep=("_ka", "_kb")), limit_kmh)
-        alert_counts = (
-            alerts.select(F.explode(F.sequence("_ka", "_kb")).alias("_k"))
-            .groupBy("_k")
-            .agg(F.count(F.lit(1)).alias("alerts"))
-        )
-        return per_window.join(alert_counts, "_k", "left").select(
-            *_bounds(size_s, slide_s),
-            "rows",
-            "cards",
-            "pairs",
-            F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
+    def build(rows: DataFrame) -> DataFrame:
+        windows = W.card_windows(rows, "arrival_time", size_s, slide_s).groupBy("k").agg(
+            F.sum("trx").alias("rows"), F.count("*").alias("cards"), F.sum(F.expr("n * (n - 1) div 2")).alias("pairs"), F.max("_new").alias("_new")
         )
+        # a new row changes the totals of its windows, so their earlier alerts count again
+        alerts = _alert_windows(rows, "arrival_time", limit_kmh, size_s, slide_s, only_new=False).groupBy("k").agg(F.count("*").alias("alerts"))
+        return windows.where("_new").join(alerts, "k", "left").select(*_bounds(size_s, slide_s), "rows", "cards", "pairs", F.coalesce("alerts", F.lit(0).cast("long")).alias("alerts"))
 
     return build
 
 
-def count_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int) -> DataFrame:
-    """Grouping for the per-window counts: row lists carrying arrival time and the first-record flag."""
-    return W.window_cards(enriched, time_col, size_s, slide_s, carry=("arrival_time", "_first"))
-
-
 INTERVAL_SECONDS = 300
 
 
 def interval_pairs_of(limit_kmh: float, interval_s: int = INTERVAL_SECONDS) -> Build:
-    """Builder for ``2 * interval`` windows sliding by ``interval``: pairs arriving less than
-    ``interval`` apart, each reported only by the window starting at the bucket of its earlier
-    arrival, so every such pair is found exactly once."""
-
-    def build(groups: DataFrame) -> DataFrame:
-        pairs = W.group_pairs(groups)
-        lo = F.least("a.arrival_time", "b.arrival_time")
-        hi = F.greatest("a.arrival_time", "b.arrival_time")
-        bucket_start = F.timestamp_seconds(F.floor(F.unix_seconds(lo) / interval_s) * interval_s)
-        near = pairs.where(
-            (F.unix_micros(hi) - F.unix_micros(lo) < F.lit(interval_s * 1_000_000))
-            & (F.col("window.start") == bucket_start)
-        )
-        scored = score_pairs(near, keep=("window",))
-        return above_limit(scored, limit_kmh).select(F.col("window.start").alias("window_start"), *PAIR_COLUMNS)
-
-    return build
+    """Builder: alerts of pairs arriving less than ``interval_s`` seconds apart, each once."""
 
+    def build(rows: DataFrame) -> DataFrame:
+        return above_limit(score_pairs(W.near_pairs(located(rows), "arrival_time", interval_s)), limit_kmh)
 
-def interval_groups(enriched: DataFrame, time_col: str, size_s: int, slide_s: int) -> DataFrame:
-    """Grouping for ``interval_pairs_of``: row lists carrying each row's arrival time."""
-    return W.window_cards(enriched, time_col, size_s, slide_s, carry=("arrival_time",))
+    return build
 
 
 # ---------------------------------------------------------------- jobs
 
 
 def sliding_alerts_of(limit_kmh: float, size_s: int, slide_s: int, time_col: str) -> Build:
-    """Builder for groups over ``2 * size`` windows sliding by ``size``: per-window alerts of the
-    ``size``/``slide`` sliding windows.
-
-    A pair can share a sliding window only if its two times are less than ``size`` apart; such a
-    pair is found exactly once, in the group window starting at the ``size`` bucket of its earlier
-    time, and scored once. Each alert is then repeated for every sliding window holding both rows:
-    starts ``k * slide`` for ``k`` from ``floor((hi - size) / slide) + 1`` to ``floor(lo / slide)``.
-    Every row is held in two group windows instead of ``size / slide`` sliding ones.
-    """
+    """Builder: the alerts of every sliding window."""
 
-    def build(groups: DataFrame) -> DataFrame:
-        pairs = W.group_pairs(groups)
-        lo = F.least(f"a.{time_col}", f"b.{time_col}")
-        hi = F.greatest(f"a.{time_col}", f"b.{time_col}")
-        lo_s, hi_s = F.unix_micros(lo) / 1_000_000, F.unix_micros(hi) / 1_000_000
-        bucket_start = F.timestamp_seconds(F.floor(lo_s / size_s) * size_s)
-        near = pairs.where(
-            (F.unix_micros(hi) - F.unix_micros(lo) < F.lit(size_s * 1_000_000)) & (F.col("window.start") == bucket_start)
-        ).select("a", "b", F.floor((hi_s - size_s) / slide_s).alias("_k0"), F.floor(lo_s / slide_s).alias("_k1"))
-        alerts = above_limit(score_pairs(near, keep=("_k0", "_k1")), limit_kmh)
-        k = F.explode(F.sequence(F.col("_k0") + 1, F.col("_k1")))
-        windows = alerts.where(F.col("_k1") > F.col("_k0")).select(k.alias("_k"), *PAIR_COLUMNS)
-        start = F.col("_k") * slide_s
-        return windows.select(
-            F.timestamp_seconds(start).alias("window_start"),
-            F.timestamp_seconds(start + size_s).alias("window_end"),
-            *PAIR_COLUMNS,
-        )
+    def build(rows: DataFrame) -> DataFrame:
+        return _alert_windows(rows, time_col, limit_kmh, size_s, slide_s).select(*_bounds(size_s, slide_s), *PAIR_COLUMNS)
 
     return build
 
 
-def pair_groups(time_col: str) -> Callable[..., DataFrame]:
-    """Grouping for pair-based builders: row lists carrying the window's time column."""
-    carry = () if time_col == "trx_time" else (time_col,)
-
-    def group(enriched: DataFrame, tc: str, size_s: int, slide_s: int) -> DataFrame:
-        return W.window_cards(enriched, tc, size_s, slide_s, carry=carry)
-
-    return group
-
-
 def run_sliding_alerts(
     spark: SparkSession,
     source_path: str,
@@ -344,7 +188,7 @@ def run_sliding_alerts(
     if slide_s > size_s:
         raise ValueError("the slide must not exceed the window size")
     build = sliding_alerts_of(limit_kmh, size_s, slide_s, time_col)
-    return run_windowed(spark, source_path, atms, out_dir, build, WindowSpec(time_col, 2 * size_s, size_s), group=pair_groups(time_col), **options)
+    return run_windowed(spark, source_path, atms, out_dir, build, time_col, size_s, **options)
 
 
 def run_stream_alerts(
@@ -409,13 +253,9 @@ def run_window_card_groups(
     spark: SparkSession, source_path: str, atms: DataFrame, out_dir: str,
     size_s: int = W.WINDOW_SECONDS, slide_s: int = W.SLIDE_SECONDS,
 ) -> DataFrame:
-    """Per sliding arrival window, the cards with at least two enriched rows.
-
-    Rows are held in two group windows of ``2 * size`` rather than in every sliding window; each
-    sliding window's counts are taken from the one closed group window that contains it.
-    """
-    spec = WindowSpec("arrival_time", 2 * size_s, size_s)
-    return run_windowed(spark, source_path, atms, out_dir, card_groups_of(size_s, slide_s), spec, group=count_groups, keys=("window_start", "window_end", "card_id"))
+    """Per sliding arrival window, the cards with at least two enriched rows."""
+    build = card_groups_of(size_s, slide_s)
+    return run_windowed(spark, source_path, atms, out_dir, build, size_s=size_s, keys=("window_start", "window_end", "card_id"))
 
 
 def run_window_alert_counts(
@@ -423,11 +263,8 @@ def run_window_alert_counts(
     size_s: int = W.WINDOW_SECONDS, slide_s: int = W.SLIDE_SECONDS,
 ) -> DataFrame:
     """Per sliding arrival window: rows, cards, pairs and alerts."""
-    spec = WindowSpec("arrival_time", 2 * size_s, size_s)
-    return run_windowed(
-        spark, source_path, atms, out_dir, window_counts_of(limit_kmh, size_s, slide_s), spec,
-        group=count_groups, keys=("window_start", "window_end"),
-    )
+    build = window_counts_of(limit_kmh, size_s, slide_s)
+    return run_windowed(spark, source_path, atms, out_dir, build, size_s=size_s, keys=("window_start", "window_end"))
 
 
 def run_interval_pairs(
@@ -436,11 +273,9 @@ def run_interval_pairs(
 ) -> DataFrame:
     """Alerts for same-card pairs that arrived less than ``interval_s`` apart, each once.
 
-    State is bounded: each row is held in two windows of ``2 * interval_s``.
+    The rows at hand are bounded: those of twice the interval before the newest one.
     """
-    spec = WindowSpec("arrival_time", 2 * interval_s, interval_s)
-    out = run_windowed(spark, source_path, atms, out_dir, interval_pairs_of(limit_kmh, interval_s), spec, group=interval_groups)
-    return out.select(*PAIR_COLUMNS)
+    return run_windowed(spark, source_path, atms, out_dir, interval_pairs_of(limit_kmh, interval_s), size_s=interval_s)
 
 
 def first_alerts(window_alerts: DataFrame) -> DataFrame:
@@ -465,9 +300,9 @@ def alert_line_builder(limit_kmh: float, size_s: int, slide_s: int) -> Build:
     """Builder: ``window_start`` and ``value``, the window bounds and the alert in the batch job's text layout."""
     sliding = sliding_alerts_of(limit_kmh, size_s, slide_s, "arrival_time")
 
-    def build(groups: DataFrame) -> DataFrame:
+    def build(rows: DataFrame) -> DataFrame:
         bounds = [F.col(c).cast("string") for c in ("window_start", "window_end")]
-        return sliding(groups).select("window_start", F.concat_ws(" ", *bounds, alert_text()).alias("value"))
+        return sliding(rows).select("window_start", F.concat_ws(" ", *bounds, alert_text()).alias("value"))
 
     return build
 
@@ -477,8 +312,7 @@ def run_alert_console(
 ) -> DataFrame | StreamingQuery:
     """Print all alerts of each batch as text lines, and keep them durably."""
     build = alert_line_builder(limit_kmh, W.WINDOW_SECONDS, W.SLIDE_SECONDS)
-    spec = WindowSpec("arrival_time", 2 * W.WINDOW_SECONDS, W.WINDOW_SECONDS)
-    return run_windowed(spark, source_path, atms, out_dir, build, spec, group=pair_groups("arrival_time"), then=print_lines, **options)
+    return run_windowed(spark, source_path, atms, out_dir, build, then=print_lines, **options)
 
 
 def run_transaction_lines(
@@ -527,8 +361,7 @@ def line_alert_writer(atms: DataFrame, out_dir: str, limit_kmh: float, batch_s:
 def judged_line_writer(atms: DataFrame, out_dir: str, build: Build, window_s: int, then=None):
     """The ``foreachBatch`` function of jobs on judged lines: malformed lines go to ``out_dir/quarantine``,
     transactions to the windows."""
-    spec = WindowSpec("arrival_time", 2 * window_s, window_s)
-    alerts = windowed_writer(atms, out_dir, build, spec, pair_groups("arrival_time"), then)
+    alerts = windowed_writer(atms, out_dir, build, "arrival_time", window_s, then)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

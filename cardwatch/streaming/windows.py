@@ -1,12 +1,14 @@
-"""Window assignment, per-window card groups and per-window pairs."""
+"""Counts per card and window, and pairs of one card's rows that can share a window."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import gcd
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import broadcast_if_small
-from cardwatch.operators.pairs import ORDER_FIELDS
+from cardwatch.operators.pairs import BLOCK_ROWS, pair_row
 
 # Defaults of the socket job: 2 s micro-batches, 300 s windows sliding by 4 batches.
 BATCH_SECONDS = 2
@@ -15,56 +17,68 @@ SLIDE_SECONDS = 4 * BATCH_SECONDS
 
 
 def registry_side(atms: DataFrame) -> DataFrame:
-    """Registry columns the stream needs, with ``_first`` marking one record per machine id.
+    """Registry columns the stream needs, with ``_site`` numbering the records of each machine id from 1.
 
-    A transaction matching k records becomes k rows; ``_first`` lets per-window row counts count
-    the transaction once. The registry is static and small, so the window below is cheap.
+    A transaction matching k records becomes k rows; the number tells them apart and lets per-window row
+    counts count the transaction once. The registry is static and small, so the window below is cheap.
     """
     order = F.struct(*[F.col(c) for c in ("name", "town", "address", "latitude", "longitude")])
     w = Window.partitionBy("atm_id").orderBy(order)
-    return atms.select("atm_id", "latitude", "longitude", (F.row_number().over(w) == 1).alias("_first"))
+    return atms.select("atm_id", "latitude", "longitude", F.row_number().over(w).alias("_site"))
 
 
 def enrich_stream(trx: DataFrame, atms: DataFrame) -> DataFrame:
     """Stream-static left join of transactions to the registry; the registry is broadcast if small."""
     side = broadcast_if_small(registry_side(atms))
     joined = trx.join(side, "atm_id", "left")
-    return joined.withColumn("_first", F.coalesce(F.col("_first"), F.lit(True)))
-
-
-def window_col(time_col: str, size_s: int, slide_s: int) -> Column:
-    """Epoch-aligned window ``[k * slide, k * slide + size)`` on ``time_col``."""
-    if slide_s > size_s:
-        raise ValueError("the slide must not exceed the window size")
-    return F.window(time_col, f"{size_s} seconds", f"{slide_s} seconds")
+    return joined.withColumn("_first", F.coalesce(F.col("_site") == 1, F.lit(True)))
 
 
-def window_cards(
-    enriched: DataFrame,
-    time_col: str,
-    size_s: int = WINDOW_SECONDS,
-    slide_s: int = SLIDE_SECONDS,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """One row per (window, card): the card's rows in the window, sorted for pairing.
+def card_windows(rows: DataFrame, time_col: str, size_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Counts per card and window ``[k * slide, k * slide + size)``, which may overlap: ``card_id, k, n, trx, _new``.
 
-    ``rows`` is an array of structs ordered by ``ORDER_FIELDS`` (NULLs first), so for ``i < j``
-    element ``i`` is the earlier transaction. ``carry`` names further columns appended to each
-    struct. ``trx_rows`` counts transactions once even when they matched several registry records.
+    ``n`` counts enriched rows, ``trx`` transactions once even when they matched several registry records, and
+    ``_new`` tells whether a new row is among them. Rows are counted once, in panes of which every window is a
+    whole number, and the panes are added up.
     """
-    row = F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in carry])
-    windowed = enriched.select(window_col(time_col, size_s, slide_s).alias("window"), "card_id", row.alias("_row"), "_first")
-    # Row lists shrink nothing when combined map-side, so rows are hashed on the grouping keys first
-    # and every list is built once, in parallel, after that single shuffle.
+    pane_s = gcd(size_s, slide_s)
+    pane = F.floor(F.unix_micros(time_col) / F.lit(pane_s * 1_000_000))
+    panes = rows.groupBy("card_id", pane.alias("pane")).agg(F.count("*").alias("n"), F.count_if("_first").alias("trx"), F.max("_new").alias("_new"))
+    start = F.col("pane") * pane_s
+    windows = F.sequence(F.ceil((start + pane_s - size_s) / slide_s), F.floor(start / slide_s))
     return (
-        windowed.repartition("window", "card_id")
-        .groupBy("window", "card_id")
-        .agg(F.sort_array(F.collect_list("_row")).alias("rows"), F.count_if("_first").alias("trx_rows"))
+        panes.select("card_id", "n", "trx", "_new", F.explode(windows).alias("k"))
+        .groupBy("card_id", "k").agg(F.sum("n").alias("n"), F.sum("trx").alias("trx"), F.max("_new").alias("_new"))
     )
 
 
-def group_pairs(groups: DataFrame, keep: tuple[str, ...] = ("window",)) -> DataFrame:
-    """Every pair ``i < j`` of each group's sorted ``rows`` as ``a``/``b``, with ``keep`` columns."""
-    multi = groups.where(F.size("rows") >= 2)
-    first = multi.select(*keep, "rows", F.posexplode("rows").alias("_i", "a"))
-    return first.select(*keep, "a", F.explode(F.slice("rows", F.col("_i") + 2, F.size("rows"))).alias("b"))
+def near_pairs(rows: DataFrame, time_col: str, within_s: int, only_new: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs of one card's rows whose times are less than ``within_s`` seconds apart: ``a, b, lo, hi``.
+
+    ``a`` is the earlier transaction; ``lo`` and ``hi`` are the lesser and greater time of the pair in seconds.
+    With ``only_new`` one of the two must be new, so that every pair is found by one batch only. Rows meet in
+    buckets of ``within_s`` seconds: each in its own, the later ones also in the bucket before. The rows of
+    a card that has more than ``block_rows`` in a bucket are dealt to as many tasks as they fill blocks.
+    """
+    micros = F.unix_micros(time_col)
+    order = F.struct(pair_row(rows).alias("r"), F.struct("_id", "_site").alias("i"))
+    side = rows.select("card_id", F.floor(micros / F.lit(within_s * 1_000_000)).alias("bucket"), micros.alias("t"), order.alias("o"), "_new")
+    left, right = side, side.withColumn("bucket", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))))
+    busy = side.groupBy("card_id", "bucket").count().where(F.col("count") > block_rows)
+    busy = busy.select("card_id", "bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    keys = ["bucket"]
+    if not busy.isEmpty():
+        busy, blocks = broadcast_if_small(busy), F.coalesce("blocks", F.lit(1))
+        left = left.join(busy, ["card_id", "bucket"], "left").withColumn("block", F.pmod(F.xxhash64("o.i"), blocks).cast("int"))
+        right = right.join(busy, ["card_id", "bucket"], "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        keys.append("block")
+    left, right = left.alias("l"), right.alias("r")
+    met = F.col("l.card_id").eqNullSafe(F.col("r.card_id"))
+    for key in keys:
+        met &= F.col(f"l.{key}") == F.col(f"r.{key}")
+    met &= (F.struct("l.t", "l.o") < F.struct("r.t", "r.o")) & (F.col("r.t") - F.col("l.t") < within_s * 1_000_000)
+    if only_new:
+        met &= F.col("l._new") | F.col("r._new")
+    in_order = F.col("l.o") < F.col("r.o")
+    a, b = (F.when(in_order, F.col(f"{x}.o.r")).otherwise(F.col(f"{y}.o.r")) for x, y in ("lr", "rl"))
+    return left.join(right, met).select(a.alias("a"), b.alias("b"), (F.col("l.t") / 1_000_000).alias("lo"), (F.col("r.t") / 1_000_000).alias("hi"))

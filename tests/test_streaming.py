@@ -12,7 +12,9 @@ from cardwatch import schemas
 from cardwatch.sources import lines as L
 from cardwatch.streaming import jobs as J
 from cardwatch.streaming import sources as S
+from cardwatch.streaming.store import RowStore
 from cardwatch.streaming.velocity import run_card_velocity
+from cardwatch.streaming.windows import near_pairs
 from tests.helpers import lines_table
 from tests.test_golden_batch import ATM_LINES, TRX_LINES
 
@@ -151,3 +153,48 @@ def test_a_busy_card_is_compared_in_many_tasks(spark, tmp_dir):
         spark.conf.set(setting, before)
     assert sorted(r["pair_id"] for r in found.collect()) == [f"T{m:03}-T{m + 1:03}" for m in range(399)]
     assert found.select(F.input_file_name()).distinct().count() > 4
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_dir):
+    """Made-up rows, a minute apart; a late one is matched with rows of its own time from the archive."""
+    schema = "row int, arrival_time timestamp"
+
+    def minutes(*times):
+        return spark.createDataFrame([(m, BASE + dt.timedelta(minutes=m)) for m in times], schema)
+
+    def near(path, history):
+        store = RowStore(f"{tmp_dir}/{path}", "arrival_time", 300)
+        for batch_id, start in enumerate(range(0, history, 50)):
+            store.add(minutes(*range(start, start + 50)), batch_id).count()
+        found = []
+        for k in range(2):
+            rows = store.add(minutes(history + k), history // 50 + k)
+            found.append((rows.count(), len(rows.inputFiles())))
+        late = store.add(minutes(3), history // 50 + 2).where("not _new and arrival_time < '2024-01-01 00:08:00'")
+        return found[1], sorted(r["row"] for r in late.collect())
+
+    (work, found), (work_later, found_later) = near("short", 100), near("long", 1000)
+    assert work == work_later and work[0] <= 13
+    assert found == found_later == list(range(8))
+
+
+def test_a_replayed_batch_replaces_its_rows(spark, tmp_dir):
+    rows = [spark.createDataFrame([(m, BASE + dt.timedelta(minutes=m)) for m in part], "row int, arrival_time timestamp") for part in (range(60), range(60, 90), [2, 95])]
+    for again in (False, True):
+        for batch_id in (0, 1, 2) if not again else (2,):
+            found = RowStore(f"{tmp_dir}/rows", "arrival_time", 300).add(rows[batch_id], batch_id)
+        near = sorted(r["row"] for r in found.collect() if r["row"] < 7 or r["row"] > 90)
+        assert near == [0, 1, 2, 2, 3, 4, 5, 6, 95]
+
+
+def test_a_busy_card_is_paired_in_blocks(spark):
+    """One made-up card with many rows within a minute, half of them new."""
+    rows = [(f"T{k:03}", "C", BASE + dt.timedelta(seconds=k % 97), (0, k), 1, k % 2 == 0) for k in range(200)]
+    table = spark.createDataFrame(rows, "trx_id string, card_id string, arrival_time timestamp, _id struct<batch: long, row: long>, _site int, _new boolean")
+    table = table.selectExpr("*", "arrival_time trx_time", "'A' atm_id", "'V' card_type", "1.0D amount", "1.0D latitude", "1.0D longitude")
+
+    def pairs(block_rows):
+        return sorted((r["a"]["trx_id"], r["b"]["trx_id"]) for r in near_pairs(table, "arrival_time", 30, block_rows=block_rows).collect())
+
+    want = [(a[0], b[0]) for a in rows for b in rows if (a[2], a[0]) < (b[2], b[0]) and (b[2] - a[2]).total_seconds() < 30 and (a[5] or b[5])]
+    assert pairs(7) == pairs(4096) == sorted(want)
