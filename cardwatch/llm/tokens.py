@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, pairwise
@@ -43,13 +44,14 @@ class TextEncoder:
     Byte-level tokenizers split a text into words before anything else, and a word takes the one
     space before it along. Such texts can be cut at their spaces and encoded word by word with
     the same ids. A word of letters only goes straight to the tokenizer's model, as there is nothing
-    left to split. Texts with longer runs of blanks, and all texts of other tokenizers, are encoded
-    whole. Strings of special tokens in a text are ordinary text.
+    left to split. Texts with longer runs of blanks or with the string of a special token, which becomes that
+    token, and all texts of other tokenizers are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_by_word = "|".join([_LONG_BLANKS, *added])
         kind = repr(self.tokenizer.pre_tokenizer)
         self.by_word = self.tokenizer.normalizer is None and kind.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in kind
         self.known: dict[str, bytes] = {}
@@ -114,7 +116,7 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         if not len(texts):
             return []
-        whole = pc.match_substring_regex(texts, _LONG_BLANKS).to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
+        whole = pc.match_substring_regex(texts, self.not_by_word).to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
         out = np.empty(len(texts), dtype=object)
         if whole.any():
             rows = np.flatnonzero(whole)

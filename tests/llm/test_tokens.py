@@ -14,9 +14,7 @@ from cardwatch.llm.tokens import TextEncoder, tokenizer_path
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path())
 
 
 def test_word_by_word_equals_whole_texts(tokenizer):
@@ -28,6 +26,10 @@ def test_word_by_word_equals_whole_texts(tokenizer):
     assert [x.tolist() for x in found] == [e.ids for e in want]
 
 
+def test_strings_of_special_tokens_become_the_tokens():
+    assert TextEncoder(tokenizer_path()).encode(pa.array(["a <|endoftext|> b", "a b"]))[0].tolist() == [64, 220, 50256, 275]
+
+
 def test_other_tokenizers_encode_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = TextEncoder(path)
