@@ -11,7 +11,7 @@ nested tags are accepted; repeated rows have equal texts; an empty table gives a
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -25,7 +25,9 @@ from cardwatch.llm.tables import read_corpus
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup, and elements that are never shown.
 RAW = set("script style textarea title noscript noframes iframe template".split())
-UNSEEN = set("head script style title noscript noframes iframe template object svg datalist audio video canvas".split())
+UNSEEN = set("head script style title noscript noframes iframe template object svg datalist audio video canvas rp".split())
+# Elements that show their content only if they have the attribute open; of details the summary is always shown.
+OPENED = {"dialog", "details"}
 # What can stand in a head. Anything else ends it, as its end tag may be left out.
 IN_HEAD = set("base link meta noframes noscript script style template title".split())
 # Elements on lines of their own, and those that also stand apart by an empty line.
@@ -55,37 +57,43 @@ _ENDS_PARAGRAPH = BLOCKS - {"body", "html", "option", "tr", "legend"}
 _ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
-_MAY_HIDE = re.compile("hidden|style", re.I)
-_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+_HAS_A_SAY = re.compile("hidden|style|open|colspan", re.I)
+_NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(hidden|collapse|visible)(?![\w-])", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
-# Columns wider than this are not filled up with spaces.
-WIDEST_ALIGNED = 60
+MOST_COLUMNS = 1000  # that one cell can span, as in browsers
+# Cells stand below each other unless the spaces for it would take this many times the text of the table. Only tables
+# with both thousands of characters in a cell and many rows are so wasteful.
+MOST_PADDING = 20
 
 
-def _hides(attributes: str) -> bool:
-    """Whether an element with these attributes is hidden, by ``hidden`` or by its style."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+def _values(attributes: str) -> dict[str, str]:
+    """The attributes that matter here by name."""
     values: dict[str, str] = {}
-    for name, value in _ATTRIBUTES.findall(attributes):
-        values.setdefault(name.lower(), value)  # of repeated attributes the first counts
-    return "hidden" in values or _HIDING_STYLE.search(unescape(values.get("style", ""))) is not None
+    if _HAS_A_SAY.search(attributes):
+        for name, value in _ATTRIBUTES.findall(attributes):
+            values.setdefault(name.lower(), value.strip("\"'"))  # of repeated attributes the first counts
+    return values
 
 
 @dataclass(slots=True)
 class Node:
     tag: str
     hidden: bool = False
+    visible: bool = True  # what is not visible may have visible elements inside
+    folded: bool = False
+    columns: int = 1
     children: list[Node | str] = field(default_factory=list)
 
 
 class TreeBuilder:
-    """The elements of a page, with implied end tags; what is hidden is marked."""
+    """The elements of a page, with implied end tags; what is hidden is marked or left out."""
 
     def __init__(self, html: str):
         self.root = Node("html")
-        self.stack, self.open = [self.root], Counter()
+        self.stack = [self.root]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag stand
         self._read(html)
 
     def _read(self, html: str) -> None:
@@ -105,7 +113,23 @@ class TreeBuilder:
         text = unescape(source)
         if self.stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
             self._end({"head"}, set())
-        self.stack[-1].children.append(text)
+        if self.stack[-1].visible and not self.stack[-1].folded:
+            self.stack[-1].children.append(text)
+
+    def _node(self, tag: str, attributes: str) -> Node:
+        """A new element inside the innermost open one."""
+        outer, values = self.stack[-1], _values(attributes)
+        style = unescape(values.get("style", ""))
+        hidden = tag in UNSEEN or "hidden" in values or _NO_DISPLAY.search(style) is not None
+        closed = tag in OPENED and "open" not in values
+        if outer.folded:
+            first = tag == "summary" and not any(isinstance(c, Node) and c.tag == tag for c in outer.children[:1])
+            hidden = hidden or not first
+        said = _VISIBILITY.findall(style)
+        node = Node(tag, hidden or (closed and tag == "dialog"), said[-1].lower() == "visible" if said else outer.visible, closed and tag == "details")
+        if tag in CELLS and (number := re.match(r"\s*0*([1-9]\d{0,5})", values.get("colspan", ""))):
+            node.columns = min(int(number[1]), MOST_COLUMNS)
+        return node
 
     def _start(self, tag: str, attributes: str, html: str, at: int) -> int:
         if tag not in IN_HEAD:
@@ -114,29 +138,26 @@ class TreeBuilder:
             self._end({"p"}, CELLS)
         if tag in _ENDED_BY:
             self._end(*_ENDED_BY[tag])
-        node = Node(tag, tag in UNSEEN or _hides(attributes))
-        self.stack[-1].children.append(node)
+        node = self._node(tag, attributes)
+        if not (node.hidden and self.stack[-1].folded):
+            self.stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            node.children.append(unescape(html[at : end.start() if end else len(html)]))
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
+            if node.visible:
+                node.children.append(unescape(html[at : end.start() if end else len(html)]))
             return end.end() if end else len(html)
         if tag not in VOID:
+            self.depths[tag].append(len(self.stack))
             self.stack.append(node)
-            self.open[tag] += 1
         return at
 
     def _end(self, tags: set[str], beyond: set[str]) -> None:
         """Closes the innermost open element of these tags with all inside it, unless it lies beyond others."""
-        if not any(self.open[t] for t in tags):
-            return
-        for depth in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[depth].tag
-            if tag in tags:
-                self.open.subtract(n.tag for n in self.stack[depth:])
-                del self.stack[depth:]
-                return
-            if tag in beyond:
-                return
+        depth = max([self.depths[t][-1] for t in tags if self.depths.get(t)], default=0)
+        if depth and not any(self.depths[t][-1] > depth for t in beyond if self.depths.get(t)):
+            for node in self.stack[depth:]:
+                self.depths[node.tag].pop()
+            del self.stack[depth:]
 
 
 class Lines:
@@ -172,10 +193,27 @@ class Lines:
         return self.lines
 
 
-def _table_lines(rows: list[list[str]]) -> Iterator[str]:
-    widths = [max((len(r[k]) for r in rows if k < len(r)), default=0) for k in range(max(map(len, rows), default=0))]
+def _table_lines(rows: list[list[tuple[str, int]]]) -> Iterator[str]:
+    """Rows of cells, each a text and the number of columns it spans, with the cells of a column below each other."""
+    ending: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for row in rows:
-        yield "  ".join(cell.ljust(w) if w <= WIDEST_ALIGNED else cell for cell, w in zip(row, widths)).rstrip()
+        column = 0
+        for text, columns in row:
+            ending[column + columns].append((column, len(text) + 2))
+            column += columns
+    starts, last = {0: 0}, 0
+    for column in sorted(ending):
+        starts[column] = last = max([last, *(starts[begin] + size for begin, size in ending[column])])
+    size = sum(len(text) for row in rows for text, _ in row)
+    aligned = last * len(rows) <= MOST_PADDING * max(size, 1000)
+    for row in rows:
+        line, column, length = [], 0, 0
+        for text, columns in row:
+            space = starts[column] - length if aligned else 2 * (column > 0)
+            line += [" " * space, text]
+            length += space + len(text)
+            column += columns
+        yield "".join(line).rstrip()
 
 
 def render(root: Node) -> str:
@@ -208,7 +246,7 @@ def render(root: Node) -> str:
             if leaving:
                 cell = " ".join(filter(None, map(str.strip, out.finish())))
                 out = outer.pop()
-                tables[-1][-1].append(cell)
+                tables[-1][-1].append((cell, node.columns))
             else:
                 if not tables[-1]:
                     tables[-1].append([])
@@ -225,7 +263,7 @@ def render(root: Node) -> str:
                 pre += -1 if leaving else 1
             elif tag == "table":
                 if leaving:
-                    out.lines.extend(out.indent + line for line in _table_lines([r for r in tables.pop() if any(r)]))
+                    out.lines.extend(out.indent + line for line in _table_lines([r for r in tables.pop() if any(text for text, _ in r)]))
                     out.stand_apart()
                 else:
                     tables.append([])

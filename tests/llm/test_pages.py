@@ -33,6 +33,13 @@ from cardwatch.llm.warc_fixity import locate_damage, record_hashes, warc_records
         (f'<i data-x="{"> " * 5000}">a</i> b <i title="c">d</i>', "a b d"),
         ('<a href="x"">stray</a> <a href=y">mark</a> <a href="z">s</a>', "stray mark s"),
         ('<a href="x>never closed</a>', "never closed"),
+        ("a<script>x</scripts></script foo>b<style></style/>c", "abc"),
+        ("a<dialog>b</dialog><dialog open>c</dialog>", "a\nc"),
+        ("<details>no<summary>more</summary>no<p>no<summary>no</summary></details><details open><summary>s</summary>yes</details>", "more\ns\nyes"),
+        ("<ruby>kan<rp>(</rp><rt>ji</rt><rp>)</rp></ruby>", "kanji"),
+        ("a<div style='visibility:hidden'>b<b style='visibility: visible'>c</b>d<i>e</i></div>f", "a\nc\nf"),
+        ("<table><tr><td colspan=2>both<td>c<tr><td>long a<td>b<td>c<tr><td>a<td colspan='2'>b and c</table>", "both       c\nlong a  b  c\na       b and c"),
+        (f"<table><tr><td>{'w' * 90}<td>b<tr><td>a<td>b</table>", f"{'w' * 90}  b\na{' ' * 91}b"),
     ],
 )
 def test_layout(html, text):
@@ -41,6 +48,8 @@ def test_layout(html, text):
 
 def test_very_deep_and_broken_pages_take_little_time():
     assert visible_text("<div>" * 100_000 + "x") == "x"
+    assert visible_text("<div>" * 50_000 + "<li>x" * 50_000).count("x") == 50_000
+    assert len(visible_text(f"<table><tr><td>{'w' * 100_000}<td>b" + "<tr><td>a<td>b" * 10_000)) < 1_000_000
     assert visible_text("<a title='" * 20_000 + ">") is not None
     assert visible_text("<a b='>' " * 100_001 + '<a b=">') is not None
     assert visible_text("<a b=' " + '<a b="> ' * 100_001) is not None
