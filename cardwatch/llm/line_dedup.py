@@ -15,8 +15,9 @@ one edit leaves the first or the second half of a line untouched.
 Long lines are found by what is left when all words but a few neighbours are deleted. One edit in ten
 words leaves six to nine words in a row untouched, more in longer lines. These hold three to six neighbouring runs
 of ``RUN_WORDS`` words, and every line keeps the run with the least hash among as many neighbours, so two near
-lines keep one in common. Lines of similar length that have it at a similar place are compared, first
-with the earliest line of each run and length, and only those still without a partner with all earlier ones.
+lines keep one in common. Lines that share one are compared if their lengths and sketches are close enough: a
+sketch has a bit for the parity of the words in each of 64 classes, of which an edit turns two at most. They are
+compared with the earliest line of each run and length first, and only those still without a partner with all.
 
 Defined cases: NULL texts and blank lines stay as they are; equal rows of one document are repeated
 lines too, of which one stays in each; an empty table gives an empty result.
@@ -29,7 +30,6 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -166,34 +166,36 @@ CHOICES = _choices()
 
 
 def _chosen_runs(lines: list[list[bytes]], line_hashes: list[int]) -> pd.DataFrame:
-    """Some runs of words of every line: ``run, line_hash, words, place_in_line``.
+    """Some runs of words of every line: ``run, line_hash, words, sketch``.
 
     Chosen are the runs with the least hash among every few neighbours, as many as ``CHOICES`` says. Lines that
-    have as many neighbours in common thus choose the same run there. A run that a line chooses at several
-    places has the place -1.
+    have as many neighbours in common thus choose the same run there.
     """
     sizes = np.array([len(words) for words in lines])
-    ends = np.repeat(np.cumsum(sizes), sizes)
+    begins, line_of = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(lines)), sizes)
     known = {word: xxh64_intdigest(word) for word in set(chain.from_iterable(lines))}
     hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(lines)), dtype=np.uint64, count=sizes.sum())
+    sketches = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), begins)
     runs = hashes[: 1 - RUN_WORDS].copy()
     for k in range(1, RUN_WORDS):
         runs = runs * np.uint64(_BASE) + hashes[k : len(hashes) - RUN_WORDS + 1 + k]
     runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)  # so that the order says nothing about the words
+    left = (begins + sizes)[line_of] - np.arange(len(hashes))  # words from here to the end of the line
     chosen = np.zeros(len(runs), dtype=bool)
     for neighbours, shortest, longest in CHOICES:
         able = (sizes >= shortest) & (sizes <= longest)
         if not able.any():
             continue
-        least = sliding_window_view(runs, neighbours).argmin(axis=1) + np.arange(len(runs) - neighbours + 1)
-        inside = np.arange(len(least)) + neighbours + RUN_WORDS - 1 <= ends[: len(least)]
-        chosen[least[inside & np.repeat(able, sizes)[: len(least)]]] = True
+        many = len(runs) - neighbours + 1
+        least = runs[:many].copy()
+        for k in range(1, neighbours):
+            np.minimum(least, runs[k : k + many], out=least)
+        inside = able[line_of[:many]] & (left[:many] >= neighbours + RUN_WORDS - 1)
+        for k in range(neighbours):
+            chosen[k : k + many] |= inside & (runs[k : k + many] == least)
     at = np.flatnonzero(chosen)
-    owner = np.repeat(np.arange(len(lines)), sizes)[at]
-    found = pd.DataFrame({"run": runs[at].view(np.int64), "line_hash": np.array(line_hashes)[owner], "words": sizes[owner].astype(np.int32)})
-    found["place_in_line"] = (at - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32)
-    found.loc[found.duplicated(["run", "line_hash"], keep=False), "place_in_line"] = -1
-    return found.drop_duplicates(["run", "line_hash"])
+    owner = line_of[at]
+    return pd.DataFrame({"run": runs[at].view(np.int64), "line_hash": np.array(line_hashes)[owner], "words": sizes[owner].astype(np.int32), "sketch": sketches[owner].view(np.int64)})
 
 
 def line_runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,37 +235,31 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.join(lines, "line_hash").join(partners, "partner_hash").where(near("line", "partner_line")).select("line_hash").distinct()
 
 
-def _may_be_near(a: str, b: str) -> Column:
-    """Whether two lines that share a run may be within the allowed edits, by their lengths and where it stands.
-
-    Edits move the run, and change what is left after it, by one word each at most.
-    """
-    words, others, at, other_at = (F.col(f"{side}.{c}") for c in ("words", "place_in_line") for side in (a, b))
-    allowed = F.greatest(F.floor(F.least(words, others) / WORDS_AN_EDIT), F.lit(1))
-    moved = (F.abs(at - other_at) <= allowed) & (F.abs((words - at) - (others - other_at)) <= allowed)
-    return (F.abs(words - others) <= allowed) & ((at < 0) | (other_at < 0) | moved)
+def _may_be_near(words: Column, others: Column, turned: Column) -> Column:
+    """Whether lines of so many words, whose sketches differ in the bits ``turned``, may be within the allowed edits."""
+    allowed = F.floor(F.least(words, others) / WORDS_AN_EDIT)
+    return (F.abs(words - others) <= allowed) & (F.bit_count(turned) <= 2 * allowed)
 
 
 def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``line_hash`` of every long line that is few edits away from an earlier one."""
     # shuffled once for both uses, as both read all columns and need no further filter; a semi-join would shuffle anew
-    runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, words int, place_in_line int").where("run is not null and line_hash is not null").repartition("run")
-    ends = [f(c).alias(f"{c}_{name}") for c in ("line_hash", "words", "place_in_line") for name, f in (("from", F.min), ("to", F.max))]
-    # most shared runs have two lines, which these bounds describe in full
-    allowed = F.floor(F.col("words_from") / WORDS_AN_EDIT)
-    moved = (F.col("place_in_line_from") >= 0) & (F.col("place_in_line_to") - F.col("place_in_line_from") > allowed)
-    apart = (F.col("owners") == 2) & (moved | (F.col("words_to") - F.col("words_from") > allowed))
-    shared = runs.groupBy("run").agg(F.count("*").alias("owners"), *ends).where((F.col("line_hash_from") < F.col("line_hash_to")) & ~apart).select("run")
+    runs = docs.select("text").mapInPandas(line_runs, "run long, line_hash long, words int, sketch long").where("run is not null and line_hash is not null").repartition("run")
+    lines = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.min("words").alias("shortest"), F.max("words").alias("longest")]
+    shared = runs.groupBy("run").agg(F.count("*").alias("owners"), *lines, F.bit_xor("sketch").alias("turned")).where("low < high")
+    # most shared runs have two lines, which can be judged here
+    shared = shared.where((F.col("owners") > 2) | _may_be_near(F.col("shortest"), F.col("longest"), F.col("turned"))).select("run")
     keyed = runs.join(shared.hint("shuffle_hash"), "run").distinct()
 
     def length_class(words: Column) -> Column:
         return F.floor(F.log((1 + 1 / WORDS_AN_EDIT) ** 2, words)).cast("int")
 
-    owner = F.struct("place", "line_hash", "words", "place_in_line").alias("owner")
+    owner = F.struct("place", "line_hash", "words", "sketch").alias("owner")
     members = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash").select("run", length_class(F.col("words")).alias("length_class"), owner), "lines")
 
     def near(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(_may_be_near("owner", "partner"))
+        turned = F.col("owner.sketch").bitwiseXOR(F.col("partner.sketch"))
+        close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(_may_be_near(F.col("owner.words"), F.col("partner.words"), turned))
         sides = [F.struct(f"{side}.place", f"{side}.line_hash").alias(side) for side in ("owner", "partner")]
         close = materialise(close.select(*sides).distinct(), "lines")
         places = close.select(F.explode(F.array("owner", "partner")).alias("line")).select("line.*").distinct()
