@@ -16,8 +16,9 @@ Long lines are found by what is left when all words but a few neighbours are del
 words leaves six to nine words in a row untouched, more in longer lines. These hold three to six neighbouring runs
 of ``RUN_WORDS`` words, and every line keeps the run with the least hash among as many neighbours, so two near
 lines keep one in common. Lines that share one are compared if their lengths and sketches are close enough: a
-sketch has a bit for the parity of the words in each of 64 classes, of which an edit turns two at most. They are
-compared with the earliest line of each run and length first, and only those still without a partner with all.
+sketch has a bit for the parity of the words in each of 64 classes, of which an edit turns two at most. Of those left,
+the words are counted in more classes, and only lines whose counts agree are compared word by word. Lines are compared
+with the earliest line of each run and length first, and only those still without a partner with all.
 
 Defined cases: NULL texts and blank lines stay as they are; equal rows of one document are repeated
 lines too, of which one stays in each; an empty table gives an empty result.
@@ -42,6 +43,7 @@ WORDS_AN_EDIT = 10
 LONG_WORDS = 2 * WORDS_AN_EDIT  # from here on more than one edit is allowed
 RUN_WORDS = 4
 WORDS_AT_ONCE = 200_000
+CLASSES = 128  # that the words of a line are counted in
 
 # What a hash of a neighbourhood stands for.
 REPLACED, SHORTENED, WHOLE = 0, 1, 2
@@ -116,20 +118,30 @@ def within_edits(a: list[bytes], b: list[bytes]) -> bool:
     # an edit takes away one word at most
     if abs(shift) > allowed or len(set(a).difference(b)) > allowed or len(set(b).difference(a)) > allowed:
         return False
-    # how many words of a are matched at most, by how far b is ahead
-    reached: dict[int, int] = {}
-    for edits in range(allowed + 1):
-        further = {}
-        for ahead in range(-edits, edits + 1):
-            at = max(reached.get(ahead, -1) + 1, reached.get(ahead + 1, -1) + 1, reached.get(ahead - 1, 0)) if edits else 0
-            at = min(at, len(a), len(b) - ahead)
-            while at < len(a) and at + ahead < len(b) and a[at] == b[at + ahead]:
-                at += 1
-            further[ahead] = at
-        reached = further
-        if reached.get(shift, -1) >= len(a):
-            return True
-    return False
+    return word_edits(a, b) <= allowed
+
+
+def word_edits(a: list[bytes], b: list[bytes]) -> int:
+    """The fewest edits that turn one list of words into the other.
+
+    A column of the table of distances is held as two numbers, with a bit for each word of ``a``: whether the
+    distance rises or falls there by one. A word of ``b`` takes a few operations on whole columns.
+    """
+    if not a:
+        return len(b)
+    places: dict[bytes, int] = {}
+    for at, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << at
+    column, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    rises, falls, edits = column, 0, len(a)
+    for word in b:
+        equal = places.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal
+        right_rises, right_falls = falls | column & ~(level | rises), rises & level
+        edits += bool(right_rises & last) - bool(right_falls & last)
+        right_rises, right_falls = right_rises << 1 | 1, right_falls << 1
+        rises, falls = (right_falls | ~(equal | falls | right_rises)) & column, right_rises & (equal | falls) & column
+    return edits
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
@@ -235,10 +247,41 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.join(lines, "line_hash").join(partners, "partner_hash").where(near("line", "partner_line")).select("line_hash").distinct()
 
 
-def _may_be_near(words: Column, others: Column, turned: Column) -> Column:
-    """Whether lines of so many words, whose sketches differ in the bits ``turned``, may be within the allowed edits."""
+def _most_apart(words: Column, others: Column) -> Column:
+    """By how much the word counts of two near lines of so many words differ at most, summed over all words.
+
+    Replacing a word changes two counts by one, adding or dropping one changes a single count. Negative if the
+    lengths alone are too far apart.
+    """
     allowed = F.floor(F.least(words, others) / WORDS_AN_EDIT)
-    return (F.abs(words - others) <= allowed) & (F.bit_count(turned) <= 2 * allowed)
+    return F.when(F.abs(words - others) <= allowed, 2 * allowed - F.abs(words - others)).otherwise(-1)
+
+
+def class_counts(line: str) -> bytes:
+    """How many words of a line fall into each of ``CLASSES`` classes, modulo 256."""
+    classes = np.fromiter((xxh64_intdigest(word) % CLASSES for word in line.encode().split()), dtype=np.int64)
+    return np.bincount(classes, minlength=CLASSES).astype(np.uint8).tobytes()
+
+
+def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` whose words, counted by class, differ by no more than ``most_apart``; order is not looked at.
+
+    Counts take far less room than texts, and a difference of counts never exceeds that of the words themselves.
+    """
+
+    @F.pandas_udf("binary")
+    def counted(line: pd.Series) -> pd.Series:
+        return line.map(class_counts)
+
+    @F.pandas_udf("long")
+    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(side), dtype=np.uint8).reshape(-1, CLASSES) for side in (a, b))
+        return pd.Series(np.abs((x - y).view(np.int8).astype(np.int64)).sum(axis=1))
+
+    counts = materialise(lines.select("line_hash", counted("line").alias("counts")), "lines")
+    partners = counts.select(F.col("line_hash").alias("partner_hash"), F.col("counts").alias("partner_counts"))
+    alike = pairs.join(counts, "line_hash").join(partners, "partner_hash").where(apart("counts", "partner_counts") <= F.col("most_apart"))
+    return alike.select("line_hash", "partner_hash")
 
 
 def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -248,7 +291,7 @@ def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = [F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.min("words").alias("shortest"), F.max("words").alias("longest")]
     shared = runs.groupBy("run").agg(F.count("*").alias("owners"), *lines, F.bit_xor("sketch").alias("turned")).where("low < high")
     # most shared runs have two lines, which can be judged here
-    shared = shared.where((F.col("owners") > 2) | _may_be_near(F.col("shortest"), F.col("longest"), F.col("turned"))).select("run")
+    shared = shared.where((F.col("owners") > 2) | (F.bit_count("turned") <= _most_apart(F.col("shortest"), F.col("longest")))).select("run")
     keyed = runs.join(shared.hint("shuffle_hash"), "run").distinct()
 
     def length_class(words: Column) -> Column:
@@ -258,12 +301,14 @@ def near_long_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     members = materialise(keyed.join(distinct.select("line_hash", "place"), "line_hash").select("run", length_class(F.col("words")).alias("length_class"), owner), "lines")
 
     def near(pairs: DataFrame) -> DataFrame:
-        turned = F.col("owner.sketch").bitwiseXOR(F.col("partner.sketch"))
-        close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(_may_be_near(F.col("owner.words"), F.col("partner.words"), turned))
+        most_apart = _most_apart(F.col("owner.words"), F.col("partner.words"))
+        turned = F.bit_count(F.col("owner.sketch").bitwiseXOR(F.col("partner.sketch")))
         sides = [F.struct(f"{side}.place", f"{side}.line_hash").alias(side) for side in ("owner", "partner")]
-        close = materialise(close.select(*sides).distinct(), "lines")
-        places = close.select(F.explode(F.array("owner", "partner")).alias("line")).select("line.*").distinct()
-        return _near(close.select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash")), _with_text(docs, places))
+        close = pairs.where(F.col("partner.place") < F.col("owner.place")).where(turned <= most_apart).select(*sides, most_apart.alias("most_apart"))
+        close = materialise(close.distinct(), "lines")
+        lines = _with_text(docs, close.select(F.explode(F.array("owner", "partner")).alias("line")).select("line.*").distinct())
+        hashes = close.select(F.col("owner.line_hash").alias("line_hash"), F.col("partner.line_hash").alias("partner_hash"), "most_apart")
+        return _near(_alike(hashes, lines), lines)
 
     earliest = members.groupBy("run", "length_class").agg(F.min("owner").alias("partner"))
     found = materialise(near(members.join(earliest, ["run", "length_class"])), "lines")

@@ -75,6 +75,24 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_edits_between_lines_of_words():
+    rng = random.Random(2)
+    pairs = [(rng.choices("abcd", k=rng.randrange(14)), rng.choices("abcd", k=rng.randrange(14))) for _ in range(2000)]
+    pairs.append((rng.choices("abcd", k=150), rng.choices("abcd", k=140)))
+    assert all(line_dedup.word_edits(a, b) == edit_distance(a, b) for a, b in pairs)
+
+
+def test_counts_differ_by_no_more_than_two_an_edit():
+    """Made-up lines, one of them with more equal words than a count holds."""
+    rng = random.Random(4)
+    for line in (rng.choices("abcdefgh", k=60), ["a"] * 300):
+        edited = list(line)
+        for edits in range(1, 8):
+            edited[rng.randrange(len(edited))] = f"new{edits}"
+            a, b = (np.frombuffer(line_dedup.class_counts(" ".join(x)), dtype=np.uint8) for x in (line, edited))
+            assert np.abs((a - b).view(np.int8).astype(int)).sum() <= 2 * edits
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(30)]
