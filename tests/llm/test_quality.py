@@ -50,3 +50,31 @@ def test_trees_learn_an_interaction():
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
     model = quality_model.fit_trees(x[:3000], y[:3000])
     assert np.mean((model.score(x[3000:]) > 0.5) == y[3000:]) > 0.97
+
+
+def test_scores_equal_a_plain_walk_through_the_trees():
+    rng = np.random.default_rng(1)
+    x = rng.random((500, 4)).round(1)  # many values lie exactly on a threshold
+    model = quality_model.fit_trees(x, (x[:, 0] * x[:, 2] + 0.2 * rng.random(500) > 0.3).astype(float), trees=12)
+    for row, score in zip(x, model.score(x)):
+        total = model.start
+        for tree in range(len(model.feature)):
+            node = 0
+            while node < model.feature.shape[1]:
+                node = 2 * node + (2 if row[model.feature[tree, node]] > model.threshold[tree, node] else 1)
+            total += model.value[tree, node - model.feature.shape[1]]
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_host_verdicts_equal_a_plain_version(spark):
+    rng = random.Random(6)
+    failed = {f"host{k}": [rng.random() < rate for _ in range(rng.choice((1, 3, 20, 200)))] for k, rate in enumerate([0.02] * 20 + [0.5] * 10 + [0.97] * 10)}
+    failed[None] = [True] * 150
+    rates, sizes = [np.mean(v) for v in failed.values()], [len(v) for v in failed.values()]
+    mean = np.mean(rates)
+    spread = np.var(rates) - mean * (1 - mean) * np.mean([1 / n for n in sizes])
+    weight = max(mean * (1 - mean) / spread - 1, host_rules.MIN_PRIOR_DOCS)
+    want = {host for host, v in failed.items() if (sum(v) + mean * weight) / (len(v) + weight) > host_rules.HOST_LIMIT}
+    rows = spark.createDataFrame([(host, f) for host, v in failed.items() for f in v], "source string, failed boolean")
+    assert {r["bad_host"] for r in host_rules.rejected_hosts(rows).collect()} == want
+    assert None in want and 1 < len(want) < 20
