@@ -105,6 +105,9 @@ def read_windowed(spark: SparkSession, out_dir: str, keys: tuple[str, ...] = ())
     out = spark.read.parquet(f"{out_dir}/stream")
     if not keys:
         return out.drop("batch")
+    batches = out.agg(F.min("batch"), F.max("batch")).first()
+    if batches[0] == batches[1]:  # nothing has been corrected yet
+        return out.drop("batch")
     values = [c for c in out.columns if c not in (*keys, "batch")]
     return out.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_last")).select(*keys, "_last.*")
 
@@ -130,6 +133,7 @@ def card_groups_of(size_s: int, slide_s: int) -> Build:
 
     def build(rows: DataFrame) -> DataFrame:
         counted = W.card_windows(rows, "arrival_time", size_s, slide_s).where("_new and n >= 2")
+        counted = counted.withColumn("k", F.explode(F.sequence("first", "last")))
         return counted.select(*_bounds(size_s, slide_s), "card_id", "n", F.expr("n * (n - 1) div 2").alias("pairs"))
 
     return build
@@ -139,9 +143,12 @@ def window_counts_of(limit_kmh: float, size_s: int, slide_s: int) -> Build:
     """Builder: per sliding window, transaction rows, cards, pairs and alerts."""
 
     def build(rows: DataFrame) -> DataFrame:
-        windows = W.card_windows(rows, "arrival_time", size_s, slide_s).groupBy("k").agg(
+        ranges = W.card_windows(rows, "arrival_time", size_s, slide_s).groupBy("first", "last").agg(
             F.sum("trx").alias("rows"), F.count("*").alias("cards"), F.sum(F.expr("n * (n - 1) div 2")).alias("pairs"), F.max("_new").alias("_new")
         )
+        windows = ranges.withColumn("k", F.explode(F.sequence("first", "last"))).groupBy("k").agg(
+            *[F.sum(c).alias(c) for c in ("rows", "cards", "pairs")], F.max("_new").alias("_new")
+        )
         # a new row changes the totals of its windows, so their earlier alerts count again
         alerts = _alert_windows(rows, "arrival_time", limit_kmh, size_s, slide_s, only_new=False).groupBy("k").agg(F.count("*").alias("alerts"))
         return windows.where("_new").join(alerts, "k", "left").select(*_bounds(size_s, slide_s), "rows", "cards", "pairs", F.coalesce("alerts", F.lit(0).cast("long")).alias("alerts"))

@@ -14,6 +14,8 @@ from cardwatch.operators.pairs import BLOCK_ROWS, pair_row
 BATCH_SECONDS = 2
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 4 * BATCH_SECONDS
+# Rows of one card that lie within so many window lengths are handled by one task.
+PERIOD_WINDOWS = 100
 
 
 def registry_side(atms: DataFrame) -> DataFrame:
@@ -35,36 +37,69 @@ def enrich_stream(trx: DataFrame, atms: DataFrame) -> DataFrame:
 
 
 def card_windows(rows: DataFrame, time_col: str, size_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Counts per card and window ``[k * slide, k * slide + size)``, which may overlap: ``card_id, k, n, trx, _new``.
+    """Counts per card and window ``[k * slide, k * slide + size)``, which may overlap: ``card_id, first, last, n, trx, _new``.
 
-    ``n`` counts enriched rows, ``trx`` transactions once even when they matched several registry records, and
-    ``_new`` tells whether a new row is among them. Rows are counted once, in panes of which every window is a
-    whole number, and the panes are added up.
+    A row stands for all windows from ``first`` to ``last``, which hold the same rows of the card. ``n`` counts
+    enriched rows, ``trx`` transactions once even when they matched several registry records, and ``_new`` tells
+    whether a new row is among them.
+
+    Rows are counted in panes, of which every window is a whole number. Most panes share no window with another
+    one of their card, so their counts hold for a whole range of windows; only the others are added up window by
+    window. A card's windows are dealt to tasks by periods, and rows near the end of one are also sent to the next,
+    so that each task has all it needs for its windows.
     """
     pane_s = gcd(size_s, slide_s)
-    pane = F.floor(F.unix_micros(time_col) / F.lit(pane_s * 1_000_000))
-    panes = rows.groupBy("card_id", pane.alias("pane")).agg(F.count("*").alias("n"), F.count_if("_first").alias("trx"), F.max("_new").alias("_new"))
-    start = F.col("pane") * pane_s
-    windows = F.sequence(F.ceil((start + pane_s - size_s) / slide_s), F.floor(start / slide_s))
+    period = PERIOD_WINDOWS * -(-size_s // slide_s)
+    start = F.floor(F.unix_micros(time_col) / F.lit(pane_s * 1_000_000)) * pane_s
+    spans = rows.select("card_id", "_first", "_new", F.ceil((start + pane_s - size_s) / slide_s).alias("from"), F.floor(start / slide_s).alias("to"))
+    periods = F.sequence(F.floor(F.col("from") / period), F.floor(F.col("to") / period))
+    dealt = spans.where(F.col("from") <= F.col("to")).withColumn("period", F.explode(periods)).repartition("card_id", "period")
+    panes = dealt.groupBy("card_id", "period", "from", "to").agg(F.count("*").alias("n"), F.count_if("_first").alias("trx"), F.max("_new").alias("_new"))
+    order = Window.partitionBy("card_id", "period").orderBy("from", "to")
+    alone = (F.coalesce(F.lag("to").over(order) < F.col("from"), F.lit(True))) & (F.coalesce(F.lead("from").over(order) > F.col("to"), F.lit(True)))
+    first, last = F.greatest("from", F.col("period") * period), F.least("to", F.col("period") * period + period - 1)
+    ranges = F.when(F.col("alone"), F.array(F.struct(first.alias("first"), last.alias("last")))).otherwise(
+        F.transform(F.sequence(first, last), lambda k: F.struct(k.alias("first"), k.alias("last")))
+    )
     return (
-        panes.select("card_id", "n", "trx", "_new", F.explode(windows).alias("k"))
-        .groupBy("card_id", "k").agg(F.sum("n").alias("n"), F.sum("trx").alias("trx"), F.max("_new").alias("_new"))
+        panes.withColumn("alone", alone)
+        .select("card_id", "period", "n", "trx", "_new", F.inline(ranges))
+        .groupBy("card_id", "period", "first", "last").agg(F.sum("n").alias("n"), F.sum("trx").alias("trx"), F.max("_new").alias("_new"))
+        .drop("period")
     )
 
 
+def _accompanied(rows: DataFrame, time_col: str, within_s: int) -> DataFrame:
+    """``rows`` without most of those that have no other row of their card less than ``within_s`` seconds away.
+
+    Neighbours are looked up within periods, so that a busy card is dealt to many tasks; rows at the edge of
+    a period always stay.
+    """
+    within = within_s * 1_000_000
+    period = F.lit(PERIOD_WINDOWS * within)
+    timed = rows.withColumn("_t", F.unix_micros(time_col)).withColumn("_period", F.floor(F.col("_t") / period))
+    order = Window.partitionBy("card_id", "_period").orderBy("_t")
+    gap = F.least(F.col("_t") - F.lag("_t").over(order), F.lead("_t").over(order) - F.col("_t"))
+    into = F.pmod("_t", period)
+    kept = timed.withColumn("_gap", gap).where((F.col("_gap") < within) | (into < within) | (into >= period - within))
+    return kept.select(rows.columns)
+
+
 def near_pairs(rows: DataFrame, time_col: str, within_s: int, only_new: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs of one card's rows whose times are less than ``within_s`` seconds apart: ``a, b, lo, hi``.
 
     ``a`` is the earlier transaction; ``lo`` and ``hi`` are the lesser and greater time of the pair in seconds.
-    With ``only_new`` one of the two must be new, so that every pair is found by one batch only. Rows meet in
+    With ``only_new`` one of the two must be new, so that every pair is found by one batch only. Few rows have
+    another one of their card so near, and the others are left out before the rest meet. Rows meet in
     buckets of ``within_s`` seconds: each in its own, the later ones also in the bucket before. The rows of
     a card that has more than ``block_rows`` in a bucket are dealt to as many tasks as they fill blocks.
     """
-    micros = F.unix_micros(time_col)
+    busy = rows.groupBy("card_id", F.floor(F.unix_micros(time_col) / F.lit(within_s * 1_000_000)).alias("bucket")).count()
+    busy = busy.where(F.col("count") > block_rows)
+    rows, micros = _accompanied(rows, time_col, within_s), F.unix_micros(time_col)
     order = F.struct(pair_row(rows).alias("r"), F.struct("_id", "_site").alias("i"))
     side = rows.select("card_id", F.floor(micros / F.lit(within_s * 1_000_000)).alias("bucket"), micros.alias("t"), order.alias("o"), "_new")
     left, right = side, side.withColumn("bucket", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))))
-    busy = side.groupBy("card_id", "bucket").count().where(F.col("count") > block_rows)
     busy = busy.select("card_id", "bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
     keys = ["bucket"]
     if not busy.isEmpty():
