@@ -45,15 +45,21 @@ def conflicting_atm_records(atms: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions(trx: DataFrame) -> DataFrame:
-    """Transaction ids occurring more than once: exact repeats, re-sends and reused ids."""
-    all_cols = F.struct(*[F.col(f.name) for f in CARD_TRX.fields])
-    content = F.struct(*[F.col(f.name) for f in CARD_TRX.fields if f.name != "arrival_time"])
+    """Transaction ids occurring more than once: exact repeats, re-sends and reused ids.
+
+    The rows of an id meet once, in the task that its id is dealt to, and are counted there: equal rows
+    first, then rows of equal content, then the id. So the table is shuffled once and no row is multiplied.
+    """
+    columns = [f.name for f in CARD_TRX.fields]
+    content = [c for c in columns if c != "arrival_time"]
+    rows = trx.select(columns).repartition("trx_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+    contents = rows.groupBy(*content).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return (
-        trx.groupBy("trx_id")
+        contents.groupBy("trx_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(all_cols).alias("distinct_rows"),
-            F.count_distinct(content).alias("distinct_content"),
+            F.sum("rows").alias("rows"),
+            F.sum("distinct_rows").alias("distinct_rows"),
+            F.count(F.lit(1)).alias("distinct_content"),
         )
         .where(F.col("rows") >= 2)
     )
