@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch import schemas
 from cardwatch.operators.enrich import identified_rows
 from cardwatch.operators.pairs import card_pairs, score_pairs
+from cardwatch.operators.travel import impossible_travel
 from tests.helpers import bag
 
 BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -70,3 +71,14 @@ def test_time_bands_keep_every_alert_of_a_long_history(spark, tmp_dir):
         assert "_tb" in plan
         everything = above_limit(scored_pairs(trx, atms, only_located=True), limit)
         assert bag(banded.collect()) == bag(everything.collect())
+
+
+def test_a_short_history_is_not_repeated_for_time_bands(spark, tmp_dir):
+    """A made-up card used twice, once within the longest gap of an alert and once beyond it."""
+    atms = spark.createDataFrame([("A", "a", "t", "", 10.0, 10.0), ("B", "b", "t", "", 50.0, 50.0)], schemas.ATM_SITES)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"T{d}", atm, "C", None, None, base + dt.timedelta(days=d), base) for d, atm in ((0, "A"), (1, "B"), (30, "A"))]
+    spark.createDataFrame(rows, schemas.CARD_TRX).write.parquet(f"{tmp_dir}/trx")
+    alerts = impossible_travel(spark.read.parquet(f"{tmp_dir}/trx"), atms, 100.0)
+    assert [r["pair_id"] for r in alerts.collect()] == ["T0-T1"]
+    assert "explode" not in alerts._jdf.queryExecution().optimizedPlan().toString()
