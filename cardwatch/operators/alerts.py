@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import utc_date
+from cardwatch.operators.joins import broadcast_if_small
+from cardwatch.operators.pairs import located
 from cardwatch.schemas import PAIR_COLUMNS
 from cardwatch.session import shared_dir
 
@@ -175,6 +177,22 @@ def atm_compromise_candidates(trx: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def moved_machines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``atm_id`` of the machines that two registries do not place at the same coordinates."""
+    places = ["atm_id", "latitude", "longitude"]
+    both = located(before).select(*places, F.lit(0).alias("side")).union(located(after).select(*places, F.lit(1).alias("side")))
+    found = both.groupBy(*places).agg(F.min("side").alias("first"), F.max("side").alias("last"))
+    return found.where(F.col("first") == F.col("last")).select("atm_id").distinct()
+
+
+def alerts_at(alerts: DataFrame, machines: DataFrame) -> DataFrame:
+    """The alerts with at least one transaction at one of ``machines``, a table of distinct ``atm_id``."""
+    listed = broadcast_if_small(machines)
+    for side in ("t1", "t2"):
+        alerts = alerts.join(listed.withColumnRenamed("atm_id", f"_{side}"), F.col(f"{side}.atm_id") == F.col(f"_{side}"), "left")
+    return alerts.where(F.col("_t1").isNotNull() | F.col("_t2").isNotNull()).drop("_t1", "_t2")
+
+
 def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Alerts that only one of two judgements of the same history holds: ``withdrawn`` or ``raised``.
 
