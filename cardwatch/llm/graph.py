@@ -16,13 +16,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connects the larger neighbours of every node to the least node around it."""
     links = edges.union(edges.select("other", "node"))
     around = _least_neighbour(links).select("node", F.least("node", "least").alias("least"))
-    return links.where("other > node").join(around, "node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+    return links.where("other > node").join(around.hint("merge"), "node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connects every node and its smaller neighbours to the least of them."""
     least = _least_neighbour(edges)
-    moved = edges.join(least, "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    moved = edges.join(least.hint("merge"), "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
     return moved.union(least.select("node", F.col("least").alias("other"))).distinct()
 
 
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round joins every node to the least node near it, until only stars around the least nodes
     are left. The rounds grow with the logarithm of the longest chain, and no node's neighbours
-    are ever gathered in one row.
+    are ever gathered in one row. Tables of nodes are never broadcast: their files are small, but in
+    the driver's memory they are many times larger.
     """
     stars = materialise(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "components")
     seen = None

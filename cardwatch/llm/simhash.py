@@ -10,6 +10,7 @@ reference fingerprints: by the triangle inequality no two linked ones differ by
 Thousands of slightly different copies would make millions of links. So every shared pair of
 blocks first links its members only to one hub, and the full comparison then runs only between
 fingerprints that these links have not yet connected. Components are the same as with all links.
+No table of fingerprints is broadcast, so the driver's memory does not grow with the documents.
 
 Defined cases: a text with fewer words than a shingle is one shingle; NULL and blank texts have the
 fingerprint zero, which is linked like any other; repeated rows fall into one group; an empty table
@@ -95,16 +96,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     keyed = _shared_blocks(_with_pivots(prints.select("fp")), max_bits)
     member = F.struct("fp", "pivots")
     hubs = keyed.groupBy("key").agg(F.min_by(member, F.xxhash64("fp")).alias("h"), F.count("*").alias("members")).where("members > 1")
-    to_hub = keyed.select("key", member.alias("m")).join(hubs, "key").where((F.col("m.fp") != F.col("h.fp")) & _near("m", "h", max_bits))
+    to_hub = keyed.select("key", member.alias("m")).join(hubs.hint("merge"), "key").where((F.col("m.fp") != F.col("h.fp")) & _near("m", "h", max_bits))
     first = materialise(connected_components(to_hub.select(F.col("m.fp").alias("a"), F.col("h.fp").alias("b"))))
 
     # between fingerprints that the hubs have not connected, every pair that shares blocks is compared
-    grouped = prints.select("fp").join(first, prints["fp"] == first["node"], "left").select("fp", F.coalesce("component", "fp").alias("part"))
+    grouped = prints.select("fp").join(first.hint("merge"), prints["fp"] == first["node"], "left").select("fp", F.coalesce("component", "fp").alias("part"))
     keyed = materialise(_shared_blocks(_with_pivots(grouped), max_bits))
     open_keys = keyed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    rows = keyed.join(open_keys, "key", "left_semi").select("key", "part", member.alias("m"))
+    rows = keyed.join(open_keys.hint("merge"), "key", "left_semi").select("key", "part", member.alias("m"))
     pairs = rows.alias("x").join(
-        rows.select(F.col("key").alias("key2"), F.col("part").alias("part2"), F.col("m").alias("n")),
+        rows.select(F.col("key").alias("key2"), F.col("part").alias("part2"), F.col("m").alias("n")).hint("merge"),
         (F.col("key") == F.col("key2")) & (F.col("part") < F.col("part2")) & _near("m", "n", max_bits),
     )
     rest = pairs.select(F.col("part").alias("a"), F.col("part2").alias("b")).distinct()
@@ -116,10 +117,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     prints = materialise(docs.select("doc_id", fingerprints(docs["text"], shingle_words).alias("fp")))
     distinct = materialise(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     linked = linked_fingerprints(distinct, max_bits)
-    classes = distinct.join(linked, distinct["fp"] == linked["node"], "left").select("fp", "first_id", F.coalesce("component", "fp").alias("part"))
+    classes = distinct.join(linked.hint("merge"), distinct["fp"] == linked["node"], "left").select("fp", "first_id", F.coalesce("component", "fp").alias("part"))
     classes = materialise(classes)
     ids = classes.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    return prints.join(classes.join(ids, "part").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(classes.join(ids.hint("merge"), "part").select("fp", "component_id").hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

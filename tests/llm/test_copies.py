@@ -153,3 +153,11 @@ def test_neighbourhood_of_equal_words_is_shared():
     shorter, shorter_kinds = line_dedup.neighbourhood("x x")
     assert set(hashes[kinds == line_dedup.SHORTENED]) == set(shorter[shorter_kinds == line_dedup.WHOLE])
     assert len(np.unique(hashes)) == 5
+
+
+def test_tables_of_nodes_are_not_broadcast(spark):
+    """However small a graph is, its joins take no memory of the driver."""
+    plan = connected_components(spark.range(5).selectExpr("id a", "id + 1 b"))
+    docs = documents(spark, ["one two three four five", "one two three four five", "six"])
+    for df in (plan, simhash.near_duplicate_groups(docs)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
