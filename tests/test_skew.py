@@ -82,3 +82,14 @@ def test_a_short_history_is_not_repeated_for_time_bands(spark, tmp_dir):
     alerts = impossible_travel(spark.read.parquet(f"{tmp_dir}/trx"), atms, 100.0)
     assert [r["pair_id"] for r in alerts.collect()] == ["T0-T1"]
     assert "explode" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _above_join(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+
+
+def test_transactions_of_scored_pairs_are_put_together_before_the_join(spark, tmp_dir):
+    """A row has many pairs, and each of them only copies the finished struct."""
+    trx, atms = _frames(spark, tmp_dir)
+    pairs = card_pairs(identified_rows(trx, atms), sizing=trx.select("card_id"))
+    assert "struct(trx_id" not in _above_join(score_pairs(pairs))
