@@ -29,11 +29,7 @@ def card_transaction_pairs_report(spark: SparkSession, data_dir: str) -> DataFra
     ensure_utc(spark)
     trx, atms = read_table(spark, data_dir, "card_trx"), read_table(spark, data_dir, "atm_sites")
     pairs = card_pairs(identified_rows(trx, atms), sizing=trx.select("card_id"))
-    return pairs.select(F.col("a.card_id").alias("card_id"), _side("a").alias("t1"), _side("b").alias("t2"))
-
-
-def _side(name: str):
-    return F.struct(*[F.col(f"{name}.{c}").alias(c) for c in TRX_FIELDS])
+    return pairs.select("t1.card_id", "t1", "t2")
 
 
 def parse_transaction_time_report(spark: SparkSession, data_dir: str) -> DataFrame:

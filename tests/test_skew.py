@@ -11,6 +11,7 @@ from cardwatch import schemas
 from cardwatch.operators.enrich import identified_rows
 from cardwatch.operators.pairs import card_pairs, score_pairs
 from cardwatch.operators.travel import impossible_travel
+from cardwatch.plans.operators import card_transaction_pairs_report
 from tests.helpers import bag
 
 BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -93,3 +94,9 @@ def test_transactions_of_scored_pairs_are_put_together_before_the_join(spark, tm
     trx, atms = _frames(spark, tmp_dir)
     pairs = card_pairs(identified_rows(trx, atms), sizing=trx.select("card_id"))
     assert "struct(trx_id" not in _above_join(score_pairs(pairs))
+
+
+def test_transactions_of_unscored_pairs_are_put_together_before_the_join(spark, tmp_dir):
+    for name, table in zip(("card_trx", "atm_sites"), _frames(spark, tmp_dir)):
+        table.write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert "struct(trx_id" not in _above_join(card_transaction_pairs_report(spark, tmp_dir))
