@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.tables import materialise, read_corpus
+from cardwatch.llm.tables import bound_batches, materialise, read_corpus
 from cardwatch.llm.text_stats import text_counts
 from cardwatch.operators.joins import broadcast_if_small
 
@@ -92,6 +92,7 @@ def good_documents(docs: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
 
     The texts are measured again instead of being joined to the verdicts, which would shuffle them.
     """
+    bound_batches(docs.sparkSession)
     failed = rule_failed(measure(docs["text"]))
     bad = broadcast_if_small(rejected_hosts(docs.select("source", failed.alias("failed")), limit))
     return docs.where(~failed).join(bad, docs["source"].eqNullSafe(bad["bad_host"]), "left_anti")

@@ -43,6 +43,7 @@ WORDS_AN_EDIT = 10
 LONG_WORDS = 2 * WORDS_AN_EDIT  # from here on more than one edit is allowed
 RUN_WORDS = 4
 WORDS_AT_ONCE = 200_000
+LINES_REMEMBERED = 500_000
 CLASSES = 128  # that the words of a line are counted in
 
 # What a hash of a neighbourhood stands for.
@@ -212,8 +213,11 @@ def _chosen_runs(lines: list[list[bytes]], line_hashes: list[int]) -> pd.DataFra
 
 def line_runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The chosen runs of every long line. Lines repeated close by are passed over."""
+    seen: set[int] = set()
     for batch in texts:
-        seen, lines, line_hashes, held = set(), [], [], 0
+        lines, line_hashes, held = [], [], 0
+        if len(seen) > LINES_REMEMBERED:
+            seen = set()
         for text in batch["text"]:
             for line in (text or "").encode().split(b"\n"):
                 words = line.split()

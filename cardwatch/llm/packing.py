@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardwatch.llm.tables import materialise, read_corpus
+from cardwatch.llm.tables import bound_batches, materialise, read_corpus
 from cardwatch.llm.tokens import encode_documents
 from cardwatch.operators.joins import broadcast_if_small
 
@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: st
     all others fill a sequence. ``part`` is the task that cut a piece, and ``nth`` how many pieces
     of the same length that task had cut before.
     """
+    bound_batches(docs.sparkSession)
     more = [("piece", T.IntegerType()), *((name, T.LongType()) for name in ("start", "length", "part", "nth")), ("ids", T.BinaryType())]
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(*f) for f in more)])
     arrow = to_arrow_schema(schema)

@@ -13,9 +13,18 @@ from cardwatch.sources.tables import table_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\v\f\r"
 
+# What is handed to Python at once. A batch is held several times over while it is passed on.
+BATCH_SIZE = "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limits batches for Python functions by their size, as rows with whole texts can be of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of ``data_dir``, which holds each table as ``<name>.parquet``."""
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

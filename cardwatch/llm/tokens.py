@@ -146,3 +146,5 @@ def encode_documents(batches: Iterator[pa.RecordBatch], path: str | None) -> Ite
             rows = batch.slice(first, last - first)
             for doc_id, ids in zip(rows.column(0).to_pylist(), encode(rows.column(1))):
                 yield doc_id, np.append(ids, ID.type(END_ID))
+    # Arrow keeps the memory it has freed, and the worker process lives on for tasks of other kinds
+    pa.default_memory_pool().release_unused()

@@ -1,6 +1,11 @@
 """All stages of the corpus pipeline, one after the other."""
 
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from cardwatch.llm.line_dedup import line_runs
 
 from .conftest import documents
 
@@ -30,3 +35,22 @@ def test_all_stages_on_odd_documents(spark, odd_documents, tmp_path):
 def test_no_documents(spark, no_documents, tmp_path):
     no_documents.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    long = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    corpus_pipeline.quality_rules(spark, long, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r["size"] for r in long.select("text").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < 10_000_000
+
+
+def test_runs_of_a_line_repeated_in_a_later_batch():
+    batch = pd.DataFrame({"text": [" ".join(f"w{i}" for i in range(60))]})
+    once, twice = (pd.concat(line_runs(iter([batch] * n))) for n in (1, 2))
+    assert len(once) and once.equals(twice)
